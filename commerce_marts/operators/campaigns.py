@@ -95,8 +95,13 @@ def dim_campaigns(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
     return campaign_totals(campaigns, daily).select(*DIM_CAMPAIGN_COLUMNS)
 
 
+# Rows of one campaign sharing a day (restated deliveries) are ordered by their
+# values, so repeated runs give the same running figures.
+RUNNING_ORDER = ("spend_date", "daily_spend", "daily_impressions", "daily_clicks", "daily_conversions")
+
+
 def _running(daily: DataFrame) -> list[F.Column]:
-    w = Window.partitionBy("campaign_id").orderBy("spend_date")
+    w = Window.partitionBy("campaign_id").orderBy(*RUNNING_ORDER)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last7 = w.rowsBetween(-6, Window.currentRow)
     return [
