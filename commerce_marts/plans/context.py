@@ -13,6 +13,7 @@ Each property is a lazy DataFrame; nothing runs until a caller acts on one.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,3 +119,10 @@ class Models:
 def warehouse(spark: SparkSession, root: str | None = None) -> TableStore:
     """The table store jobs publish to: ``root``, or a folder under the shared checkpoint folder."""
     return TableStore(spark, root or f"{checkpoint_dir(spark)}/commerce_marts/warehouse")
+
+
+def dataset_store(spark: SparkSession, data_dir: str, root: str | None = None) -> TableStore:
+    """A table store for state derived from one data folder, so two data sets never share state."""
+    tag = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    base = root or f"{checkpoint_dir(spark)}/commerce_marts/state"
+    return TableStore(spark, f"{base}/{tag}")
