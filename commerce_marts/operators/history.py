@@ -77,17 +77,22 @@ def version_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
 def latest_by_key(rows: DataFrame, key: str = "id", updated_at: str = "updated_at") -> DataFrame:
     """One row per key: the row with the latest ``updated_at`` (NULL oldest).
 
-    A ``max`` over a struct led by the version time: partial aggregation on
-    the map side, so repeats of one key collapse before the shuffle.
+    Exact repeats are collapsed first by a row-level ``distinct``, which
+    Spark pre-aggregates on the map side, so a row delivered millions of
+    times reaches the shuffle once per task; the window then ranks only the
+    distinct versions of each key. Remaining columns break ties, so the
+    winner does not depend on row order.
     """
-    payload = [c for c in rows.columns if c != key]
-    version = F.struct(
-        F.col(updated_at).isNotNull().alias("_has_time"),
-        F.col(updated_at).alias("_time"),
-        *[F.col(c) for c in payload],
+    payload = [c for c in rows.columns if c not in (key, updated_at)]
+    w = Window.partitionBy(key).orderBy(
+        F.col(updated_at).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in payload]
     )
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(version).alias("_v")).select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in payload]
+    return (
+        rows.where(F.col(key).isNotNull())
+        .distinct()
+        .withColumn("_version_rank", F.row_number().over(w))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
     )
 
 

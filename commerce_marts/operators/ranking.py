@@ -68,8 +68,12 @@ def global_positions(df: DataFrame, keys: Sequence[SortKey], out: str, num_parti
 
 
 def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[SortKey]]], k: int, num_partitions: int | None = None) -> DataFrame:
-    """Add one ``ntile(k)`` column per (name, order) in ``specs``, computed globally."""
-    result = df
+    """Add one ``ntile(k)`` column per (name, order) in ``specs``, computed globally.
+
+    The input is materialised once first, so the rankings (each a range
+    sort) read a stored table instead of recomputing the input's lineage.
+    """
+    result = cut_lineage(df)
     for name, keys in specs:
         result = global_positions(result, keys, "_rank", num_partitions)
         result = result.withColumn(name, ntile_of_rank(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
@@ -119,6 +123,7 @@ def approx_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[SortKey]]],
     of n from its exact position; when the table holds fewer rows than the
     sample target, the sample is the whole table and groups are exact.
     """
+    df = cut_lineage(df)
     n = df.count()
     result = df
     for name, keys in specs:

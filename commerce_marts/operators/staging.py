@@ -2,9 +2,9 @@
 
 Each function is one projection plus one filter over a raw table, so
 Catalyst pushes the filters into the Parquet scan and prunes unused columns.
-The two de-duplications (order versions, repeated payment events) are
-aggregations, which Spark pre-aggregates on the map side: a key that is
-repeated millions of times collapses before the shuffle.
+The two de-duplications (order versions, repeated payment events) start
+with aggregations that Spark pre-aggregates on the map side, so a row that
+is repeated millions of times collapses before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.config import RunConfig
+from commerce_marts.operators.history import latest_by_key
 from commerce_marts.functions.expressions import (
     RATE,
     MONEY,
@@ -67,26 +68,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- orders
 
 def latest_versions(raw_orders: DataFrame) -> DataFrame:
-    """The current version of every order: its row with the latest ``updated_at``.
-
-    A NULL ``updated_at`` is older than any time. Rows sharing id and
-    ``updated_at`` are copies, so the winner is unique. Implemented as a
-    ``max`` over a struct that leads with the version time: the aggregate is
-    partial on the map side, so even an id repeated on a third of all rows
-    never reaches a single task whole.
-    """
-    payload = [c for c in raw_orders.columns if c != "id"]
-    version = F.struct(
-        F.col("updated_at").isNotNull().alias("_has_time"),
-        F.col("updated_at").alias("_time"),
-        *[F.col(c) for c in payload],
-    )
-    return (
-        raw_orders.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(version).alias("_v"))
-        .select("id", *[F.col(f"_v.{c}").alias(c) for c in payload])
-    )
+    """The current version of every order: its row with the latest ``updated_at`` (NULL oldest)."""
+    return latest_by_key(raw_orders, "id", "updated_at")
 
 
 def order_flags(status: Column) -> list[Column]:

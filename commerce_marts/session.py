@@ -61,10 +61,14 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return the stored table.
 
     Used where a plan must be evaluated exactly once (range boundaries,
-    iterative graph rounds) and survive the loss of an executor.
+    iterative graph rounds, inputs of iterative solvers) and survive the loss
+    of an executor. Unlike an eager RDD checkpoint, the plan runs once, and
+    later reads get columnar pruning and statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_location(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
