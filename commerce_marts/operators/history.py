@@ -77,11 +77,11 @@ def version_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
 def latest_by_key(rows: DataFrame, key: str = "id", updated_at: str = "updated_at") -> DataFrame:
     """One row per key: the row with the latest ``updated_at`` (NULL oldest).
 
-    Exact repeats are collapsed first by a row-level ``distinct``, which
-    Spark pre-aggregates on the map side, so a row delivered millions of
-    times reaches the shuffle once per task; the window then ranks only the
-    distinct versions of each key. Remaining columns break ties, so the
-    winner does not depend on row order.
+    A ``row_number() == 1`` window, which Spark plans with a map-side group
+    limit: every task keeps only its best row per key before the shuffle, so
+    a key repeated millions of times sends one row per task. Remaining
+    columns break ties, so the winner does not depend on row order, and
+    columns a caller never reads are pruned from the scan.
     """
     payload = [c for c in rows.columns if c not in (key, updated_at)]
     w = Window.partitionBy(key).orderBy(
@@ -89,7 +89,6 @@ def latest_by_key(rows: DataFrame, key: str = "id", updated_at: str = "updated_a
     )
     return (
         rows.where(F.col(key).isNotNull())
-        .distinct()
         .withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
