@@ -163,3 +163,24 @@ def payment_method_mix_monthly(payments: DataFrame) -> DataFrame:
             F.col("total_amount_usd").cast(T.DoubleType()) / month_total.cast(T.DoubleType()),
         ),
     )
+
+
+def payment_delay_monthly(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """How long after placement orders are paid, per order month.
+
+    ``orders`` has order_id, order_date and order_created_at; ``payments`` has
+    order_id and payment_created_at. Payments are reduced to each order's
+    first payment time before the join. Delays are whole elapsed seconds.
+    """
+    first_paid = payments.groupBy("order_id").agg(F.min("payment_created_at").alias("_first_paid"))
+    j = orders.where(F.col("order_created_at").isNotNull()).join(first_paid, "order_id")
+    seconds = F.timestamp_diff("SECOND", F.col("order_created_at"), F.col("_first_paid"))
+    per_order = j.select(F.trunc("order_date", "month").alias("order_month"), seconds.alias("_s"))
+    return per_order.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("paid_orders"),
+        (F.sum("_s").cast(T.DoubleType()) / F.count(F.lit(1)) / F.lit(3600.0)).alias("avg_hours_to_first_payment"),
+        (F.count_if(F.col("_s").between(0, 24 * 3600)) / F.count(F.lit(1))).cast(T.DoubleType()).alias(
+            "share_paid_within_day"
+        ),
+        F.count_if(F.col("_s") < 0).alias("paid_before_placement"),
+    )

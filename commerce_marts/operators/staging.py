@@ -9,7 +9,7 @@ is repeated millions of times collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.config import RunConfig
@@ -72,6 +72,21 @@ def latest_versions(raw_orders: DataFrame) -> DataFrame:
     return latest_by_key(raw_orders, "id", "updated_at")
 
 
+def status_transitions(raw_orders: DataFrame) -> DataFrame:
+    """Status changes between consecutive versions of each order, counted per (from, to) pair.
+
+    Versions are the distinct rows of an order ordered by ``updated_at``
+    (NULL first); exact repeats are collapsed by a map-side ``distinct``
+    first, so the window per order only sees its distinct versions.
+    """
+    versions = raw_orders.where(F.col("id").isNotNull()).select("id", "status", "updated_at").distinct()
+    w = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first(), F.col("status").asc_nulls_first())
+    steps = versions.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                            F.row_number().over(w).alias("_step"))
+    changed = steps.where((F.col("_step") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
 def order_flags(status: Column) -> list[Column]:
     return [
         false_if_null(status == "delivered").alias("is_completed_order"),

@@ -90,3 +90,23 @@ def sample_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified one-percent sample of orders per status for manual audit (same seed, same sample)."""
     orders = Models(spark, data_dir).orders
     return shaped(bernoulli_sample(orders, "order_id", AUDIT_SAMPLE_RATE, AUDIT_SAMPLE_SEED), SAMPLE_ORDERS)
+
+
+ORDER_STATUS_TRANSITIONS = "from_status string, to_status string, transitions bigint"
+PAYMENT_DELAY = (
+    "order_month date, paid_orders bigint, avg_hours_to_first_payment double, share_paid_within_day double, "
+    "paid_before_placement bigint"
+)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses: changes between consecutive versions, per (from, to) pair."""
+    from commerce_marts.operators.staging import status_transitions
+
+    return shaped(status_transitions(Models(spark, data_dir).raw.orders), ORDER_STATUS_TRANSITIONS)
+
+
+def payment_delay_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: paid orders, mean hours to first payment, share paid within a day, payments before placement."""
+    m = Models(spark, data_dir)
+    return shaped(revenue_ops.payment_delay_monthly(m.orders, m.payments), PAYMENT_DELAY)
