@@ -28,6 +28,11 @@ from commerce_marts.sources.sinks import TableStore
 from commerce_marts.session import checkpoint_dir
 
 
+# Hot-customer lists up to this length are remembered on the driver (8 bytes per id).
+_REMEMBERED_HOT_KEYS = 100_000
+_HOT_CUSTOMERS: dict[tuple, list[int] | None] = {}
+
+
 class Models:
     """Staging, intermediate and mart models over the raw tables in ``data_dir``."""
 
@@ -67,8 +72,24 @@ class Models:
     # ------------------------------------------------------------ orders
     @cached_property
     def hot_customers(self) -> DataFrame:
-        """Customers whose raw order rows exceed the sequencing threshold (an over-estimate is fine)."""
-        return sequencing.hot_keys_of(self.raw.orders.select("customer_id"), "customer_id", self.hot_threshold)
+        """Customers whose raw order rows exceed the sequencing threshold.
+
+        The list only decides which customers take the bucketed path; results
+        are exact for any list, so it is computed once per session, data folder
+        and threshold and reused by later jobs (a stale list costs speed only).
+        """
+        key = (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.hot_threshold)
+        if key not in _HOT_CUSTOMERS:
+            hot = sequencing.hot_keys_of(self.raw.orders.select("customer_id"), "customer_id", self.hot_threshold)
+            ids = hot.limit(_REMEMBERED_HOT_KEYS + 1).collect()
+            if len(ids) <= _REMEMBERED_HOT_KEYS:
+                _HOT_CUSTOMERS[key] = [r[0] for r in ids]
+            else:
+                _HOT_CUSTOMERS[key] = None
+        ids = _HOT_CUSTOMERS[key]
+        if ids is None:
+            return sequencing.hot_keys_of(self.raw.orders.select("customer_id"), "customer_id", self.hot_threshold)
+        return self.spark.createDataFrame([(i,) for i in ids], "customer_id bigint")
 
     @cached_property
     def payment_totals(self) -> DataFrame:
