@@ -69,27 +69,47 @@ def order_type_category(seq) -> F.Column:
     return labels([(seq == 1, "First Order"), (seq == 2, "Second Order")], "Repeat Order")
 
 
-def sequence_orders(paid_orders: DataFrame, hot_customers: DataFrame | None = None, **tuning) -> DataFrame:
-    """Add each order's position within its customer, ordered by date then order id."""
-    seq = sequencing.running_positions(
-        paid_orders, "customer_id", "order_date", "order_id", "order_amount", hot_keys=hot_customers, **tuning
+def _sequence_columns(seq: DataFrame) -> DataFrame:
+    return seq.select(
+        *[c for c in seq.columns if not c.startswith("_")],
+        F.col(sequencing.SEQ).alias("customer_order_sequence"),
+        F.datediff("order_date", sequencing.PREV_DATE).alias("days_since_previous_order"),
+        F.col(sequencing.RUNNING_TOTAL).alias("customer_running_total"),
+        F.col(sequencing.SEQ).cast(T.LongType()).alias("customer_running_order_count"),
+        F.col(sequencing.TRAILING3_MEAN).alias("customer_3_order_avg_amount"),
+        order_type_category(F.col(sequencing.SEQ)).alias("order_type_category"),
     )
-    return (
-        seq.withColumnRenamed(sequencing.SEQ, "customer_order_sequence")
-        .withColumn("days_since_previous_order", F.datediff("order_date", sequencing.PREV_DATE))
-        .withColumnRenamed(sequencing.RUNNING_TOTAL, "customer_running_total")
-        .withColumn("customer_running_order_count", F.col("customer_order_sequence").cast(T.LongType()))
-        .withColumnRenamed(sequencing.TRAILING3_MEAN, "customer_3_order_avg_amount")
-        .drop(sequencing.PREV_DATE)
-        .withColumn("order_type_category", order_type_category(F.col("customer_order_sequence")))
+
+
+def sequence_orders_split(paid_orders: DataFrame, hot_customers: DataFrame | None = None,
+                          **tuning) -> tuple[DataFrame, DataFrame | None]:
+    """Each order's position within its customer (by date, then order id), for ordinary and hot customers."""
+    cold, hot = sequencing.running_positions_split(
+        paid_orders, "customer_id", "order_date", "order_id", "order_amount", hot_keys=hot_customers, **tuning
     )
+    return _sequence_columns(cold), (None if hot is None else _sequence_columns(hot))
+
+
+def sequence_orders(paid_orders: DataFrame, hot_customers: DataFrame | None = None, **tuning) -> DataFrame:
+    """Add each order's position within its customer, ordered by date then order id."""
+    cold, hot = sequence_orders_split(paid_orders, hot_customers, **tuning)
+    return cold if hot is None else cold.unionByName(hot)
 
 
 def order_history(customers: DataFrame, orders: DataFrame, payments: DataFrame,
                   hot_customers: DataFrame | None = None, **tuning) -> DataFrame:
-    """Every order of a known customer with payment totals, category amounts and running metrics."""
+    """Every order of a known customer with payment totals, category amounts and running metrics.
+
+    Ordinary customers' orders are windowed per customer and joined to the
+    customers by a shuffle on the customer id that the window already made;
+    hot customers' orders are windowed in buckets and joined to a broadcast
+    of just their customer rows, so no join task receives a hot customer whole.
+    """
     paid = orders_with_payments(orders, payment_totals(payments))
-    seq = sequence_orders(paid, hot_customers, **tuning)
+    if hot_customers is None:
+        threshold = tuning.get("hot_threshold", sequencing.DEFAULT_HOT_THRESHOLD)
+        hot_customers = sequencing.hot_keys_of(paid, "customer_id", threshold)
+    seq, seq_hot = sequence_orders_split(paid, hot_customers, **tuning)
     known = customers.select(
         "customer_id",
         F.col("full_name").alias("customer_name"),
@@ -100,6 +120,10 @@ def order_history(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         "email_provider",
     )
     joined = seq.join(known, "customer_id")
+    if seq_hot is not None:
+        # hot customers' orders meet a broadcast of their own customer rows (one row per hot customer)
+        hot_known = known.join(F.broadcast(hot_customers.select("customer_id").distinct()), "customer_id", "left_semi")
+        joined = joined.unionByName(seq_hot.join(F.broadcast(hot_known), "customer_id"))
     return joined.select(
         "customer_id",
         "customer_name",

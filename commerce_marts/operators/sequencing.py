@@ -111,6 +111,36 @@ def _bucketed(df: DataFrame, key: str, date: str, tiebreak: str, value: str, chu
     )
 
 
+def running_positions_split(
+    df: DataFrame,
+    key: str,
+    date: str,
+    tiebreak: str,
+    value: str,
+    hot_keys: DataFrame | None = None,
+    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+) -> tuple[DataFrame, DataFrame | None]:
+    """``running_positions`` as two parts: ordinary keys, and hot keys (None when there are none).
+
+    Keeping the parts apart lets a caller treat hot keys differently downstream,
+    for example by joining them to a broadcast of their few dimension rows.
+    """
+    if hot_keys is None:
+        hot_keys = hot_keys_of(df, key, hot_threshold)
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return _plain(df, key, date, tiebreak, value), None
+    marker = hot_keys.select(key, F.lit(True).alias("_hot")).distinct()
+    if n_hot <= BROADCAST_KEY_LIMIT:
+        marker = F.broadcast(marker)
+    marked = df.join(marker, key, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    cold = marked.where(~is_hot).drop("_hot")
+    hot = marked.where(is_hot).drop("_hot")
+    return _plain(cold, key, date, tiebreak, value), _bucketed(hot, key, date, tiebreak, value, chunk_width)
+
+
 def running_positions(
     df: DataFrame,
     key: str,
@@ -131,18 +161,29 @@ def running_positions(
     ``hot_keys`` (one column named ``key``) lists keys to bucket; when omitted
     it is computed from ``df`` with ``hot_threshold``.
     """
+    cold, hot = running_positions_split(df, key, date, tiebreak, value, hot_keys, hot_threshold, chunk_width)
+    return cold if hot is None else cold.unionByName(hot)
+
+
+def join_with_hot_split(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame | None) -> DataFrame:
+    """Inner join of ``big`` to ``small`` on ``key`` that keeps hot keys out of the shuffle.
+
+    Adaptive execution splits a skewed join partition only when the join's
+    output partitioning is not needed downstream; after a join on the
+    customer a per-customer aggregation usually follows, so the split would
+    not happen. Here rows of ``big`` with a hot key are joined to a broadcast
+    of the hot keys' rows of ``small`` (at most one row per hot key when
+    ``key`` is unique in ``small``, so its size is bounded by the hot-key
+    count), and all other rows take a shuffle join.
+    """
     if hot_keys is None:
-        hot_keys = hot_keys_of(df, key, hot_threshold)
+        return big.join(small, key)
     n_hot = hot_keys.count()
-    if n_hot == 0:
-        return _plain(df, key, date, tiebreak, value)
-    marker = hot_keys.select(key, F.lit(True).alias("_hot")).distinct()
-    if n_hot <= BROADCAST_KEY_LIMIT:
-        marker = F.broadcast(marker)
-    marked = df.join(marker, key, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    cold = marked.where(~is_hot).drop("_hot")
-    hot = marked.where(is_hot).drop("_hot")
-    return _plain(cold, key, date, tiebreak, value).unionByName(
-        _bucketed(hot, key, date, tiebreak, value, chunk_width)
-    )
+    if n_hot == 0 or n_hot > BROADCAST_KEY_LIMIT:
+        # no hot keys, or too many to broadcast: a plain shuffle join, split by adaptive execution where it can
+        return big.join(small, key)
+    hot = F.broadcast(hot_keys.select(key).distinct())
+    small_hot = small.join(hot, key, "left_semi")
+    hot_rows = big.join(hot, key, "left_semi").join(F.broadcast(small_hot), key)
+    cold_rows = big.join(hot, key, "left_anti").join(small, key)
+    return cold_rows.unionByName(hot_rows)

@@ -65,3 +65,16 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_hot_customer_path_gives_the_same_history(spark, sf001):
+    cols = ["order_id", "customer_order_sequence", "days_since_previous_order", "customer_running_total",
+            "customer_3_order_avg_amount", "customer_name"]
+    plain = sorted(tuple(r) for r in Models(spark, sf001).history.select(*cols).collect())
+    forced = Models(spark, sf001, hot_threshold=100)
+    assert forced.hot_customers.count() >= 2
+    split = sorted(tuple(r) for r in forced.history.select(*cols).collect())
+    assert len(split) == len(plain)
+    for a, b in zip(split, plain):
+        assert a[:5] == b[:5] or (a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-9), (a, b)
+        assert a[5] == b[5]
