@@ -139,24 +139,23 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
                               batch_payments: DataFrame, batch_key: str, cfg: RunConfig) -> None:
     """Merge one batch of new or changed raw rows into the stored order revenue table.
 
-    Only customers whose inputs changed are recomputed: customers in the
-    batch, the old and new customers of orders in the batch, and the
-    customers of orders that received payments. Their rows are replaced;
-    every other stored row is kept as is.
+    Raw batches are appended to per-source logs (one committed part per
+    batch, so a rerun of a batch replaces only its own part). Only customers
+    whose inputs changed are recomputed: customers in the batch, the old and
+    new customers of orders in the batch, and the customers of orders that
+    received payments. Their rows are replaced; every other stored row is
+    kept as is.
     """
     spark = batch_orders.sparkSession
+    for name, batch in (("log_customers", batch_customers), ("log_orders", batch_orders),
+                        ("log_payments", batch_payments)):
+        store.append_part(name, batch_key, batch)
     logs = {
-        "log_customers": (batch_customers, RAW_SCHEMAS["raw_customers"]),
-        "log_payments": (batch_payments, RAW_SCHEMAS["raw_payments"]),
+        name: store.read_parts(name, RAW_SCHEMAS[raw])
+        for name, raw in (("log_customers", "raw_customers"), ("log_orders", "raw_orders"),
+                          ("log_payments", "raw_payments"))
     }
-    accumulated = {}
-    for name, (batch, schema) in logs.items():
-        prev = store.read(name) if store.exists(name) else spark.createDataFrame([], schema)
-        store.write(name, prev.unionByName(batch).dropDuplicates())
-        accumulated[name] = store.read(name)
-    prev_orders = store.read("current_orders") if store.exists("current_orders") else None
-    store.write("current_orders", history_ops.merge_latest(prev_orders, batch_orders))
-    current_orders = store.read("current_orders")
+    current_orders = history_ops.latest_by_key(logs["log_orders"])
     stored = store.read("order_revenue") if store.exists("order_revenue") else spark.createDataFrame(
         [], T.StructType.fromDDL(ORDER_REVENUE)
     )
@@ -171,15 +170,11 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
         .where(F.col("customer_id").isNotNull())
         .distinct()
     )
-    affected = store_and_read(store, "affected_customers", affected)
+    affected = store_and_read(store, f"affected_customers/batch={batch_key}", affected)
 
-    orders_a = current_orders.join(affected.withColumnRenamed("customer_id", "_c"), F.col("customer_id") == F.col("_c"), "left_semi")
-    payments_a = accumulated["log_payments"].join(
-        orders_a.select(F.col("id").alias("order_id")), "order_id", "left_semi"
-    )
-    customers_a = accumulated["log_customers"].join(
-        affected.withColumnRenamed("customer_id", "id"), "id", "left_semi"
-    )
+    orders_a = current_orders.join(affected, "customer_id", "left_semi")
+    payments_a = logs["log_payments"].join(orders_a.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    customers_a = logs["log_customers"].join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi")
     recomputed = order_revenue_rows(customers_a, orders_a, payments_a, cfg)
     kept = stored.join(affected, "customer_id", "left_anti").join(touched_orders, "order_id", "left_anti")
     store.write("order_revenue", kept.unionByName(recomputed))

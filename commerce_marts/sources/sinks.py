@@ -110,6 +110,22 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
+    # append-only tables: one committed part per input batch
+    def append_part(self, name: str, part: str, df: DataFrame) -> str:
+        """Write ``df`` as part ``part`` of the append-only table ``name``; rewriting a part adds a version."""
+        return self.write(f"{name}/part={part}", df)
+
+    def read_parts(self, name: str, schema=None) -> DataFrame | None:
+        """The union of the newest committed version of every part of ``name`` (None when it has none)."""
+        paths = []
+        for child in sorted(self._fs.children(self.location(name))):
+            if child.startswith("part=") and self.exists(f"{name}/{child}"):
+                paths.append(self.current_path(f"{name}/{child}"))
+        if not paths:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
     # small markers used by restartable jobs to record progress
     def write_marker(self, name: str, key: str, text: str) -> bool:
         return self._fs.write_text(f"{self.location(name)}/_markers/{key}", text)
