@@ -220,9 +220,9 @@ def newest_value(df: DataFrame, rule: FreshnessRule) -> DataFrame:
 
 def freshness_status(newest: DataFrame, now: dt.datetime) -> DataFrame:
     """Age in hours of each source's newest row and pass / warn / error (strictly above a limit)."""
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.lit(now).cast(T.TimestampNTZType())).cast(
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), F.lit(now).cast(T.TimestampNTZType())).cast(
         T.DoubleType()
-    ) / F.lit(3600.0)
+    ) / F.lit(3_600_000_000.0)
     return newest.withColumn("age_hours", age).select(
         "source_name",
         "loaded_at_column",

@@ -11,7 +11,7 @@ with newest as (
     select 'raw_ad_spend', 'date', cast(max(date) as timestamp), 24, 48 from raw_ad_spend
 ),
 aged as (
-    select *, date_diff('second', max_loaded_at, timestamp '2025-02-01 06:00:00') / 3600.0 as age_hours from newest
+    select *, date_diff('microsecond', max_loaded_at, timestamp '2025-02-01 06:00:00') / 3600000000.0 as age_hours from newest
 )
 select source_name, loaded_at_column, max_loaded_at, age_hours, warn_after_hours, error_after_hours,
        case when age_hours is null then 'error'
