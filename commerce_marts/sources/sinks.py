@@ -31,6 +31,7 @@ class _FS:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
         self.fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def path(self, p: str):
@@ -59,14 +60,7 @@ class _FS:
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))
         try:
-            chunks = []
-            buf = bytearray(65536)
-            while True:
-                n = stream.read(buf)
-                if n is None or n < 0:
-                    break
-                chunks.append(bytes(buf[:n]))
-            return b"".join(chunks).decode("utf-8")
+            return str(self._io.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
