@@ -4,8 +4,8 @@ Daily spend rows are reduced to one row per campaign (or per campaign and
 month) with partial aggregation before they meet the campaign table. The
 campaign table grows with the business, so it is joined by shuffle, never
 broadcast. Running metrics use one window ordered by spend day per
-campaign; a campaign has at most one row per day plus restatements, which
-bounds what one window task sorts.
+campaign, except for campaigns with very many rows, which are windowed per
+spend day and stitched together.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commerce_marts.functions.expressions import MONEY_SUM, dec, exact_mean, labels, surrogate_key
+from commerce_marts.operators import sequencing
 
 CTR_TIERS = ((Decimal("0.05"), "High CTR"), (Decimal("0.02"), "Medium CTR"))
 CONVERSION_TIERS = ((Decimal("0.10"), "High Conversion"), (Decimal("0.05"), "Medium Conversion"))
@@ -98,40 +99,49 @@ def dim_campaigns(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
 # Rows of one campaign sharing a day (restated deliveries) are ordered by their
 # values, so repeated runs give the same running figures.
 RUNNING_ORDER = ("spend_date", "daily_spend", "daily_impressions", "daily_clicks", "daily_conversions")
+MOVING_ROWS = 7
 
 
-def _running(daily: DataFrame) -> list[F.Column]:
-    w = Window.partitionBy("campaign_id").orderBy(*RUNNING_ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last7 = w.rowsBetween(-6, Window.currentRow)
-    return [
-        F.sum("daily_spend").over(running).cast(MONEY_SUM).alias("cumulative_spend"),
-        F.sum("daily_conversions").over(running).cast(T.LongType()).alias("cumulative_conversions"),
-        exact_mean(F.sum("daily_spend").over(last7), F.count("daily_spend").over(last7)).alias(
-            "spend_7day_moving_avg"
-        ),
-        exact_mean(F.sum("click_through_rate").over(last7), F.count("click_through_rate").over(last7)).alias(
-            "ctr_7day_moving_avg"
-        ),
-    ]
+def with_running_metrics(rows: DataFrame, hot_campaigns: DataFrame | None = None) -> DataFrame:
+    """Add cumulative spend and conversions and seven-row moving means of spend and CTR per campaign.
+
+    Campaigns with very many rows are windowed per spend day and stitched
+    together (see ``sequencing.trailing_metrics``), so no campaign is sorted
+    whole in one task.
+    """
+    out = sequencing.trailing_metrics(
+        rows, "campaign_id", list(RUNNING_ORDER), ["spend_date"],
+        sums=["daily_spend", "daily_conversions"], means=["daily_spend", "click_through_rate"], k=MOVING_ROWS,
+        hot_keys=hot_campaigns,
+    )
+    return out.select(
+        *rows.columns,
+        F.col(sequencing.cum_col("daily_spend")).cast(MONEY_SUM).alias("cumulative_spend"),
+        F.col(sequencing.cum_col("daily_conversions")).cast(T.LongType()).alias("cumulative_conversions"),
+        F.col(sequencing.mean_col("daily_spend")).alias("spend_7day_moving_avg"),
+        F.col(sequencing.mean_col("click_through_rate")).alias("ctr_7day_moving_avg"),
+    )
+
+
+RUNNING_COLUMNS = ("cumulative_spend", "cumulative_conversions", "spend_7day_moving_avg", "ctr_7day_moving_avg")
 
 
-def running_metrics(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
+def running_metrics(daily: DataFrame, campaigns: DataFrame, hot_campaigns: DataFrame | None = None) -> DataFrame:
     """Running spend and conversions, seven-row means and a surrogate id per campaign-day row."""
     rows = daily.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
-    return rows.select(
+    return with_running_metrics(rows, hot_campaigns).select(
         surrogate_key("campaign_id", "spend_date").alias("performance_id"),
         "campaign_id",
         "spend_date",
         "daily_spend",
-        *_running(rows),
+        *RUNNING_COLUMNS,
     )
 
 
-def campaign_performance(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
+def campaign_performance(daily: DataFrame, campaigns: DataFrame, hot_campaigns: DataFrame | None = None) -> DataFrame:
     """The campaign-day fact: daily ratios and flags, campaign attributes and running metrics."""
     attrs = campaigns.select("campaign_id", "campaign_name", "marketing_channel", "channel_category", "campaign_status")
-    j = daily.join(attrs, "campaign_id")
+    j = with_running_metrics(daily.join(attrs, "campaign_id"), hot_campaigns)
     return j.select(
         surrogate_key("campaign_id", "spend_date").alias("performance_id"),
         "campaign_id", "spend_date", "campaign_name", "marketing_channel", "channel_category", "campaign_status",
@@ -139,7 +149,7 @@ def campaign_performance(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
         "conversion_rate", "cost_per_click", "cost_per_conversion", "cost_per_thousand_impressions",
         "is_high_ctr_day", "is_high_conversion_day", "is_high_spend_day", "spend_year", "spend_month",
         "spend_quarter", "spend_month_date", "spend_day_of_week",
-        *_running(j),
+        *RUNNING_COLUMNS,
     )
 
 

@@ -187,3 +187,111 @@ def join_with_hot_split(big: DataFrame, small: DataFrame, key: str, hot_keys: Da
     hot_rows = big.join(hot, key, "left_semi").join(F.broadcast(small_hot), key)
     cold_rows = big.join(hot, key, "left_anti").join(small, key)
     return cold_rows.unionByName(hot_rows)
+
+
+def cum_col(c: str) -> str:
+    return f"_cum_{c}"
+
+
+def mean_col(c: str) -> str:
+    return f"_mean_{c}"
+
+
+def _trailing_plain(df: DataFrame, key: str, order: list, sums: list[str], means: list[str], k: int) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_k = w.rowsBetween(-(k - 1), Window.currentRow)
+    cols = [F.sum(c).over(running).alias(cum_col(c)) for c in sums]
+    cols += [
+        (F.sum(c).over(last_k).cast(T.DoubleType()) / F.count(c).over(last_k).cast(T.DoubleType())).alias(mean_col(c))
+        for c in means
+    ]
+    return df.select(*df.columns, *cols)
+
+
+def _trailing_bucketed(df: DataFrame, key: str, order: list, bucket: list[str], sums: list[str], means: list[str],
+                       k: int) -> DataFrame:
+    part = [key, *bucket]
+    wb = Window.partitionBy(*part).orderBy(*order)
+    last_k = wb.rowsBetween(-(k - 1), Window.currentRow)
+    local = df.select(
+        *df.columns,
+        F.row_number().over(wb).alias("_lseq"),
+        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_lcnt"),
+        *[F.sum(c).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_lcum_{c}") for c in sums],
+        *[F.sum(c).over(last_k).alias(f"_lsum_{c}") for c in means],
+        *[F.count(c).over(last_k).alias(f"_lnum_{c}") for c in means],
+    )
+    tail_item = F.struct(F.col("_lseq").alias("seq"), *[F.col(c).alias(c) for c in means])
+    summary = local.groupBy(*part).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in sums],
+        F.array_sort(F.collect_list(F.when(F.col("_lseq") > F.col("_lcnt") - (k - 1), tail_item))).alias("_tail"),
+    )
+    wk = Window.partitionBy(key).orderBy(*bucket)
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    previous_tails = F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-(k - 1), -1)))
+    offsets = summary.select(
+        *part,
+        *[F.sum(f"_tot_{c}").over(before).alias(f"_pcum_{c}") for c in sums],
+        previous_tails.alias("_ptail_all"),
+    ).withColumn(
+        "_ptail", F.slice("_ptail_all", F.greatest(F.size("_ptail_all") - (k - 2), F.lit(1)), k - 1)
+    )
+    joined = local.join(offsets, part)
+    needed = F.greatest(F.lit(k) - F.col("_lseq"), F.lit(0))
+    take = F.least(needed, F.size("_ptail"))
+    prefix = F.when(take > 0, F.slice("_ptail", F.size("_ptail") - take + 1, take)).otherwise(
+        F.slice("_ptail", 1, 0)
+    )
+    out = [F.coalesce(F.col(f"_pcum_{c}") + F.col(f"_lcum_{c}"), F.col(f"_lcum_{c}")).alias(cum_col(c)) for c in sums]
+    for c in means:
+        prefix_sum = F.aggregate(prefix, F.lit(0).cast(T.DecimalType(38, 6)), _adder(c))
+        prefix_num = F.size(F.filter(prefix, _present(c)))
+        total = F.coalesce(F.col(f"_lsum_{c}").cast(T.DecimalType(38, 6)), F.lit(0)) + prefix_sum
+        count = F.col(f"_lnum_{c}") + prefix_num
+        out.append(F.when(count > 0, total.cast(T.DoubleType()) / count.cast(T.DoubleType())).alias(mean_col(c)))
+    return joined.select(*df.columns, *out)
+
+
+def _adder(field: str):
+    def add(acc: Column, x: Column) -> Column:
+        return (acc + F.coalesce(x[field], F.lit(0))).cast(T.DecimalType(38, 6))
+
+    return add
+
+
+def _present(field: str):
+    def present(x: Column) -> Column:
+        return x[field].isNotNull()
+
+    return present
+
+
+def trailing_metrics(df: DataFrame, key: str, order: list, bucket: list[str], sums: list[str], means: list[str],
+                     k: int, hot_keys: DataFrame | None = None,
+                     hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """Running sums and means over the last ``k`` rows per key, ordered by ``order``.
+
+    Adds ``_cum_<c>`` for each column in ``sums`` and ``_mean_<c>`` (a double;
+    NULLs skipped) for each column in ``means``. Keys listed in ``hot_keys``
+    (or with more than ``hot_threshold`` rows) are windowed per ``bucket``,
+    whose values must not decrease along ``order`` (for example the day of a
+    daily series); each bucket passes on its last ``k - 1`` values and its
+    totals, so every bucket is computed in its own task and the results
+    equal those of one window per key.
+    """
+    if hot_keys is None:
+        hot_keys = hot_keys_of(df, key, hot_threshold)
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return _trailing_plain(df, key, order, sums, means, k)
+    marker = hot_keys.select(key, F.lit(True).alias("_hot")).distinct()
+    if n_hot <= BROADCAST_KEY_LIMIT:
+        marker = F.broadcast(marker)
+    marked = df.join(marker, key, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    cold = marked.where(~is_hot).drop("_hot")
+    hot = marked.where(is_hot).drop("_hot")
+    return _trailing_plain(cold, key, order, sums, means, k).unionByName(
+        _trailing_bucketed(hot, key, order, bucket, sums, means, k)
+    )

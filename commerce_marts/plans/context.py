@@ -30,7 +30,7 @@ from commerce_marts.session import checkpoint_dir
 
 # Hot-customer lists up to this length are remembered on the driver (8 bytes per id).
 _REMEMBERED_HOT_KEYS = 100_000
-_HOT_CUSTOMERS: dict[tuple, list[int] | None] = {}
+_HOT_KEYS: dict[tuple, list[int] | None] = {}
 
 
 class Models:
@@ -70,26 +70,33 @@ class Models:
         return staging.daily_ratios(self.raw.ad_spend, self.cfg)
 
     # ------------------------------------------------------------ orders
-    @cached_property
-    def hot_customers(self) -> DataFrame:
-        """Customers whose raw order rows exceed the sequencing threshold.
+    def _hot_keys(self, table: str, raw: DataFrame, column: str) -> DataFrame:
+        """Keys of ``column`` with more raw rows than the threshold.
 
-        The list only decides which customers take the bucketed path; results
-        are exact for any list, so it is computed once per session, data folder
-        and threshold and reused by later jobs (a stale list costs speed only).
+        The list only decides which keys take the bucketed path; results are
+        exact for any list, so it is computed once per session, data folder,
+        table and threshold and reused by later jobs (a stale list costs speed
+        only). Lists longer than ``_REMEMBERED_HOT_KEYS`` stay distributed.
         """
-        key = (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.hot_threshold)
-        if key not in _HOT_CUSTOMERS:
-            hot = sequencing.hot_keys_of(self.raw.orders.select("customer_id"), "customer_id", self.hot_threshold)
+        memo = (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), table, self.hot_threshold)
+        hot = sequencing.hot_keys_of(raw.select(column), column, self.hot_threshold)
+        if memo not in _HOT_KEYS:
             ids = hot.limit(_REMEMBERED_HOT_KEYS + 1).collect()
-            if len(ids) <= _REMEMBERED_HOT_KEYS:
-                _HOT_CUSTOMERS[key] = [r[0] for r in ids]
-            else:
-                _HOT_CUSTOMERS[key] = None
-        ids = _HOT_CUSTOMERS[key]
+            _HOT_KEYS[memo] = [r[0] for r in ids] if len(ids) <= _REMEMBERED_HOT_KEYS else None
+        ids = _HOT_KEYS[memo]
         if ids is None:
-            return sequencing.hot_keys_of(self.raw.orders.select("customer_id"), "customer_id", self.hot_threshold)
-        return self.spark.createDataFrame([(i,) for i in ids], "customer_id bigint")
+            return hot
+        return self.spark.createDataFrame([(i,) for i in ids], f"{column} bigint")
+
+    @cached_property
+    def hot_customers(self) -> DataFrame:
+        """Customers whose raw order rows exceed the sequencing threshold."""
+        return self._hot_keys("raw_orders", self.raw.orders, "customer_id")
+
+    @cached_property
+    def hot_campaigns(self) -> DataFrame:
+        """Campaigns whose raw spend rows exceed the sequencing threshold."""
+        return self._hot_keys("raw_ad_spend", self.raw.ad_spend, "campaign_id")
 
     @cached_property
     def payment_totals(self) -> DataFrame:
@@ -134,7 +141,7 @@ class Models:
 
     @cached_property
     def campaign_performance(self) -> DataFrame:
-        return campaign_ops.campaign_performance(self.ad_spend, self.campaigns)
+        return campaign_ops.campaign_performance(self.ad_spend, self.campaigns, self.hot_campaigns)
 
 
 def warehouse(spark: SparkSession, root: str | None = None) -> TableStore:

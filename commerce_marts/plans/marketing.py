@@ -42,7 +42,7 @@ def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running spend and conversions, seven-row moving means and a surrogate id per campaign-day row."""
     m = Models(spark, data_dir)
-    return shaped(campaign_ops.running_metrics(m.daily_ratios, m.campaigns), CAMPAIGN_RUNNING_METRICS)
+    return shaped(campaign_ops.running_metrics(m.daily_ratios, m.campaigns, m.hot_campaigns), CAMPAIGN_RUNNING_METRICS)
 
 
 def channel_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,20 @@ def test_hot_customer_path_gives_the_same_history(spark, sf001):
     for a, b in zip(split, plain):
         assert a[:5] == b[:5] or (a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-9), (a, b)
         assert a[5] == b[5]
+
+
+def test_hot_campaign_path_gives_the_same_running_metrics(spark, sf001):
+    from commerce_marts.operators import campaigns as campaign_ops
+
+    cols = ["campaign_id", "spend_date", "daily_spend", "cumulative_spend", "cumulative_conversions",
+            "spend_7day_moving_avg", "ctr_7day_moving_avg"]
+
+    def rows(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.select(*cols).collect())
+
+    m = Models(spark, sf001)
+    plain = rows(campaign_ops.running_metrics(m.daily_ratios, m.campaigns))
+    forced = Models(spark, sf001, hot_threshold=20)
+    assert forced.hot_campaigns.count() >= 2
+    split = rows(campaign_ops.running_metrics(forced.daily_ratios, forced.campaigns, forced.hot_campaigns))
+    assert split == plain

@@ -69,3 +69,34 @@ def test_hot_split_join_equals_plain_join(spark):
     text = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text
     assert sorted(tuple(r) for r in S.join_with_hot_split(df, customers, "k", None).collect()) == plain
+
+
+def _spend(spark, seed=9):
+    rng = random.Random(seed)
+    rows = []
+    for campaign, days in [(1, 60), (2, 5), (3, 1)]:
+        for d in range(days):
+            for _ in range(rng.choice([1, 1, 1, 2, 3])):  # restated days repeat a date
+                spend = Decimal(rng.randint(0, 90000)) / 100
+                ctr = Decimal(rng.randint(0, 9999)) / 10000
+                rows.append((campaign, dt.date(2022, 1, 1) + dt.timedelta(days=d), spend, ctr, rng.randint(0, 50)))
+    return spark.createDataFrame(rows, "c long, day date, spend decimal(18,2), ctr decimal(10,4), conv long")
+
+
+@pytest.mark.parametrize("k", [1, 3, 7])
+def test_trailing_bucketed_equals_plain(spark, k):
+    df = _spend(spark)
+    order = ["day", "spend", "ctr", "conv"]
+    cols = ["c", "day", "spend", "ctr", "conv", S.cum_col("spend"), S.cum_col("conv"), S.mean_col("spend"),
+            S.mean_col("ctr")]
+
+    def rows(out):
+        return sorted(
+            tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in out.select(*cols).collect()
+        )
+
+    plain = rows(S._trailing_plain(df, "c", order, ["spend", "conv"], ["spend", "ctr"], k))
+    every_key_hot = spark.createDataFrame([(1,), (2,), (3,)], "c long")
+    split = rows(S.trailing_metrics(df, "c", order, ["day"], ["spend", "conv"], ["spend", "ctr"], k,
+                                    hot_keys=every_key_hot))
+    assert split == plain
