@@ -112,3 +112,22 @@ def test_daily_spend(models):
     assert second.click_through_rate == Decimal("0.2000") and second.is_high_ctr_day
     perf = {r.spend_date: r for r in models.campaign_performance.collect()}
     assert perf[dt.date(2024, 3, 20)].spend_7day_moving_avg == pytest.approx(51.005)
+
+
+def test_value_function_on_lists(spark):
+    from commerce_marts.operators.customers import ltv_of_list
+
+    df = spark.createDataFrame(
+        [([Decimal("10.50"), None, Decimal("2.25")],), ([],), (None,), ([None],)], "v array<decimal(38,2)>"
+    )
+    assert [r[0] for r in df.select(ltv_of_list(df.v)).collect()] == [12.75, 0.0, 0.0, 0.0]
+
+
+def test_calculate_ltv_equals_the_value_function_on_each_list(models):
+    from pyspark.sql import functions as F
+
+    from commerce_marts.operators.customers import calculate_ltv, ltv_of_list
+
+    lists = models.history.groupBy("customer_id").agg(F.collect_list("total_order_amount").alias("v"))
+    by_list = {r.customer_id: r.ltv for r in lists.select("customer_id", ltv_of_list(F.col("v")).alias("ltv")).collect()}
+    assert by_list == {r.customer_id: r.ltv for r in calculate_ltv(models.history).collect()}

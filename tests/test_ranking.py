@@ -41,3 +41,29 @@ def test_approx_ntiles_exact_when_sample_covers_table(spark):
     approx = {r.customer_id: r.f for r in approx_ntiles(df, specs, 5).collect()}
     exact = {r.customer_id: r.f for r in exact_ntiles(df, specs, 5).collect()}
     assert approx == exact
+
+
+def test_approx_ntiles_stay_within_tolerance_when_sampled(spark, monkeypatch):
+    from commerce_marts.operators import ranking
+
+    monkeypatch.setattr(ranking, "SAMPLE_TARGET", 20_000)
+    n, k = 200_000, 5
+    df = spark.range(1, n + 1).select(
+        F.col("id").alias("customer_id"), (F.col("id") % 7).alias("orders")  # heavy ties, broken by id
+    )
+    specs = [("f", (SortKey("orders"), SortKey("customer_id")))]
+    approx = approx_ntiles(df, specs, k).withColumnRenamed("f", "a")
+    exact = exact_ntiles(df, specs, k).select("customer_id", F.col("f").alias("e"))
+    pos = df.select(
+        "customer_id", F.row_number().over(Window.orderBy("orders", "customer_id")).alias("p")
+    )
+    joined = approx.join(exact, "customer_id").join(pos, "customer_id")
+    wrong = joined.where(F.col("a") != F.col("e"))
+    assert wrong.where(F.abs(F.col("a") - F.col("e")) > 1).count() == 0
+    # a changed group is only allowed within 0.01 n of a group boundary
+    boundaries = [g * (n // k) for g in range(1, k)]
+    near = None
+    for b in boundaries:
+        cond = F.abs(F.col("p") - F.lit(b)) <= int(0.01 * n)
+        near = cond if near is None else (near | cond)
+    assert wrong.where(~near).count() == 0
