@@ -59,25 +59,46 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 # ------------------------------------------------------------ customer history
 
+def _part_key(t: dt.datetime) -> str:
+    return _marker_key(t)
+
+
+def _stored_history(store: TableStore, name: str, upto: str | None = None) -> DataFrame | None:
+    """History as of the newest committed batch part (at or before ``upto``): every part's closed
+    versions plus the newest part's open versions."""
+    parts = [p for p in store.part_keys(name) if upto is None or p <= upto]
+    if not parts:
+        return None
+    closed = store.read_parts(name, keys=parts).where(~F.col("_open"))
+    latest = store.read_parts(name, keys=parts[-1:]).where(F.col("_open"))
+    return closed.unionByName(latest).drop("_open")
+
+
 def run_snapshot(extracts: DataFrame, store: TableStore, name: str = "customers_snapshot",
                  batches_per_commit: int = 1) -> DataFrame:
     """Apply every not-yet-applied extract batch, in batch order, to the stored history.
 
-    After each commit the history is written as a new table version and the
-    last applied batch time is recorded; a restart resumes after it.
+    Each commit writes one part keyed by its last batch: the versions that
+    batch closed and the full set of open versions. A batch therefore costs
+    work in proportion to the open versions and the batch, not to the whole
+    history. The committed parts record progress: a restart resumes after
+    the newest one, and re-running a batch rebuilds its part from the parts
+    before it, so it changes nothing.
     """
     batch_times = [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    done = store.markers(name)
-    last = max(done) if done else None
-    pending = [b for b in batch_times if last is None or _marker_key(b) > last]
-    history = store.read(name) if store.exists(name) else None
+    done = store.part_keys(name)
+    last = done[-1] if done else None
+    pending = [b for b in batch_times if last is None or _part_key(b) > last]
     for i in range(0, len(pending), batches_per_commit):
         group = pending[i : i + batches_per_commit]
+        open_versions = None
+        if last is not None:
+            open_versions = store.read_parts(name, keys=[last]).where(F.col("_open")).drop("_open")
         rows = extracts.where(F.col("extracted_at").isin(*group))
-        history = history_ops.apply_batches(history, rows, payload=SNAPSHOT_PAYLOAD)
-        store.write(name, shaped(history, SNAPSHOT))
-        history = store.read(name)
-        store.write_marker(name, _marker_key(group[-1]), group[-1].isoformat())
+        applied = shaped(history_ops.apply_batches(open_versions, rows, payload=SNAPSHOT_PAYLOAD), SNAPSHOT)
+        last = _part_key(group[-1])
+        store.append_part(name, last, applied.withColumn("_open", F.col("valid_to").isNull()))
+    history = _stored_history(store, name)
     if history is None:
         return _empty(extracts.sparkSession, SNAPSHOT)
     return history

@@ -109,12 +109,18 @@ class TableStore:
         """Write ``df`` as part ``part`` of the append-only table ``name``; rewriting a part adds a version."""
         return self.write(f"{name}/part={part}", df)
 
-    def read_parts(self, name: str, schema=None) -> DataFrame | None:
-        """The union of the newest committed version of every part of ``name`` (None when it has none)."""
-        paths = []
+    def part_keys(self, name: str) -> list[str]:
+        """Keys of the committed parts of ``name``, in ascending order."""
+        keys = []
         for child in sorted(self._fs.children(self.location(name))):
             if child.startswith("part=") and self.exists(f"{name}/{child}"):
-                paths.append(self.current_path(f"{name}/{child}"))
+                keys.append(child[len("part="):])
+        return keys
+
+    def read_parts(self, name: str, schema=None, keys: list[str] | None = None) -> DataFrame | None:
+        """The union of the newest committed version of each part (all, or those in ``keys``); None when none."""
+        wanted = self.part_keys(name) if keys is None else keys
+        paths = [self.current_path(f"{name}/part={k}") for k in wanted]
         if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read

@@ -62,12 +62,15 @@ def test_job_resumes_after_last_recorded_batch(spark):
     df = spark.createDataFrame(ROWS, DDL)
     store = TableStore(spark, tempfile.mkdtemp(prefix="snapshot-"))
     run_snapshot(df.where(F.col("extracted_at") <= B2), store)
-    assert len(store.markers("customers_snapshot")) == 2
+    assert len(store.part_keys("customers_snapshot")) == 2
     resumed = run_snapshot(df, store)
-    assert len(store.markers("customers_snapshot")) == 3
+    assert len(store.part_keys("customers_snapshot")) == 3
     assert _rows(resumed) == _rows(shaped(H.apply_batches(None, df, payload=SNAPSHOT_PAYLOAD), SNAPSHOT))
     opened = resumed.where(F.col("valid_to").isNull()).groupBy("id").count().where("count > 1").count()
     assert opened == 0
+    again = run_snapshot(df, store)  # nothing pending: the stored history is returned unchanged
+    assert len(store.part_keys("customers_snapshot")) == 3
+    assert _rows(again) == _rows(resumed)
 
 
 def test_version_as_of(spark):
