@@ -48,17 +48,45 @@ def frequency_tier(total_orders) -> F.Column:
     )
 
 
-def customer_summary(history: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Lifetime counts, money and behaviour per customer with an order (no scores)."""
+CUSTOMER_ATTRIBUTES = (
+    "customer_name", "customer_email", "customer_created_at", "email_provider", "has_missing_name", "has_invalid_email",
+)
+
+
+def _attributes(customers: DataFrame) -> DataFrame:
+    return customers.select(
+        "customer_id",
+        F.col("full_name").alias("customer_name"),
+        F.col("email").alias("customer_email"),
+        "customer_created_at",
+        "email_provider",
+        F.col("is_missing_name_flag").alias("has_missing_name"),
+        F.col("is_invalid_email_flag").alias("has_invalid_email"),
+    )
+
+
+def customer_summary(history: DataFrame, cfg: RunConfig, customers: DataFrame | None = None) -> DataFrame:
+    """Lifetime counts, money and behaviour per customer with an order (no scores).
+
+    Order measures are aggregated with fixed-width buffers only (counts, sums,
+    extremes, a bitmask of quarters, one distinct count of years), so Spark
+    uses hash aggregation with map-side combining. The customer's text
+    attributes are joined afterwards from ``customers`` (one row per customer)
+    rather than carried through the aggregation; without ``customers`` they are
+    taken from the history.
+    """
     amount = F.col("_order_amount")
     completed = F.col("is_completed_order")
-    agg = history.groupBy("customer_id").agg(
+    carried = [] if customers is not None else [
         F.max("customer_name").alias("customer_name"),
         F.max("customer_email").alias("customer_email"),
         F.max("customer_created_at").alias("customer_created_at"),
         F.max("email_provider").alias("email_provider"),
         F.bool_or("is_missing_name_flag").alias("has_missing_name"),
         F.bool_or("is_invalid_email_flag").alias("has_invalid_email"),
+    ]
+    agg = history.groupBy("customer_id").agg(
+        *carried,
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(completed).alias("completed_orders"),
         F.count_if(F.col("is_cancelled_order")).alias("cancelled_orders"),
@@ -73,9 +101,11 @@ def customer_summary(history: DataFrame, cfg: RunConfig) -> DataFrame:
         F.count("days_since_previous_order").alias("_gap_count"),
         F.sum(F.coalesce(F.col("payment_count"), F.lit(1))).alias("_payments"),
         F.count_if(F.col("payment_count") > 1).alias("split_payment_orders"),
-        F.size(F.collect_set("order_quarter")).alias("quarters_active"),
-        F.size(F.collect_set("order_year")).alias("years_active"),
+        F.bit_count(F.bit_or(F.pow(F.lit(2), F.col("order_quarter") - 1).cast("int"))).cast("int").alias("quarters_active"),
+        F.count_distinct("order_year").cast("int").alias("years_active"),
     )
+    if customers is not None:
+        agg = agg.join(_attributes(customers), "customer_id")
     as_of = F.lit(cfg.as_of)
     recency = days_between(F.col("last_order_date"), as_of)
     return agg.select(

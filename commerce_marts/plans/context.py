@@ -124,7 +124,7 @@ class Models:
     # ------------------------------------------------------------ customers
     @cached_property
     def customer_summary(self) -> DataFrame:
-        return customer_ops.customer_summary(self.history, self.cfg)
+        return customer_ops.customer_summary(self.history, self.cfg, self.customers)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
