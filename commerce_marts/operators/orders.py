@@ -176,6 +176,17 @@ def publishable_history(history: DataFrame) -> DataFrame:
     return history.select([c for c in history.columns if not c.startswith("_")])
 
 
+# The six payment method categories, one bit each, so distinct categories are a bit count.
+PAYMENT_CATEGORIES = ("Card Payment", "Gift Card", "Bank Transfer", "Coupon/Discount", "Cash", "Other")
+
+
+def _category_bit(category):
+    bit = F.lit(0)
+    for i, name in enumerate(PAYMENT_CATEGORIES):
+        bit = F.when(category == name, F.lit(1 << i)).otherwise(bit)
+    return bit
+
+
 def _used(cond):
     return F.max(F.when(cond, 1).otherwise(0))
 
@@ -187,7 +198,12 @@ def _share_if_used(used, share: Decimal):
 
 
 def payment_profile(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per paid order (customer validity not required): payment statistics, usage flags and shares."""
+    """Per paid order (customer validity not required): payment statistics, usage flags and shares.
+
+    Payments are reduced to one row per order before the join with orders,
+    with hash aggregation only: distinct categories are a bitmask over the six
+    categories and distinct methods a single distinct count.
+    """
     method = F.col("payment_method")
     per_order = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
@@ -195,8 +211,10 @@ def payment_profile(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.count("amount_usd").alias("_amount_count"),
         F.min("amount_usd").alias("min_payment_amount"),
         F.max("amount_usd").alias("max_payment_amount"),
-        F.size(F.collect_set(method)).alias("distinct_payment_methods"),
-        F.size(F.collect_set("payment_method_category")).alias("distinct_payment_categories"),
+        F.count_distinct(method).cast("int").alias("distinct_payment_methods"),
+        F.bit_count(F.bit_or(_category_bit(F.col("payment_method_category")))).cast("int").alias(
+            "distinct_payment_categories"
+        ),
         F.min("payment_created_at").alias("first_payment_timestamp"),
         F.max("payment_created_at").alias("last_payment_timestamp"),
         F.count_if(F.col("is_invalid_amount_flag")).alias("invalid_payment_count"),
