@@ -136,8 +136,14 @@ def payment_amount_tier(cents: Column) -> Column:
 
 
 def distinct_payments(raw_payments: DataFrame) -> DataFrame:
-    """One row per payment id; repeated deliveries of an event are copies."""
-    return raw_payments.dropDuplicates(["id"])
+    """One row per payment id.
+
+    Repeated deliveries of a payment event are exact copies (rows equal in id
+    are equal in every column), so a row-level ``distinct`` gives one row per
+    id. It runs as a hash aggregation keyed by the whole row, combined on the
+    map side, so an event delivered millions of times is shuffled once per task.
+    """
+    return raw_payments.distinct()
 
 
 def clean_payments(raw_payments: DataFrame) -> DataFrame:
