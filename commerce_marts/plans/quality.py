@@ -32,7 +32,7 @@ STORED_FAILURES = (
 QUARANTINE = "id bigint, customer_id bigint, order_date date, status string, updated_at timestamp_ntz, reason string"
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = RawTables(spark, data_dir)
     return {
         "raw_customers": raw.customers,
@@ -141,7 +141,7 @@ def orders_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ assertion reports
 
 def _source_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return shaped(q.evaluate(_raw_tables(spark, data_dir), SOURCE_RULES[table]), REPORT)
+    return shaped(q.evaluate(raw_tables(spark, data_dir), SOURCE_RULES[table]), REPORT)
 
 
 def test_source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def test_marketing_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared assertion on the five sources and four marts, one row each."""
-    tables = _raw_tables(spark, data_dir)
+    tables = raw_tables(spark, data_dir)
     tables.update(_built_core_marts(spark, data_dir))
     tables.update(_built_marketing_marts(spark, data_dir))
     rules = [r for name in SOURCE_NAMES for r in SOURCE_RULES[name]] + CORE_MART_RULES + MARKETING_MART_RULES
@@ -261,7 +261,7 @@ def store_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of each source's newest row and pass / warn / error against its limits."""
-    return shaped(q.freshness(_raw_tables(spark, data_dir), FRESHNESS_RULES, DATASET_FRESHNESS_NOW), FRESHNESS)
+    return shaped(q.freshness(raw_tables(spark, data_dir), FRESHNESS_RULES, DATASET_FRESHNESS_NOW), FRESHNESS)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:

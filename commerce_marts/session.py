@@ -14,8 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC wall clock, timestamps without a
-# zone, adaptive execution with skew-join splitting.
+# zone, adaptive execution with skew-join splitting; batch jobs run without
+# the web UI or console progress bars.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.adaptive.enabled": "true",
