@@ -30,7 +30,6 @@ BROADCAST_KEY_LIMIT = 2_000_000
 SEQ = "_seq"
 PREV_DATE = "_prev_date"
 RUNNING_TOTAL = "_running_total"
-RUNNING_COUNT = "_running_count"
 TRAILING3_MEAN = "_trailing3_mean"
 
 _TOTAL_TYPE = T.DecimalType(38, 2)
