@@ -184,3 +184,27 @@ def payment_delay_monthly(orders: DataFrame, payments: DataFrame) -> DataFrame:
         ),
         F.count_if(F.col("_s") < 0).alias("paid_before_placement"),
     )
+
+
+def fulfilment_times(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Days from placement to the first version marked delivered, per order month.
+
+    ``orders`` are the clean current orders (order_id, order_date,
+    order_created_at); ``raw_orders`` holds every version. Each order's first
+    delivered time is one aggregate over its versions (map-side combined)
+    before the join; orders never delivered are left out.
+    """
+    delivered = raw_orders.where((F.col("status") == "delivered") & F.col("updated_at").isNotNull()).groupBy(
+        F.col("id").alias("order_id")
+    ).agg(F.min("updated_at").alias("_delivered_at"))
+    j = orders.where(F.col("order_created_at").isNotNull()).join(delivered, "order_id")
+    days = F.timestamp_diff("SECOND", F.col("order_created_at"), F.col("_delivered_at")).cast(T.DoubleType()) / F.lit(
+        86400.0
+    )
+    per_order = j.select(F.trunc("order_date", "month").alias("order_month"), days.alias("_d"))
+    return per_order.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        (F.sum("_d") / F.count(F.lit(1))).alias("avg_days_to_delivery"),
+        (F.count_if(F.col("_d") <= 7) / F.count(F.lit(1))).cast(T.DoubleType()).alias("share_within_week"),
+        F.max("_d").alias("max_days_to_delivery"),
+    )

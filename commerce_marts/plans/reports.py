@@ -110,3 +110,15 @@ def payment_delay_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: paid orders, mean hours to first payment, share paid within a day, payments before placement."""
     m = Models(spark, data_dir)
     return shaped(revenue_ops.payment_delay_monthly(m.orders, m.payments), PAYMENT_DELAY)
+
+
+FULFILMENT_TIMES = (
+    "order_month date, delivered_orders bigint, avg_days_to_delivery double, share_within_week double, "
+    "max_days_to_delivery double"
+)
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: delivered orders, mean and longest days from placement to delivery, share within a week."""
+    m = Models(spark, data_dir)
+    return shaped(revenue_ops.fulfilment_times(m.orders, m.raw.orders), FULFILMENT_TIMES)
