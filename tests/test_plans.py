@@ -44,3 +44,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(orphan_orders(spark, sf001))
     assert "ReadSchema: struct<id:bigint,customer_id:bigint>" in text
     assert "ReadSchema: struct<id:bigint>" in text
+
+
+def test_hot_campaigns_are_windowed_per_spend_day(spark, sf001):
+    from commerce_marts.operators import campaigns as campaign_ops
+
+    forced = Models(spark, sf001, hot_threshold=20)
+    text = plan_text(campaign_ops.running_metrics(forced.daily_ratios, forced.campaigns, forced.hot_campaigns))
+    assert "hashpartitioning(campaign_id" in text
+    assert any("Exchange hashpartitioning(campaign_id" in line and "spend_date" in line for line in text.splitlines())
