@@ -53,3 +53,12 @@ def test_hot_campaigns_are_windowed_per_spend_day(spark, sf001):
     text = plan_text(campaign_ops.running_metrics(forced.daily_ratios, forced.campaigns, forced.hot_campaigns))
     assert "hashpartitioning(campaign_id" in text
     assert any("Exchange hashpartitioning(campaign_id" in line and "spend_date" in line for line in text.splitlines())
+
+
+def test_hot_customers_are_bucketed_and_broadcast_joined(spark, sf001):
+    forced = Models(spark, sf001, hot_threshold=100)
+    text = plan_text(forced.history)
+    lines = text.splitlines()
+    assert any("Exchange hashpartitioning(customer_id" in line and "_b_day" in line and "_b_chunk" in line
+               for line in lines)
+    assert "BroadcastHashJoin" in text
