@@ -99,3 +99,26 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, key: str = "id", upd
     """Upsert ``batch`` into ``state`` keeping, per key, the newest version; idempotent."""
     rows = batch if state is None else state.unionByName(batch.select(*state.columns))
     return latest_by_key(rows, key, updated_at)
+
+
+def email_changes(history: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose email changed between consecutive versions: versions, changes, first and current email.
+
+    One window per key over its versions (bounded by the number of change
+    batches), then one aggregation per key.
+    """
+    w = Window.partitionBy(key).orderBy("valid_from")
+    steps = history.select(
+        key,
+        "valid_from",
+        "email",
+        F.row_number().over(w).alias("_v"),
+        F.lag("email").over(w).alias("_previous"),
+    ).withColumn("_changed", (F.col("_v") > 1) & ~F.col("email").eqNullSafe(F.col("_previous")))
+    per_key = steps.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if("_changed").alias("email_changes"),
+        F.min_by("email", "valid_from").alias("first_email"),
+        F.max_by("email", "valid_from").alias("current_email"),
+    )
+    return per_key.where(F.col("email_changes") > 0)

@@ -232,3 +232,13 @@ def order_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records linked by shared email or by name and sign-up day, grouped transitively."""
     return shaped(identity_clusters(RawTables(spark, data_dir).customers), IDENTITY_CLUSTERS)
+
+
+EMAIL_CHANGES = "id bigint, versions bigint, email_changes bigint, first_email string, current_email string"
+
+
+def customer_email_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose email address changed across their recorded history, with the number of changes."""
+    extracts = RawTables(spark, data_dir).customer_extracts
+    history = history_ops.apply_batches(None, extracts, payload=SNAPSHOT_PAYLOAD)
+    return shaped(history_ops.email_changes(history), EMAIL_CHANGES)
