@@ -5,12 +5,8 @@ full name together with a sign-up day. Links are built per group as a star
 (each member points at the group's smallest id), never as all pairs, so a
 shared address on millions of records yields as many edges as records.
 
-Clusters are the connected components of the link graph, found by
-distributed label propagation: each round every record takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens chains geometrically. Each round is a
-pair of joins and one aggregation and is written to the checkpoint folder,
-so lineage stays short and a lost executor only repeats one round.
+Clusters are the connected components of the link graph, however long its
+chains are.
 """
 
 from __future__ import annotations
@@ -18,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.session import cut_lineage
-
-MAX_ROUNDS = 64
+from commerce_marts.operators.components import connected_components
 
 
 def email_key(email: Column) -> Column:
@@ -43,28 +37,6 @@ def star_edges(records: DataFrame, id_col: str, key: Column) -> DataFrame:
     return keyed.join(roots.select("_k", "dst"), "_k").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, component) for every vertex of ``edges``; a component is named by its smallest vertex."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).withColumnRenamed("src", "v"))
-    for _ in range(max_rounds):
-        spread = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
-        proposed = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("v").alias("_p"), F.col("label").alias("_pl"))
-        jumped = proposed.join(parent, proposed.label == parent._p, "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        settled = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")
-        ).isEmpty()
-        labels = jumped
-        if settled:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-
-
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in the cluster) and cluster_size for clustered records."""
     edges = star_edges(customers, "id", email_key(F.col("email"))).unionByName(

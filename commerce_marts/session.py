@@ -8,9 +8,11 @@ run works while a cluster run never writes to a machine-local disk.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC wall clock, timestamps without a
@@ -63,15 +65,44 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+#: Folders that ``cut_lineage`` wrote in this process and that still exist.
+_stored_folders: set[str] = set()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and return the stored table.
 
     Used where a plan must be evaluated exactly once (range boundaries,
     iterative graph rounds, inputs of iterative solvers) and survive the loss
     of an executor. Unlike an eager RDD checkpoint, the plan runs once, and
-    later reads get columnar pruning and statistics.
+    later reads get columnar pruning and statistics. The folder goes when
+    ``release`` is called on the returned table, or else when the process ends.
     """
     spark = df.sparkSession
     path = scratch_location(spark, "lineage")
+    _stored_folders.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._stored_folder = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the stored folders behind tables that ``cut_lineage`` returned and nothing reads any more."""
+    for table in tables:
+        _delete_stored(getattr(table, "_stored_folder", None))
+
+
+def _delete_stored(path: str | None) -> None:
+    context = SparkContext._active_spark_context
+    if path not in _stored_folders or context is None:
+        return
+    _stored_folders.discard(path)
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@atexit.register
+def _delete_all_stored() -> None:
+    for path in sorted(_stored_folders):
+        _delete_stored(path)

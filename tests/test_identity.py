@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from commerce_marts.operators.identity import connected_components, identity_clusters
+from commerce_marts.operators.components import connected_components
+from commerce_marts.operators.identity import identity_clusters
 
 
 def _union_find(edges):
@@ -34,6 +35,21 @@ def test_long_chains_and_stars(spark):
     assert got == _union_find(edges)
 
 
+def test_chains_of_any_order_and_length(spark):
+    rng = random.Random(5)
+    shuffled = list(range(3, 1503))
+    rng.shuffle(shuffled)
+    ends_lowest = [1, *range(20_000, 20_400), 2]  # the two smallest ids at opposite ends
+    edges = [*zip(shuffled, shuffled[1:]), *zip(ends_lowest, ends_lowest[1:]), (7, 7)]
+    got = {r.v: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == _union_find(edges)
+
+
+def test_no_edges_no_components(spark):
+    edges = spark.createDataFrame([(1, None), (None, 2), (3, 3)], "src long, dst long")
+    assert connected_components(edges).count() == 0
+
+
 def test_identity_clusters_link_email_and_name_day(spark):
     import datetime as dt
 
