@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commerce_marts.llm import near_duplicates
+from commerce_marts.llm import mixing, near_duplicates, sharding, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,41 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity of 85 percent or more."""
     like = near_duplicates.Similarity(words=3, percent=85)
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), like)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes; equal texts share a shard."""
+    docs = _table(spark, data_dir, "documents")
+    text = F.col("text")
+    placed = sharding.with_shard(docs.select("doc_id", "text")).select(
+        "doc_id",
+        sharding.text_size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+    )
+    return sharding.with_slot(placed).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150 percent of all words takes from each document."""
+    sized = mixing.sized_documents(_table(spark, data_dir, "documents"))
+    mixed = mixing.with_copies(sized, mixing.mixing_rates(sized))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, which no model learns from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents by a model that learned from the labels of four fifths of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.learn(docs, labels.where(~_held_out(F.col("doc_id"))))
+    scores = toxicity.score_documents(docs, model)
+    return scores.select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
