@@ -302,4 +302,4 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """``docs`` without the documents that are near duplicates of one with a smaller id; rows without id stay."""
     dropped = near_duplicate_groups(docs, like).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm import mixing, near_duplicates, sharding, toxicity
+from commerce_marts.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item in every document that holds it with at most a fifth of its words edited."""
+    return decontamination.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
