@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from commerce_marts.llm import (
+    decontamination,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    piece_counts,
+    pseudonyms,
+    sharding,
+    toxicity,
+    url_filter,
+    vector_neighbours,
+)
+
+#: Hosts and paths whose pages are fetched or left out whatever the model says.
+SITE_RULES = [
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +81,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item in every document that holds it with at most a fifth of its words edited."""
     return decontamination.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors of each label among all embeddings, with a cosine of 0.93 or more."""
+    return vector_neighbours.linked_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of three or more lines that earlier documents hold."""
+    return line_duplicates.drop_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or else by the learned model."""
+    model = url_filter.learn(url_filter.read_examples(spark))
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES, model)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal numbers and dates replaced; keep ``key`` secret in production."""
+    return pseudonyms.with_pseudonyms(_table(spark, data_dir, "documents"), key)
+
+
+def document_piece_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of all documents; the vocabulary defaults to a model in ``TOKENIZER_DIR``."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = piece_counts.read_vocabulary(path)
+    return piece_counts.count_pieces(_table(spark, data_dir, "documents"), *vocabulary, word_start=piece_counts.WORD_START)
