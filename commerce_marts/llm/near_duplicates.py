@@ -40,7 +40,7 @@ from commerce_marts.operators.components import connected_components
 from commerce_marts.session import cut_lineage, release
 
 #: An odd sketch folds the smallest hash of each of ``SKETCH_BINS`` hash ranges into ``SKETCH_BITS`` bits.
-SKETCH_BINS = 1024
+SKETCH_BINS = 4096
 SKETCH_BITS = 2048
 #: A first document's partners are dealt over so many groups at most, each with its own copy of the first text.
 GROUPS_PER_LEADER = 1024
@@ -78,13 +78,13 @@ def _most_bits(sizes: np.ndarray, like: Similarity) -> np.ndarray:
     """Bits in which the sketches of two sets of this size may differ when the sets are just similar enough.
 
     The sizes tell how many samples such sets hold apart from each other;
-    five standard deviations come on top.
+    four standard deviations come on top.
     """
     share, sizes = like.percent / 100, np.maximum(sizes, 1)
     union = 2 * sizes / (1 + share)
     apart = 2 * _filled(sizes) - 2 * share * _filled(union)
     variance = 4 * share * (1 - share) * _filled(union) * (1 - _filled(union) / union) + 2 * apart**2 / SKETCH_BITS + 1
-    most = SKETCH_BITS / 2 * -np.expm1(-2 / SKETCH_BITS * (apart + 5 * np.sqrt(variance)))
+    most = SKETCH_BITS / 2 * -np.expm1(-2 / SKETCH_BITS * (apart + 4 * np.sqrt(variance)))
     return np.ceil(most).astype(np.int32)
 
 
@@ -174,7 +174,7 @@ def _sketches_agree(one: str, other: str) -> Column:
     return sum(words[1:], words[0]) <= F.greatest(f"{one}.most_bits", f"{other}.most_bits")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, like: Similarity) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +194,6 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, like: Similarity) -> DataFrame
     dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(GROUPS_PER_LEADER)))
     firsts = dealt.select(F.col("a").alias("id"), "a", F.lit(None).cast("long").alias("b"), "part").distinct()
     needed = dealt.select(F.col("b").alias("id"), "a", "b", "part").unionAll(firsts)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     groups = texts.join(needed, "id").repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
     return groups.select("a", "b", "text").mapInArrow(compare, "a long, b long")
 
@@ -232,33 +231,34 @@ def _partner_pairs(open_buckets: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(open_buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of one bucket in different components whose sketches agree."""
+    """All pairs of one bucket in different components whose sketches agree, each from the first band they share."""
     sketched = open_buckets.join(sketches, "id")
     one, other = sketched.where(F.col("component") != F.col("largest")).alias("one"), sketched.alias("other")
     pairs = one.join(other, "bucket").where(
         (F.col("one.component") != F.col("other.component"))
         & _sketches_agree("one", "other")
+        & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("bucket"))
     )
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
-def _components(docs: DataFrame, members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
+def _components(texts: DataFrame, members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
     """(v, component) over the confirmed links among the members (bucket, first, id) of shared buckets."""
     firsts = members.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     tried = cut_lineage(_agreeing(firsts, sketches))
-    links = cut_lineage(_confirmed(docs, tried, like))
+    links = cut_lineage(_confirmed(texts, tried, like))
     components = connected_components(links.toDF("src", "dst"))
     grown = True
     while grown:
         open_buckets = _open_buckets(members, components)
         pairs = cut_lineage(_agreeing(_partner_pairs(open_buckets), sketches).join(tried, ["a", "b"], "left_anti"))
-        found = cut_lineage(_confirmed(docs, pairs, like))
+        found = cut_lineage(_confirmed(texts, pairs, like))
         tried, grown = tried.unionAll(pairs), not found.isEmpty()
         if grown:
             links = links.unionAll(found)
             components = connected_components(links.toDF("src", "dst"))
     rest = cut_lineage(_remaining_pairs(open_buckets, sketches).join(tried, ["a", "b"], "left_anti"))
-    found = cut_lineage(_confirmed(docs, rest, like))
+    found = cut_lineage(_confirmed(texts, rest, like))
     return components if found.isEmpty() else connected_components(links.unionAll(found).toDF("src", "dst"))
 
 
@@ -276,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
             *(F.any_value(c).alias(c) for c in ("bands", "sketch", "most_bits")),
         )
     )
-    sketches = classes.select("id", "sketch", "most_bits")
+    sketches = classes.select("id", "bands", "sketch", "most_bits")
     in_buckets = classes.select("id", F.explode("bands").alias("bucket"))
     shared = cut_lineage(
         in_buckets.groupBy("bucket")
@@ -285,8 +285,13 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
         .select("bucket", "first")
     )
     members = cut_lineage(in_buckets.join(shared, "bucket"))
-    components = _components(docs, members, sketches, like)
-    release(shared)
+    # Texts are shuffled once, and only those that may have a partner are kept for the comparisons.
+    candidates = members.select("id").distinct().hint("shuffle_hash")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    texts = cut_lineage(texts.join(candidates, "id", "left_semi"))
+    components = _components(texts, members, sketches, like)
+    components = cut_lineage(components)
+    release(shared, members, texts)
     whole = cut_lineage(
         classes.join(components, classes.id == components.v, "left")
         .select("print_a", "print_b", F.coalesce("component", "id").alias("component"))
@@ -301,5 +306,5 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """``docs`` without the documents that are near duplicates of one with a smaller id; rows without id stay."""
-    dropped = near_duplicate_groups(docs, like).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, like).where(~F.col("kept")).select("doc_id").distinct().hint("shuffle_hash")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
