@@ -1,37 +1,27 @@
-"""Splitting a table into consecutive batches in its stored row order.
+"""Splitting a stored table into batches that stay the same however it is scanned.
 
-Incremental jobs consume a source as a sequence of batches. When a table is
-read whole, ``table_order_batches`` numbers its rows in file order without
-a shuffle: every scan task numbers its own rows, and the per-task row counts
-(one row per task) give each task's offset. File scans split the same files
-the same way on every evaluation, so both passes see the same numbering.
+Incremental jobs consume a table as a sequence of batches and record which
+they have applied. A batch is a range of row positions within one version of
+one file, so a later run, with any number of scan tasks, finds the same
+batches again and takes in those that were added since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.functions.expressions import int_div
-
-_LOCAL_BITS = 33
-
-
-def table_order_batches(df: DataFrame, n_batches: int, column: str = "_batch") -> DataFrame:
-    """Tag each row of a file scan with a batch number 0..n_batches-1, consecutive in row order."""
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_task", F.shiftright("_mid", _LOCAL_BITS)
-    )
-    counts = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_task",
-        F.coalesce(F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_before"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
-    )
-    position = F.col("_before") + F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (
-        tagged.join(F.broadcast(offsets), "_task")
-        .withColumn(column, int_div(position * n_batches, F.col("_total")).cast("int"))
-        .drop("_mid", "_task", "_before", "_total")
-    )
+#: Rows of one file that a batch holds at most.
+ROWS_PER_BATCH = 50_000_000
+
+
+def stored_batches(df: DataFrame, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Adds to a scan of Parquet files the key ``_batch`` of each row's batch."""
+    file = F.col("_metadata")
+    version = (file.file_path, file.file_size, file.file_modification_time.cast("double"))
+    return df.withColumn("_batch", F.sha2(F.concat_ws("|", *version, F.floor(file.row_index / rows_per_batch)), 256))
+
+
+def pending_batches(batches: DataFrame, applied: set[str] | dict[str, str]) -> list[str]:
+    """Keys of the batches that are not applied yet, in a fixed order."""
+    return sorted({row._batch for row in batches.select("_batch").distinct().collect()} - set(applied))

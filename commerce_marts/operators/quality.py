@@ -79,7 +79,7 @@ def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> Da
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key (repeats kept)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )

@@ -8,6 +8,7 @@ batch and re-applying a batch never changes the result.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from commerce_marts.config import DATASET_CONFIG, RunConfig
 from commerce_marts.operators import history as history_ops
 from commerce_marts.operators import orders as order_ops
 from commerce_marts.operators import staging
-from commerce_marts.operators.batching import table_order_batches
+from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_batches, stored_batches
 from commerce_marts.operators.identity import identity_clusters
 from commerce_marts.plans.context import dataset_store
 from commerce_marts.plans.shape import shaped
@@ -45,8 +46,6 @@ IDENTITY_CLUSTERS = "customer_id bigint, cluster_id bigint, cluster_size bigint"
 SNAPSHOT_PAYLOAD = ("id", "first_name", "last_name", "email", "created_at", "updated_at")
 # The point in time of the shipped point-in-time customer report.
 CUSTOMERS_AS_OF = dt.datetime(2023, 6, 30, 23, 59, 59)
-# Number of consecutive batches the upsert jobs split a whole table into.
-UPSERT_BATCHES = 4
 
 
 def _marker_key(t: dt.datetime) -> str:
@@ -119,29 +118,21 @@ def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ current order state
 
-def run_latest_upsert(batches: DataFrame, n_batches: int, store: TableStore, name: str) -> DataFrame:
-    """Merge batches 0..n-1 (column ``_batch``) into the stored current state, newest version per id."""
-    done = store.markers(name)
+def run_latest_upsert(batches: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Merge every batch (column ``_batch``) not applied yet into the stored current state, newest version per id."""
     state = store.read(name) if store.exists(name) else None
-    for k in range(n_batches):
-        key = f"{k:09d}"
-        if key in done:
-            continue
-        rows = batches.where(F.col("_batch") == k).drop("_batch")
-        state = history_ops.merge_latest(state, rows)
-        store.write(name, state)
+    for key in pending_batches(batches, store.markers(name)):
+        rows = batches.where(F.col("_batch") == key).drop("_batch")
+        store.write(name, history_ops.merge_latest(state, rows))
         state = store.read(name)
         store.write_marker(name, key, "applied")
-    if state is None:
-        return _empty(batches.sparkSession, ORDER_STATE)
-    return state
+    return _empty(batches.sparkSession, ORDER_STATE) if state is None else state
 
 
-def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_order_versions(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Current state of every order, upserted batch by batch from the append-only order extract."""
-    orders = RawTables(spark, data_dir).orders
-    batches = table_order_batches(orders, UPSERT_BATCHES)
-    return shaped(run_latest_upsert(batches, UPSERT_BATCHES, dataset_store(spark, data_dir), "order_state"), ORDER_STATE)
+    batches = stored_batches(RawTables(spark, data_dir).orders, rows_per_batch)
+    return shaped(run_latest_upsert(batches, dataset_store(spark, data_dir), "order_state"), ORDER_STATE)
 
 
 # ------------------------------------------------------------ incremental order revenue
@@ -157,11 +148,12 @@ def order_revenue_rows(customers: DataFrame, current_orders: DataFrame, payments
 
 
 def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, batch_orders: DataFrame,
-                              batch_payments: DataFrame, batch_key: str, cfg: RunConfig) -> None:
+                              batch_payments: DataFrame, keys: dict[str, str | None], cfg: RunConfig) -> None:
     """Merge one batch of new or changed raw rows into the stored order revenue table.
 
     Raw batches are appended to per-source logs (one committed part per
-    batch, so a rerun of a batch replaces only its own part). Only customers
+    batch key in ``keys``, so a rerun of a batch replaces only its own part;
+    a source without a key has no rows in this batch). Only customers
     whose inputs changed are recomputed: customers in the batch, the old and
     new customers of orders in the batch, and the customers of orders that
     received payments. Their rows are replaced; every other stored row is
@@ -170,13 +162,16 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
     spark = batch_orders.sparkSession
     for name, batch in (("log_customers", batch_customers), ("log_orders", batch_orders),
                         ("log_payments", batch_payments)):
-        store.append_part(name, batch_key, batch)
+        if keys[name] is not None or not store.part_keys(name):
+            store.append_part(name, keys[name] or "none", batch)
     logs = {
         name: store.read_parts(name, RAW_SCHEMAS[raw])
         for name, raw in (("log_customers", "raw_customers"), ("log_orders", "raw_orders"),
                           ("log_payments", "raw_payments"))
     }
     current_orders = history_ops.latest_by_key(logs["log_orders"])
+    # A file that was written anew brings its rows again.
+    current_customers = history_ops.latest_by_key(logs["log_customers"])
     stored = store.read("order_revenue") if store.exists("order_revenue") else spark.createDataFrame(
         [], T.StructType.fromDDL(ORDER_REVENUE)
     )
@@ -191,15 +186,16 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
         .where(F.col("customer_id").isNotNull())
         .distinct()
     )
-    affected = store_and_read(store, f"affected_customers/batch={batch_key}", affected)
+    affected = store_and_read(store, f"affected_customers/batch={next(filter(None, keys.values()))}", affected)
 
     orders_a = current_orders.join(affected, "customer_id", "left_semi")
     payments_a = logs["log_payments"].join(orders_a.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    customers_a = logs["log_customers"].join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi")
+    customers_a = current_customers.join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi")
     recomputed = order_revenue_rows(customers_a, orders_a, payments_a, cfg)
     kept = stored.join(affected, "customer_id", "left_anti").join(touched_orders, "order_id", "left_anti")
     store.write("order_revenue", kept.unionByName(recomputed))
-    store.write_marker("order_revenue", batch_key, "applied")
+    for key in filter(None, keys.values()):
+        store.write_marker("order_revenue", key, "applied")
 
 
 def store_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:
@@ -207,23 +203,19 @@ def store_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     return store.read(name)
 
 
-def order_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order revenue kept current by incremental runs over consecutive batches of the raw tables."""
+def order_revenue_upsert(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Order revenue kept current by incremental runs over the batches of the raw tables not applied yet."""
     raw = RawTables(spark, data_dir)
     store = dataset_store(spark, data_dir)
-    n = UPSERT_BATCHES
-    tagged = {
-        "customers": table_order_batches(raw.customers, n),
-        "orders": table_order_batches(raw.orders, n),
-        "payments": table_order_batches(raw.payments, n),
-    }
+    tables = {"log_customers": raw.customers, "log_orders": raw.orders, "log_payments": raw.payments}
+    batches = {name: stored_batches(table, rows_per_batch) for name, table in tables.items()}
     done = store.markers("order_revenue")
-    for k in range(n):
-        key = f"{k:09d}"
-        if key in done:
-            continue
-        parts = {t: df.where(F.col("_batch") == k).drop("_batch") for t, df in tagged.items()}
-        incremental_order_revenue(store, parts["customers"], parts["orders"], parts["payments"], key, DATASET_CONFIG)
+    for group in zip_longest(*(pending_batches(table, done) for table in batches.values())):
+        keys = dict(zip(batches, group))
+        parts = [table.where(F.col("_batch").eqNullSafe(F.lit(keys[name]))).drop("_batch") for name, table in batches.items()]
+        incremental_order_revenue(store, *parts, keys, DATASET_CONFIG)
+    if not store.exists("order_revenue"):
+        return _empty(spark, ORDER_REVENUE)
     return shaped(store.read("order_revenue"), ORDER_REVENUE)
 
 

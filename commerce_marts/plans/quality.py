@@ -228,7 +228,9 @@ def assertion_failures(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per payment row and row-level rule it fails, with the row's values."""
     dup = q.duplicate_values(payments.select("id"), "id").select("id", F.lit(True).alias("_dup"))
     parents = orders.select(F.col("id").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    flagged = payments.join(dup, "id", "left").join(parents, F.col("order_id") == F.col("_parent"), "left")
+    # Payments without order id have no parent to find; a key from their own id spreads them over the tasks.
+    parent_key = F.coalesce(F.col("order_id"), F.xxhash64("id"))
+    flagged = payments.join(dup, "id", "left").join(parents, parent_key == F.col("_parent"), "left")
     amount = F.col("amount")
     rules = [
         ("id_not_null", F.col("id").isNull()),
