@@ -72,4 +72,4 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     later = windows.join(repeated, "window").where(place > F.col("first"))
     starts = cut_lineage(later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
-    return docs.join(starts, "doc_id", "left").mapInPandas(_without, "doc_id long, text string, removed_lines long")
+    return docs.join(starts.hint("shuffle_hash"), "doc_id", "left").mapInPandas(_without, "doc_id long, text string, removed_lines long")
