@@ -55,6 +55,19 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("clicks", T.LongType()),
         T.StructField("conversions", T.LongType()),
     ]),
+    "raw_order_items": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("category_id", T.LongType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("amount", T.LongType()),
+    ]),
+    "raw_campaign_touches": T.StructType([
+        T.StructField("touch_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("touched_at", _NTZ),
+    ]),
     "customer_extracts": T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("first_name", T.StringType()),
@@ -111,6 +124,14 @@ class RawTables:
     def ad_spend(self) -> DataFrame:
         return read_source(self.spark, "raw_ad_spend", self.data_dir)
 
+    @property
+    def order_items(self) -> DataFrame:
+        return read_source(self.spark, "raw_order_items", self.data_dir)
+
+    @property
+    def campaign_touches(self) -> DataFrame:
+        return read_source(self.spark, "raw_campaign_touches", self.data_dir)
+
     @property
     def customer_extracts(self) -> DataFrame:
         return read_source(self.spark, "customer_extracts", self.data_dir)
