@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from commerce_marts.config import RunConfig
 from commerce_marts.functions.expressions import MONEY_SUM, days_between, dec, exact_mean, labels
 from commerce_marts.operators.ranking import SortKey, approx_ntiles, exact_ntiles
+from commerce_marts.session import cut_lineage
 
 
 def lifecycle_stage(days_since_last, total_orders) -> F.Column:
@@ -22,11 +23,10 @@ def lifecycle_stage(days_since_last, total_orders) -> F.Column:
         [
             ((total_orders == 1) & (days_since_last <= 30), "New Customer"),
             (days_since_last <= 30, "Active Customer"),
-            (days_since_last.between(31, 90), "At Risk"),
-            (days_since_last.between(91, 365), "Dormant"),
-            (days_since_last > 365, "Lost Customer"),
+            (days_since_last <= 90, "At Risk"),
+            (days_since_last <= 365, "Dormant"),
         ],
-        "Unclassified",
+        "Lost Customer",
     )
 
 
@@ -160,8 +160,19 @@ def rfm_scores(summary: DataFrame, approximate: bool = False) -> DataFrame:
     return scored.select("customer_id", "recency_score", "frequency_score", "monetary_score")
 
 
+def rfm_segment() -> F.Column:
+    """The name of a customer's segment by its quintile scores; the first that fits."""
+    recent, frequent = F.col("recency_score") >= 3, F.col("frequency_score") >= 3
+    best = F.least("recency_score", "frequency_score", "monetary_score") >= 4
+    return labels([(best, "Champions"), (recent & frequent, "Loyal"), (recent, "Promising"), (frequent, "At Risk")], "Hibernating")
+
+
 def dim_customers(summary: DataFrame) -> DataFrame:
-    """The customer mart: the summary plus RFM scores, in mart column order."""
+    """The customer mart: the summary plus RFM scores, in mart column order.
+
+    The summary is stored once; the ranking and the join both read it from there.
+    """
+    summary = cut_lineage(summary)
     scores = rfm_scores(summary)
     j = summary.join(scores, "customer_id")
     return j.select(
@@ -208,7 +219,11 @@ def predicted_clv(summary: DataFrame) -> DataFrame:
 
 
 def lifetime_value_report(summary: DataFrame) -> DataFrame:
-    """Historical and projected value with stage, tier and value decile, highest projection first."""
+    """Historical and projected value with stage, tier and value decile, highest projection first.
+
+    The summary is stored once; the ranking and the join both read it from there.
+    """
+    summary = cut_lineage(summary)
     deciles = clv_deciles(summary).select("customer_id", "clv_decile")
     j = summary.join(deciles, "customer_id")
     return j.select(

@@ -121,9 +121,10 @@ def order_history(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     )
     joined = seq.join(known, "customer_id")
     if seq_hot is not None:
-        # hot customers' orders meet a broadcast of their own customer rows (one row per hot customer)
-        hot_known = known.join(F.broadcast(hot_customers.select("customer_id").distinct()), "customer_id", "left_semi")
-        joined = joined.unionByName(seq_hot.join(F.broadcast(hot_known), "customer_id"))
+        # hot customers' orders meet their own customer rows, which are broadcast unless there are very many
+        hot = hot_customers.select("customer_id").distinct()
+        hot_known = known.join(sequencing.broadcast_if_few(hot, hot), "customer_id", "left_semi")
+        joined = joined.unionByName(seq_hot.join(sequencing.broadcast_if_few(hot_known, hot), "customer_id"))
     return joined.select(
         "customer_id",
         "customer_name",

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,6 @@ class Rule:
     parent_column: str | None = None
 
 
-@dataclass
-class RuleSet:
-    rules: list[Rule] = field(default_factory=list)
-
-    def add(self, rule: Rule) -> "RuleSet":
-        self.rules.append(rule)
-        return self
-
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),
@@ -116,6 +108,35 @@ def metric_range_violations(df: DataFrame, key_columns: Sequence[str], ranges: d
     )
 
 
+def failing_rows(tables: dict[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
+    """Rows of ``table`` with all their columns, once per rule they break: column_name, test_name, failing_value."""
+    df = tables[table]
+
+    def broken(r: Rule) -> F.Column:
+        value = F.lit(None) if r.test == "not_null" else F.col(r.column)
+        return F.struct(
+            F.lit(r.column).alias("column_name"), F.lit(r.test).alias("test_name"), value.cast("string").alias("failing_value")
+        )
+
+    on_own_row = []
+    parts = []
+    for r in rules:
+        c = F.col(r.column)
+        if r.test == "not_null":
+            on_own_row.append(F.when(c.isNull(), broken(r)))
+        elif r.test == "between":
+            on_own_row.append(F.when((c < F.lit(r.low)) | (c > F.lit(r.high)), broken(r)))
+        elif r.test == "accepted_values":
+            on_own_row.append(F.when(~c.isin(*r.values), broken(r)))
+        elif r.test == "unique":
+            repeated = duplicate_values(df.select(r.column), r.column).select(r.column)
+            parts.append(df.join(repeated, r.column, "left_semi").select(*df.columns, broken(r).alias("_broken")))
+        else:
+            parts.append(orphans(df, r.column, tables[r.parent], r.parent_column).select("*", broken(r).alias("_broken")))
+    parts.append(df.select("*", F.explode(F.array_compact(F.array(*on_own_row))).alias("_broken")))
+    return reduce(DataFrame.unionByName, parts).select(*df.columns, "_broken.*")
+
+
 # ------------------------------------------------------------ failure counts
 
 def _scan_counts(df: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, F.Column]]:
@@ -196,17 +217,6 @@ class FreshnessRule:
     error_after_hours: int
 
 
-FRESHNESS_SCHEMA = T.StructType([
-    T.StructField("source_name", T.StringType()),
-    T.StructField("loaded_at_column", T.StringType()),
-    T.StructField("max_loaded_at", T.TimestampNTZType()),
-    T.StructField("age_hours", T.DoubleType()),
-    T.StructField("warn_after_hours", T.IntegerType()),
-    T.StructField("error_after_hours", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-])
-
-
 def newest_value(df: DataFrame, rule: FreshnessRule) -> DataFrame:
     """One row: the rule's labels and the newest non-NULL loaded-at value (a date read as midnight)."""
     return df.agg(F.max(F.col(rule.column).cast(T.TimestampNTZType())).alias("max_loaded_at")).select(

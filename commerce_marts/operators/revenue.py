@@ -198,13 +198,12 @@ def fulfilment_times(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
         F.col("id").alias("order_id")
     ).agg(F.min("updated_at").alias("_delivered_at"))
     j = orders.where(F.col("order_created_at").isNotNull()).join(delivered, "order_id")
-    days = F.timestamp_diff("SECOND", F.col("order_created_at"), F.col("_delivered_at")).cast(T.DoubleType()) / F.lit(
-        86400.0
-    )
-    per_order = j.select(F.trunc("order_date", "month").alias("order_month"), days.alias("_d"))
+    seconds = F.timestamp_diff("SECOND", F.col("order_created_at"), F.col("_delivered_at"))
+    per_order = j.select(F.trunc("order_date", "month").alias("order_month"), seconds.alias("_s"))
+    day = 86400
     return per_order.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        (F.sum("_d") / F.count(F.lit(1))).alias("avg_days_to_delivery"),
-        (F.count_if(F.col("_d") <= 7) / F.count(F.lit(1))).cast(T.DoubleType()).alias("share_within_week"),
-        F.max("_d").alias("max_days_to_delivery"),
+        (F.sum("_s") / (F.count(F.lit(1)) * day)).alias("avg_days_to_delivery"),
+        (F.count_if(F.col("_s") <= 7 * day) / F.count(F.lit(1))).cast(T.DoubleType()).alias("share_within_week"),
+        (F.max("_s") / day).alias("max_days_to_delivery"),
     )

@@ -40,6 +40,11 @@ def hot_keys_of(df: DataFrame, key: str, hot_threshold: int) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_threshold).select(key)
 
 
+def broadcast_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows``, which holds at most one row per key, with a broadcast hint if the keys are few enough."""
+    return F.broadcast(rows) if keys.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT else rows
+
+
 def _trailing_mean(v0: Column, v1: Column, v2: Column) -> Column:
     total = v0.cast(T.DoubleType()) + F.coalesce(v1.cast(T.DoubleType()), F.lit(0.0)) + F.coalesce(
         v2.cast(T.DoubleType()), F.lit(0.0)
@@ -164,30 +169,6 @@ def running_positions(
     return cold if hot is None else cold.unionByName(hot)
 
 
-def join_with_hot_split(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame | None) -> DataFrame:
-    """Inner join of ``big`` to ``small`` on ``key`` that keeps hot keys out of the shuffle.
-
-    Adaptive execution splits a skewed join partition only when the join's
-    output partitioning is not needed downstream; after a join on the
-    customer a per-customer aggregation usually follows, so the split would
-    not happen. Here rows of ``big`` with a hot key are joined to a broadcast
-    of the hot keys' rows of ``small`` (at most one row per hot key when
-    ``key`` is unique in ``small``, so its size is bounded by the hot-key
-    count), and all other rows take a shuffle join.
-    """
-    if hot_keys is None:
-        return big.join(small, key)
-    n_hot = hot_keys.count()
-    if n_hot == 0 or n_hot > BROADCAST_KEY_LIMIT:
-        # no hot keys, or too many to broadcast: a plain shuffle join, split by adaptive execution where it can
-        return big.join(small, key)
-    hot = F.broadcast(hot_keys.select(key).distinct())
-    small_hot = small.join(hot, key, "left_semi")
-    hot_rows = big.join(hot, key, "left_semi").join(F.broadcast(small_hot), key)
-    cold_rows = big.join(hot, key, "left_anti").join(small, key)
-    return cold_rows.unionByName(hot_rows)
-
-
 def cum_col(c: str) -> str:
     return f"_cum_{c}"
 

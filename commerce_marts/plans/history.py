@@ -109,6 +109,30 @@ def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return shaped(run_snapshot(extracts, dataset_store(spark, data_dir)), SNAPSHOT)
 
 
+def apply_source(source: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Bring a stored history up to date from the source table, which has no batch time; returns the history.
+
+    The commit's key extends that of the part it builds on, so it sorts after
+    it and before every later batch. An unchanged source changes nothing.
+    """
+    parts = store.part_keys(name)
+    open_versions = store.read_parts(name, keys=parts[-1:]).where(F.col("_open")).drop("_open") if parts else None
+    rows = source.select(*SNAPSHOT_PAYLOAD, F.col("updated_at").alias("_changed_at"))
+    applied = shaped(
+        history_ops.apply_batches(open_versions, rows, batch="_changed_at", payload=SNAPSHOT_PAYLOAD), SNAPSHOT
+    )
+    batch, _, runs = (parts[-1] if parts else "0").partition("-")
+    store.append_part(name, f"{batch}-{int(runs or 0) + 1:09d}", applied.withColumn("_open", F.col("valid_to").isNull()))
+    return _stored_history(store, name)
+
+
+def snapshot_source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of customer records from all change batches and then the customer table itself."""
+    raw, store = RawTables(spark, data_dir), dataset_store(spark, data_dir)
+    run_snapshot(raw.customer_extracts, store, "customer_history", batches_per_commit=100)
+    return shaped(apply_source(raw.customers, store, "customer_history"), SNAPSHOT)
+
+
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's record as it was at the report time, from the full history."""
     extracts = RawTables(spark, data_dir).customer_extracts

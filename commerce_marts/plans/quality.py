@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from commerce_marts.plans.assertions import (
 )
 from commerce_marts.plans.context import Models, warehouse
 from commerce_marts.plans.shape import shaped
+from commerce_marts.session import cut_lineage
 from commerce_marts.sources.raw import SOURCE_NAMES, RawTables
 from commerce_marts.sources.sinks import store_failures
 
@@ -29,6 +32,8 @@ FRESHNESS = (
 STORED_FAILURES = (
     "rule_name string, id string, order_id bigint, payment_method string, amount bigint, created_at timestamp_ntz"
 )
+PUBLISHED = "model_name string, row_count bigint, failed_assertions int, published boolean"
+SOURCE_FAILURES = "table_name string, column_name string, test_name string, row_key string, failing_value string"
 QUARANTINE = "id bigint, customer_id bigint, order_date date, status string, updated_at timestamp_ntz, reason string"
 
 
@@ -169,24 +174,24 @@ def test_source_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_report(spark, data_dir, "raw_ad_spend")
 
 
-def _built_core_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the customer mart and order fact as tables and return the stored tables."""
-    m = Models(spark, data_dir)
+def _stored(spark: SparkSession, marts: dict[str, DataFrame], suffix: str = "") -> dict[str, DataFrame]:
+    """Write the marts as tables named with ``suffix`` and return the stored tables by mart."""
     store = warehouse(spark)
-    store.write("dim_customers", m.dim_customers)
-    store.write("fct_orders", m.fact_orders)
-    return {"dim_customers": store.read("dim_customers"), "fct_orders": store.read("fct_orders")}
+    for name, mart in marts.items():
+        store.write(name + suffix, mart)
+    return {name: store.read(name + suffix) for name in marts}
 
 
-def _built_marketing_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _core_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The customer mart and the order fact; both read an order history that is stored once."""
     m = Models(spark, data_dir)
-    store = warehouse(spark)
-    store.write("dim_campaigns", m.dim_campaigns)
-    store.write("fct_campaign_performance", m.campaign_performance)
-    return {
-        "dim_campaigns": store.read("dim_campaigns"),
-        "fct_campaign_performance": store.read("fct_campaign_performance"),
-    }
+    m.history = cut_lineage(m.history)
+    return {"dim_customers": m.dim_customers, "fct_orders": m.fact_orders}
+
+
+def _marketing_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    m = Models(spark, data_dir)
+    return {"dim_campaigns": m.dim_campaigns, "fct_campaign_performance": m.campaign_performance}
 
 
 def _business_assertion(fct_orders: DataFrame) -> DataFrame:
@@ -204,26 +209,55 @@ def _business_assertion(fct_orders: DataFrame) -> DataFrame:
 
 def test_core_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared assertions on the customer mart and order fact, plus the positive-amount assertion."""
-    marts = _built_core_marts(spark, data_dir)
+    marts = _stored(spark, _core_marts(spark, data_dir))
     report = q.evaluate(marts, CORE_MART_RULES)
     return shaped(report.unionByName(_business_assertion(marts["fct_orders"])), REPORT)
 
 
 def test_marketing_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared assertions on the campaign mart and the campaign-day fact."""
-    return shaped(q.evaluate(_built_marketing_marts(spark, data_dir), MARKETING_MART_RULES), REPORT)
+    return shaped(q.evaluate(_stored(spark, _marketing_marts(spark, data_dir)), MARKETING_MART_RULES), REPORT)
 
 
 def test_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared assertion on the five sources and four marts, one row each."""
     tables = raw_tables(spark, data_dir)
-    tables.update(_built_core_marts(spark, data_dir))
-    tables.update(_built_marketing_marts(spark, data_dir))
+    tables.update(_stored(spark, _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir)))
     rules = [r for name in SOURCE_NAMES for r in SOURCE_RULES[name]] + CORE_MART_RULES + MARKETING_MART_RULES
     report = q.evaluate(tables, rules).unionByName(_business_assertion(tables["fct_orders"]))
     return shaped(report, REPORT)
 
 
+def publish_tested_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all four marts, test the stored rows and publish the marts that pass; the others keep their old table."""
+    built = _stored(spark, _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir), suffix="_candidate")
+    report = q.evaluate(built, CORE_MART_RULES + MARKETING_MART_RULES).unionByName(_business_assertion(built["fct_orders"]))
+    failed = {r.table_name: r.n for r in report.groupBy("table_name").agg(F.count_if(F.col("failures") > 0).alias("n")).collect()}
+    _stored(spark, {name: mart for name, mart in built.items() if not failed[name]})
+    rows = [(name, mart.count(), failed[name], not failed[name]) for name, mart in built.items()]
+    return spark.createDataFrame(rows, PUBLISHED)
+
+
+def store_source_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each source's rows that break a declared assertion, replacing the last run's, and list them.
+
+    Every source gets a table with its own columns and the assertion; one more
+    table holds the number of failing rows per assertion, 0 included.
+    """
+    tables = raw_tables(spark, data_dir)
+    found = {name: q.failing_rows(tables, name, SOURCE_RULES[name]) for name in SOURCE_NAMES}
+    listed = [
+        rows.select(F.lit(name).alias("table_name"), "column_name", "test_name", F.col(rows.columns[0]).alias("row_key"), "failing_value")
+        for name, rows in _stored(spark, found, suffix="_test_failures").items()
+    ]
+    failures = shaped(reduce(DataFrame.unionByName, [rows.withColumn("row_key", F.col("row_key").cast("string")) for rows in listed]), SOURCE_FAILURES)
+    declared = spark.createDataFrame([(r.table, r.column, r.test) for name in SOURCE_NAMES for r in SOURCE_RULES[name]], "table_name string, column_name string, test_name string")
+    key = declared.columns
+    counts = declared.join(failures.groupBy(*key).agg(F.count(F.lit(1)).alias("failing_rows")), key, "left").fillna(0, ["failing_rows"])
+    warehouse(spark).write("source_test_failure_counts", counts)
+    return failures
+
+
 def assertion_failures(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per payment row and row-level rule it fails, with the row's values."""
     dup = q.duplicate_values(payments.select("id"), "id").select("id", F.lit(True).alias("_dup"))
@@ -269,17 +303,14 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write kept orders to the clean table and set-aside rows with reasons to the quarantine table.
 
-    Checks that kept plus quarantined rows equal the input rows before returning the quarantine.
+    Checks that kept plus quarantined rows equal the input rows before it replaces either table.
     """
     raw = RawTables(spark, data_dir)
     cfg = DATASET_CONFIG
-    store = warehouse(spark)
-    quarantined = shaped(quarantined_orders(raw.orders, cfg), QUARANTINE)
-    store.write("orders_quarantine", quarantined)
-    store.write("orders_clean", Models(spark, data_dir).orders)
-    kept_n = store.read("orders_clean").count()
-    quarantined_n = store.read("orders_quarantine").count()
+    quarantined = cut_lineage(shaped(quarantined_orders(raw.orders, cfg), QUARANTINE))
+    kept = cut_lineage(Models(spark, data_dir).orders)
+    kept_n, quarantined_n = kept.count(), quarantined.count()
     input_n = raw.orders.count()
     if kept_n + quarantined_n != input_n:
         raise RuntimeError(f"quarantine split lost rows: {kept_n} kept + {quarantined_n} quarantined != {input_n}")
-    return store.read("orders_quarantine")
+    return _stored(spark, {"orders_clean": kept, "orders_quarantine": quarantined})["orders_quarantine"]

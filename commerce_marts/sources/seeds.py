@@ -39,17 +39,21 @@ class SeedValidationError(ValueError):
     """A lookup violates a declared constraint; nothing was published."""
 
 
-def read_calendar(spark: SparkSession, data_dir: str, name: str = "dim_date") -> DataFrame:
-    return conform(spark.read.parquet(table_path(data_dir, name)), CALENDAR_SCHEMA)
+def read_seed(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A lookup kept in ``data_dir`` as NAME.csv with a header or as NAME.parquet; CSV, which people edit, goes first."""
+    csv = f"{data_dir.rstrip('/')}/{name}.csv"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(csv)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.csv(csv, header=True, schema=schema, enforceSchema=False)
+    return conform(spark.read.parquet(table_path(data_dir, name)), schema)
 
 
-def read_categories(spark: SparkSession, data_dir: str, name: str = "product_categories") -> DataFrame:
-    return conform(spark.read.parquet(table_path(data_dir, name)), CATEGORY_SCHEMA)
+def read_calendar(spark: SparkSession, data_dir: str, name: str = "dim_date") -> DataFrame:
+    return read_seed(spark, data_dir, name, CALENDAR_SCHEMA)
 
 
-def read_csv_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a seed kept as CSV with a header, under its declared schema."""
-    return spark.read.csv(path, header=True, schema=schema)
+def read_categories(spark: SparkSession, data_dir: str, name: str = "product_categories") -> DataFrame:
+    return read_seed(spark, data_dir, name, CATEGORY_SCHEMA)
 
 
 def _raise_if_any(checks: DataFrame, what: str) -> None:

@@ -19,6 +19,7 @@ when the session has no state store configured.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    # A file stream takes a single file only by a pattern; this one fits nothing but the table's own path.
+    return reader.parquet(re.sub("t$", "[t]", table_path(data_dir, name)))
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -66,14 +68,17 @@ def upsert_sink(store: TableStore, name: str, keys: list[str]):
     """foreachBatch function replacing the stored row of every key present in the micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if store.exists(name):
-            current = store.read(name)
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*current.columns))
-        else:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
             merged = batch
-        store.write(name, merged)
+            if store.exists(name):
+                current = store.read(name)
+                merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*current.columns))
+            store.write(name, merged)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -109,13 +114,14 @@ def payment_quarantine(spark: SparkSession, data_dir: str, accepted_dir: str, qu
     stream = read_stream(spark, data_dir, "raw_payments").withColumn("reason", quarantine_reason_column())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
+        tagged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
         tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
             f"{accepted_dir}/batch_id={batch_id}"
         )
         tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{quarantine_dir}/batch_id={batch_id}"
         )
+        tagged.unpersist()
 
     run_to_end(start_query(stream, checkpoint, "append", sink=route))
     cols = ["id", "order_id", "payment_method", "amount", "created_at"]

@@ -59,18 +59,6 @@ def test_hot_customer_is_split_across_window_partitions(spark):
     assert out.where(F.col("k") == 1).count() == 400
 
 
-def test_hot_split_join_equals_plain_join(spark):
-    df = _orders(spark)
-    customers = spark.createDataFrame([(1, "guest"), (2, "b"), (4, "d"), (9, "unused")], "k long, name string")
-    plain = sorted(tuple(r) for r in df.join(customers, "k").collect())
-    hot = spark.createDataFrame([(1,)], "k long")
-    split = S.join_with_hot_split(df, customers, "k", hot)
-    assert sorted(tuple(r) for r in split.select(*df.join(customers, "k").columns).collect()) == plain
-    text = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text
-    assert sorted(tuple(r) for r in S.join_with_hot_split(df, customers, "k", None).collect()) == plain
-
-
 def _spend(spark, seed=9):
     rng = random.Random(seed)
     rows = []
