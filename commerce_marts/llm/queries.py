@@ -44,13 +44,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes; equal texts share a shard."""
     docs = _table(spark, data_dir, "documents")
     text = F.col("text")
-    placed = sharding.with_shard(docs.select("doc_id", "text")).select(
+    # Only sizes and hashes travel to the groups' shards, not the texts.
+    rows = docs.select(
         "doc_id",
         sharding.text_size(text).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        "shard",
+        sharding.text_key(text).alias("text_key"),
     )
+    placed = rows.join(sharding.shards_of_texts(docs, shards=8), "text_key").drop("text_key")
     return sharding.with_slot(placed).withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -59,6 +59,11 @@ def text_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def text_key(text: Column) -> Column:
+    """What names a group of equal texts."""
+    return F.xxhash64(text)
+
+
 def shards_of_texts(docs: DataFrame, shards: int) -> DataFrame:
     """(text_key, shard) for every distinct text of ``docs``."""
 
@@ -76,7 +81,7 @@ def shards_of_texts(docs: DataFrame, shards: int) -> DataFrame:
         places = balance([[size] + [0] * (shards - 1) for size in groups["bytes"].tolist()])
         return groups.assign(block=groups["text_key"].iloc[0], part=[p[0] for p in places])
 
-    groups = docs.groupBy(F.xxhash64("text").alias("text_key")).agg(F.sum(text_size(F.col("text"))).alias("bytes"))
+    groups = docs.groupBy(text_key(F.col("text")).alias("text_key")).agg(F.sum(text_size(F.col("text"))).alias("bytes"))
     parts = cut_lineage(groups.mapInPandas(blocks, "text_key long, bytes long, block long, part int"))
     sizes: dict[int, list[int]] = {}
     for row in parts.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).collect():
@@ -90,7 +95,7 @@ def shards_of_texts(docs: DataFrame, shards: int) -> DataFrame:
 
 def with_shard(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``docs`` with a column ``shard`` (0 to ``shards`` - 1); a column of that name is replaced."""
-    keyed = docs.drop("shard").withColumn("_key", F.xxhash64("text"))
+    keyed = docs.drop("shard").withColumn("_key", text_key(F.col("text")))
     found = shards_of_texts(docs, shards)
     return keyed.join(found, keyed["_key"] == found.text_key).drop("_key", "text_key")
 
