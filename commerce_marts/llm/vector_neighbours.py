@@ -1,4 +1,4 @@
-"""Near-duplicate vectors of one label, by product quantisation with no missed pair.
+"""Near-duplicate vectors of one label, by product quantisation.
 
 Two vectors are linked when their cosine reaches a limit, which for unit
 vectors is a largest distance.
@@ -8,9 +8,13 @@ vectors is a largest distance.
    on a bounded sample. Every vector is then stored in the list of its nearest
    centre with one code per subspace and the exact distance to what the codes
    stand for.
-3. A vector probes every list that could hold a neighbour: list members are
-   nearer to their own centre than to others, so lists whose side of the
-   dividing planes is too far away are skipped without loss.
+3. A vector probes every list that is likely to hold a neighbour. Two vectors
+   of different lists lie on either side of the plane between the two centres,
+   so one of them is no further from it than half their distance along the
+   plane's normal. Near vectors differ in many directions at once, and along
+   one normal by a small part of their distance only. Lists beyond
+   ``SURE_DEVIATIONS`` times that part are skipped; a pair at the limit is
+   missed with a probability of about 1 in 10,000 or less.
 4. In a list, distances to all members are sums of table entries, one table
    per subspace (asymmetric distances). A member whose sum, lessened by its
    own coding error, lies within the largest distance is a candidate.
@@ -42,6 +46,8 @@ MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
 MEMBERS_PER_BLOCK = 2000
+#: Standard deviations that the difference of two near vectors may reach along the normal between their lists.
+SURE_DEVIATIONS = 4.0
 
 
 def _kmeans(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -64,12 +70,17 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Quantiser:
     centres: np.ndarray
     codebooks: list[np.ndarray]
+    #: The most that near vectors differ along one direction, as a share of their distance.
+    one_way: float
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int) -> Quantiser:
         centres = _kmeans(units, lists)
         residuals = units - centres[_distances(units, centres).argmin(1)]
-        return cls(centres, [_kmeans(part, CODES) for part in np.array_split(residuals, min(SUBSPACES, units.shape[1]), axis=1)])
+        codebooks = [_kmeans(part, CODES) for part in np.array_split(residuals, min(SUBSPACES, units.shape[1]), axis=1)]
+        variances = np.linalg.eigvalsh(residuals.T @ residuals)
+        widest = variances[-1] / variances.sum() if variances.sum() > 0 else 1.0
+        return cls(centres, codebooks, min(1.0, SURE_DEVIATIONS * math.sqrt(widest)))
 
     def encode(self, units: np.ndarray, centre: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a list's members and their distances to what the codes stand for."""
@@ -86,14 +97,15 @@ class Quantiser:
         return np.sqrt(total)
 
     def probes(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, list) for each list that may hold something within ``reach`` of a vector."""
+        """(vector, list) for each list to search for what lies within ``reach`` of a vector.
+
+        Of two such vectors, at least one probes the other's list.
+        """
         to_centres = _distances(units, self.centres)
-        between = np.sqrt(_distances(self.centres, self.centres))
-        open_lists = np.ones_like(to_centres, bool)
-        for nearest in np.argsort(to_centres, axis=1)[:, :4].T:
-            beyond = to_centres - np.take_along_axis(to_centres, nearest[:, None], 1)
-            open_lists &= beyond <= 2 * between[nearest] * reach + 1e-9
-        return np.nonzero(open_lists)
+        nearest = to_centres.argmin(1)
+        between = np.sqrt(_distances(self.centres, self.centres))[nearest]
+        beyond = to_centres - to_centres[np.arange(len(units)), nearest][:, None]
+        return np.nonzero(beyond <= between * reach * self.one_way + 1e-9)
 
 
 def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +115,7 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _links(classes: DataFrame, quantiser: Quantiser, cosine: float) -> DataFrame:
-    """(id, other) for each ordered pair of classes with equal labels and cosine ``cosine`` or more."""
+    """(id, other), the smaller id first, for each pair of classes with equal labels and cosine ``cosine`` or more."""
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +147,8 @@ def _links(classes: DataFrame, quantiser: Quantiser, cosine: float) -> DataFrame
                         one, other = np.nonzero(near & (ids[at : at + 500, None] != held))
                         a, b = vectors[at + one], others[other]
                         close = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1))) >= cosine
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[at + one[close]]), pa.array(held[other[close]])], ["id", "other"])
+                        ends = ids[at + one[close]], held[other[close]]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["id", "other"])
 
     placed = cut_lineage(classes.select("id", "vector").mapInArrow(place, "id long, list int, probing boolean"))
     labelled = placed.join(classes.select("id", "label", "vector"), "id")
@@ -149,7 +162,7 @@ def _links(classes: DataFrame, quantiser: Quantiser, cosine: float) -> DataFrame
     )
     key = ["label", "list", "block"]
     groups = dealt.repartition(*key).sortWithinPartitions(*key, "probing").select(*key, "probing", "id", "vector")
-    return groups.mapInArrow(search, "id long, other long")
+    return groups.mapInArrow(search, "id long, other long").distinct()
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -176,8 +189,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         lists = max(1, min(MOST_LISTS, count // VECTORS_PER_LIST))
         quantiser = Quantiser.fit(_units(sample["vector"].combine_chunks())[1], lists)
         links = cut_lineage(_links(classes, quantiser, cosine))
-        others = links.join(classes.select(F.col("id").alias("other"), "n"), "other").groupBy("id").agg(F.sum("n").alias("others"))
-        components = connected_components(links.where(F.col("id") < F.col("other")).toDF("src", "dst"))
+        both = links.unionAll(links.select("other", "id"))
+        others = both.join(classes.select(F.col("id").alias("other"), "n"), "other").groupBy("id").agg(F.sum("n").alias("others"))
+        components = connected_components(links.toDF("src", "dst"))
         found = cut_lineage(components.join(others, components.v == others.id).select("v", "others", "component"))
     summed = cut_lineage(
         classes.join(found, classes.id == found.v, "left")
