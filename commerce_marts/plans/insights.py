@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.operators import attribution, billing, scorecard
+from commerce_marts.operators import attribution, billing, budgets, scorecard
 from commerce_marts.operators import customers as customer_ops
 from commerce_marts.plans.context import Models
 from commerce_marts.plans.shape import shaped
@@ -50,15 +52,25 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return shaped(billing.payment_reconciliation(m.orders, m.raw.order_items, m.raw.payments), RECONCILIATION)
 
 
-def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue of the orders that followed a campaign touch, against the campaign's spend, per day."""
-    m = Models(spark, data_dir)
+def _campaign_returns(m: Models) -> DataFrame:
     touches = m.raw.campaign_touches.where("customer_id is not null and touched_at is not null")
     touches = touches.join(m.campaigns.select("campaign_id"), "campaign_id", "left_semi")
     placed = m.orders.select("order_id", F.col("order_created_at").alias("created_at"))
     orders = m.outcomes.select("order_id", "customer_id", "order_date", "recognized_revenue").join(placed, "order_id")
     attributed = attribution.last_touches(orders, touches)
-    return shaped(attribution.campaign_returns(attributed, m.daily_ratios, m.campaigns), ATTRIBUTION)
+    return attribution.campaign_returns(attributed, m.daily_ratios, m.campaigns)
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the orders that followed a campaign touch, against the campaign's spend, per day."""
+    return shaped(_campaign_returns(Models(spark, data_dir)), ATTRIBUTION)
+
+
+def channel_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's advertising budget split among channels by how their revenue responds to spend."""
+    m = Models(spark, data_dir)
+    next_month = (m.cfg.as_of + dt.timedelta(days=1)).replace(day=1)
+    return budgets.budget_plan(budgets.response_curves(_campaign_returns(m), next_month))
 
 
 def revenue_movements_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
