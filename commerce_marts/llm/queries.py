@@ -91,7 +91,7 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of three or more lines that earlier documents hold."""
+    """All documents without the passages that earlier documents hold: three or more lines, or long runs of sentences."""
     return line_duplicates.drop_repeated_passages(_table(spark, data_dir, "documents"))
 
 

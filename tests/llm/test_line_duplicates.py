@@ -39,3 +39,28 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.text) for r in drop_repeated_passages(docs).collect())
     assert got == [(0, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d")]
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_long_passages_on_few_lines(spark):
+    long = " ".join(f"Sentence {i} of a passage that is long enough to count on its own." for i in range(4))
+    rows = [
+        (1, long),
+        (2, long),
+        (3, f"Another start. {long} Another end."),
+        (4, f"First line\n{long}\n\nlast line "),
+        (5, "One. Two. Three. Four."),
+        (6, "One. Two. Three. Four."),
+        (7, "长" * 120 + "。" + "文" * 120 + "。"),
+        (8, "新。" + "长" * 120 + "。" + "文" * 120 + "。尾"),
+    ]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        1: (long, 0),
+        2: ("", 1),
+        3: ("Another start. Another end.", 1),
+        4: ("First line\n\nlast line ", 1),
+        5: (rows[4][1], 0),
+        6: (rows[5][1], 0),
+        7: (rows[6][1], 0),
+        8: ("新。尾", 1),
+    }
