@@ -6,10 +6,12 @@ A card number stays a valid card number, an address a valid address, a date a
 valid date. Equal values get equal pseudonyms in all documents, different
 values different ones, and whoever has the key can undo the permutation.
 
-* card numbers: 13 to 19 digits with a valid check digit (Luhn);
+* card numbers: 13 to 19 digits with a valid check digit (Luhn), also next to
+  other numbers such as an expiry date or a security code;
 * telephone numbers with a country code, which stays;
 * IPv4 addresses;
-* ISO dates (1800 to 2199);
+* dates in figures (1800 to 2199), year first or last, alone or in an ISO
+  timestamp; the day comes before the month unless only the reverse is a date;
 * e-mail addresses and long hexadecimal secrets are no numbers of bounded
   length; letters and digits of a keyed hash take the place of the mailbox
   name and of the secret.
@@ -27,9 +29,20 @@ ROUNDS = 6
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)"
-DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-[01]\d-[0-3]\d(?![\w-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+_YEAR, _DAY = r"(?:1[89]|2[01])\d\d", r"(?:[012]?\d|3[01])"
+_YEAR_FIRST = "|".join(rf"{_YEAR}{sep}[01]\d{sep}[0-3]\d" for sep in ("-", "/", r"\."))
+_YEAR_LAST = "|".join(rf"{_DAY}{sep}{_DAY}{sep}{_YEAR}" for sep in ("-", "/", r"\."))
+DATE = rf"(?<![\w/-])(?<!\d\.)(?:{_YEAR_FIRST}|{_YEAR_LAST})(?:(?![\w/-]|\.\d)|(?=T\d\d))"
+_NATIONAL = (
+    r"\(?\d{1,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"\(?\d{1,4}\)?[ .-]?\d{2,3}(?:[ .-]\d\d){2,3}",
+    r"\d{4}[ .-]\d{4}",
+)
+PHONE = rf"\+\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?(?:{'|'.join(_NATIONAL)})(?!\w)"
+#: Neighbouring numbers, any of which may make up a card number; other values end them.
+CARD = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{EMAIL}|{ADDRESS}|{DATE})\d++(?!\w))*+"
+#: Card numbers as the large issuers give them out. They go before other digits that happen to be valid.
+_ISSUED = r"^(?:4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35|6\d)\d{14}|3[47]\d{13}|3[0689]\d{12})$"
 SECRET = r"(?<!\w)(?=[0-9a-fA-F]*\d)(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{16,}(?!\w)"
 ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
 
@@ -84,11 +97,51 @@ def _check_digit(payload: Column) -> Column:
     return ((10 - F.aggregate(digits, F.lit(0), lambda a, d: a + d) % 10) % 10).cast("string")
 
 
+def _is_card(digits: Column) -> Column:
+    return F.substr(digits, F.length(digits)) == _check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1))
+
+
 def _card(value: Column, key: str) -> Column:
-    payload = lambda digits: F.substr(digits, F.lit(1), F.length(digits) - 1)
-    valid = F.substr(_digits(value), F.length(_digits(value))) == _check_digit(payload(_digits(value)))
-    permuted = F.transform(F.array(permuted_digits(payload(_digits(value)), key)), lambda p: F.concat(p, _check_digit(p)))[0]
-    return F.when(valid, _in_format(value, permuted)).otherwise(value)
+    """One card number, permuted."""
+    permuted = permuted_digits(F.substr(_digits(value), F.lit(1), F.length(_digits(value)) - 1), key)
+    return _in_format(value, F.transform(F.array(permuted), lambda p: F.concat(p, _check_digit(p)))[0])
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Neighbouring numbers in which each run of whole numbers that is a valid card number is permuted."""
+    joined = lambda parts, begin, count: F.array_join(F.slice(parts, begin, count), "")
+
+    def found(parts: Column, begin: Column) -> Column:
+        """The best card number that begins with this part: (issued, count of parts)."""
+        runs = F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(parts) - begin + 1)), lambda n: F.struct(n.alias("n"), _digits(joined(parts, begin, n)).alias("digits")))
+        valid = F.filter(runs, lambda r: F.when(F.length(r.digits).between(13, 19), _is_card(r.digits)).otherwise(False))
+        ranked = F.transform(valid, lambda r: F.struct(r.digits.rlike(_ISSUED).alias("issued"), (-F.abs(F.length(r.digits) - 16)).alias("usual"), r.n.alias("n")))
+        return F.array_max(ranked)
+
+    def replaced(parts: Column) -> Column:
+        return F.transform(F.array(F.transform(parts, lambda _, i: found(parts, i + 1))), lambda cards: _with_cards(parts, cards))[0]
+
+    def _with_cards(parts: Column, cards: Column) -> Column:
+        def step(state: Column, begin: Column) -> Column:
+            card = F.get(cards, begin - 1)
+            later = F.exists(F.slice(cards, begin + 1, F.coalesce(card.n, F.lit(1)) - 1), lambda c: F.coalesce(c.issued, F.lit(False)))
+            taken = card.isNotNull() & (begin >= state.next) & (card.issued | ~later)
+            pick = F.struct(begin.alias("begin"), card.n.alias("n"))
+            return F.when(taken, F.struct((begin + card.n).alias("next"), F.concat(state.picks, F.array(pick)).alias("picks"))).otherwise(state)
+
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<begin:int,n:int>>").alias("picks"))
+        picks = F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step, lambda state: state.picks)
+        return F.transform(F.array(picks), lambda p: F.when(F.size(p) == 0, value).otherwise(_rebuilt(parts, p)))[0]
+
+    def _rebuilt(parts: Column, picks: Column) -> Column:
+        def piece(pick: Column, i: Column) -> Column:
+            after = pick.begin + pick.n
+            until = F.coalesce(F.get(picks, i + 1).begin, F.size(parts) + 1)
+            return F.concat(_card(joined(parts, pick.begin, pick.n), key), joined(parts, after, until - after))
+
+        return F.concat(joined(parts, F.lit(1), picks[0].begin - 1), F.array_join(F.transform(picks, piece), ""))
+
+    return F.transform(F.array(F.split(value, r"(?<=[ -])")), replaced)[0]
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -104,12 +157,31 @@ def _address(value: Column, key: str) -> Column:
     return F.transform(F.array(halves), parts)[0]
 
 
-def _date(value: Column, key: str) -> Column:
-    days = F.date_diff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), F.expr(_FIRST_DAY))
+def _other_day(day: Column, key: str) -> Column:
+    days = F.date_diff(day, F.expr(_FIRST_DAY))
     left, right = _DAY_HALVES
     halves = feistel(F.floor(days / right), days % right, F.lit(left), F.lit(right), key)
-    named = F.transform(F.array(halves), lambda h: F.date_add(F.expr(_FIRST_DAY), (h.left * right + h.right).cast("int")).cast("string"))[0]
-    return F.when(days.isNull(), value).otherwise(named)
+    return F.transform(F.array(halves), lambda h: F.date_add(F.expr(_FIRST_DAY), (h.left * right + h.right).cast("int")))[0]
+
+
+def _date(value: Column, key: str) -> Column:
+    parts = F.split(value, "[/.-]")
+    year_first, month_first = F.length(parts[0]) == 4, (F.length(parts[0]) < 4) & (parts[1].cast("int") > 12)
+    ordered = F.when(year_first, value).when(month_first, F.concat_ws("-", parts[2], parts[0], parts[1])).otherwise(F.concat_ws("-", parts[2], parts[1], parts[0]))
+    day = F.to_date(F.try_to_timestamp(F.translate(ordered, "/.", "--"), F.lit("yyyy-M-d")))
+    # A date with its month first must stay one that cannot be read the other way round.
+    late = F.aggregate(F.sequence(F.lit(1), F.lit(60)), _other_day(day, key), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(_other_day(d, key)))
+    separator = F.regexp_extract(value, "[/.-]", 0)
+
+    def written(new: Column) -> Column:
+        year, month, date = (F.date_format(new, part) for part in ("yyyy", "MM", "dd"))
+        last = F.when(month_first, F.concat_ws("-", month, date, year)).otherwise(F.concat_ws("-", date, month, year))
+        short = F.least(F.length(parts[0]), F.length(parts[1])) == 1
+        text = F.when(year_first, F.concat_ws("-", year, month, date)).when(short, F.regexp_replace(last, r"\b0", "")).otherwise(last)
+        return F.replace(text, F.lit("-"), separator)
+
+    named = F.transform(F.array(F.when(month_first, late).otherwise(_other_day(day, key))), written)[0]
+    return F.when(day.isNull(), value).otherwise(named)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -123,7 +195,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.startswith("+"), _phone(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
-        .when(whole(CARD), _card(value, key))
+        .when(whole(CARD), _cards(value, key))
         .otherwise(F.substr(secret, F.lit(1), F.length(value)))
     )
 

@@ -43,3 +43,27 @@ def test_digits_are_permuted(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     permuted = [r[0] for r in numbers.select(p.permuted_digits(F.col("n"), "secret")).collect()]
     assert sorted(permuted) == [f"{i:03}" for i in range(1000)]
+
+
+def test_values_next_to_other_numbers_and_in_other_formats(spark):
+    card = "4539148803436467"
+    texts = [
+        card, f"{card} 123", f"{card} 12/27", f"2 {card}", f"11 22 33 44 55 {card} 7th", f"{card} 12/03/1985", f"{card} {card}",
+        "+33 1 23 45 67 89", "+7 (912) 345-67-89", "+65 6123 4567", "12/03/1985", "03/25/1985", "5.3.1985", "1985-03-12T08:00", "1985-03-12",
+        "31/02/1985", "1 2 3", "7 " * 20_000,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in p.with_pseudonyms(docs, "secret").collect()}
+    new = got[card]
+    assert new != card and _valid_card(new)
+    assert [got[t] for t in texts[1:5]] == [t.replace(card, new) for t in texts[1:5]]
+    assert got[f"{card} 12/03/1985"] == f"{new} {got['12/03/1985']}" and got[f"{card} {card}"] == f"{new} {new}"
+    for phone in texts[7:10]:
+        assert got[phone] != phone and re.sub(r"\d", "0", got[phone]) == re.sub(r"\d", "0", phone)
+    assert got["1985-03-12T08:00"] == got["1985-03-12"] + "T08:00" != "1985-03-12T08:00"
+    day = datetime.date.fromisoformat(got["1985-03-12"])
+    assert got["12/03/1985"] == day.strftime("%d/%m/%Y")
+    month_first = datetime.datetime.strptime(got["03/25/1985"], "%m/%d/%Y")
+    assert month_first.day > 12 and got["03/25/1985"] != "03/25/1985"
+    assert re.fullmatch(r"[1-9]\d?\.[1-9]\d?\.\d{4}", got["5.3.1985"]) and got["5.3.1985"] != "5.3.1985"
+    assert got["31/02/1985"] == "31/02/1985" and got["1 2 3"] == "1 2 3"
