@@ -8,13 +8,10 @@ vectors is a largest distance.
    on a bounded sample. Every vector is then stored in the list of its nearest
    centre with one code per subspace and the exact distance to what the codes
    stand for.
-3. A vector probes every list that is likely to hold a neighbour. Two vectors
-   of different lists lie on either side of the plane between the two centres,
-   so one of them is no further from it than half their distance along the
-   plane's normal. Near vectors differ in many directions at once, and along
-   one normal by a small part of their distance only. Lists beyond
-   ``SURE_DEVIATIONS`` times that part are skipped; a pair at the limit is
-   missed with a probability of about 1 in 10,000 or less.
+3. A vector probes every list that may hold a neighbour. Two vectors of
+   different lists lie on either side of the plane between the two centres, so
+   one of them is no further from it than half their distance. Lists whose
+   plane is further away are skipped without loss.
 4. In a list, distances to all members are sums of table entries, one table
    per subspace (asymmetric distances). A member whose sum, lessened by its
    own coding error, lies within the largest distance is a candidate.
@@ -46,8 +43,6 @@ MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
 MEMBERS_PER_BLOCK = 2000
-#: Standard deviations that the difference of two near vectors may reach along the normal between their lists.
-SURE_DEVIATIONS = 4.0
 
 
 def _kmeans(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -70,17 +65,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Quantiser:
     centres: np.ndarray
     codebooks: list[np.ndarray]
-    #: The most that near vectors differ along one direction, as a share of their distance.
-    one_way: float
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int) -> Quantiser:
         centres = _kmeans(units, lists)
         residuals = units - centres[_distances(units, centres).argmin(1)]
         codebooks = [_kmeans(part, CODES) for part in np.array_split(residuals, min(SUBSPACES, units.shape[1]), axis=1)]
-        variances = np.linalg.eigvalsh(residuals.T @ residuals)
-        widest = variances[-1] / variances.sum() if variances.sum() > 0 else 1.0
-        return cls(centres, codebooks, min(1.0, SURE_DEVIATIONS * math.sqrt(widest)))
+        return cls(centres, codebooks)
 
     def encode(self, units: np.ndarray, centre: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a list's members and their distances to what the codes stand for."""
@@ -105,7 +96,7 @@ class Quantiser:
         nearest = to_centres.argmin(1)
         between = np.sqrt(_distances(self.centres, self.centres))[nearest]
         beyond = to_centres - to_centres[np.arange(len(units)), nearest][:, None]
-        return np.nonzero(beyond <= between * reach * self.one_way + 1e-9)
+        return np.nonzero(beyond <= between * reach + 1e-9)
 
 
 def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,3 +38,21 @@ def test_links_match_brute_force(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in v.linked_vectors(table).collect()}
     assert got == _expected(rows, 0.93)
     assert v.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_neighbours_along_an_arc_are_probed():
+    rng = np.random.default_rng(5)
+    angles = np.radians(21 * np.repeat(np.arange(17), 40))
+    arc = rng.normal(size=(len(angles), 64)) * 1e-4
+    arc[:, 0] += np.cos(angles)
+    arc[:, 1] += np.sin(angles)
+    scattered = rng.normal(size=(3000, 64))
+    units = np.concatenate([arc, scattered])
+    units /= np.sqrt((units**2).sum(1))[:, None]
+    quantiser = v.Quantiser.fit(units, 60)
+    own = v._distances(units, quantiser.centres).argmin(1)
+    probed = np.zeros((len(units), len(quantiser.centres)), bool)
+    probed[quantiser.probes(units, np.sqrt(2 - 2 * 0.93) + 1e-9)] = True
+    one, other = np.nonzero(units @ units.T >= 0.93)
+    assert (own[one] != own[other]).any()
+    assert (probed[one, own[other]] | probed[other, own[one]]).all()
