@@ -7,8 +7,10 @@ a trie of the vocabulary. Where no longer entry is possible, a failure link
 leads to the node for what is left after the pieces that are certain by then,
 and the link knows how many pieces it popped.
 
-A word that the vocabulary cannot cover counts as one unknown piece. Null and
-empty texts have no pieces.
+If the vocabulary has a piece for each byte, a character that it does not cover
+counts as its UTF-8 bytes, and the rest of the word is split as usual. Without
+byte pieces, a word that the vocabulary cannot cover counts as one unknown
+piece. Null and empty texts have no pieces.
 """
 
 from __future__ import annotations
@@ -32,11 +34,13 @@ _STUCK = -1
 class PieceCounter:
     """Greedy longest-match piece counts for a vocabulary of word starts and continuations."""
 
-    def __init__(self, starts: Iterable[str], continuations: Iterable[str]):
+    def __init__(self, starts: Iterable[str], continuations: Iterable[str], byte_pieces: bool = False):
+        self.byte_pieces = byte_pieces
         # Node 0 begins words, node 1 begins all later pieces.
         self.next: list[dict[str, int]] = [{}, {}]
         ends = [self._add(0, piece) for piece in starts if piece], [self._add(1, piece) for piece in continuations if piece]
-        self._link({node for side in ends for node in side})
+        self.ends = {node for side in ends for node in side}
+        self._link(self.ends)
 
     def _add(self, node: int, piece: str) -> int:
         for char in piece:
@@ -72,13 +76,28 @@ class PieceCounter:
                 pieces += self.popped[node]
                 node = self.fail[node]
                 if node == _STUCK:
-                    return 1
+                    return self._count_with_bytes(word) if self.byte_pieces else 1
             node = self.next[node][char]
         while node != 1:
             pieces += self.popped[node]
             node = self.fail[node]
             if node == _STUCK:
-                return 1 if word else 0
+                return self._count_with_bytes(word) if self.byte_pieces else int(bool(word))
+        return pieces
+
+    def _count_with_bytes(self, word: str) -> int:
+        """Pieces of a word that the vocabulary does not cover, looked for one after the other."""
+        at, pieces = 0, 0
+        while at < len(word):
+            node, end = int(at > 0), at
+            for i in range(at, len(word)):
+                node = self.next[node].get(word[i], _STUCK)
+                if node == _STUCK:
+                    break
+                if node in self.ends:
+                    end = i + 1
+            pieces += 1 if end > at else len(word[at].encode("utf-8", "surrogatepass"))
+            at = max(end, at + 1)
         return pieces
 
 
@@ -94,10 +113,10 @@ class _Remembered(dict):
         return pieces
 
 
-def read_vocabulary(path: str) -> tuple[list[str], list[str]]:
-    """Word starts, marked by ``WORD_START``, and continuations of a SentencePiece model file.
+def read_vocabulary(path: str) -> tuple[list[str], list[str], bool]:
+    """Word starts, marked by ``WORD_START``, and continuations of a SentencePiece model file, and whether it has byte pieces.
 
-    Its control and byte pieces are left out.
+    Its control and byte pieces are not among the continuations.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -106,17 +125,20 @@ def read_vocabulary(path: str) -> tuple[list[str], list[str]]:
     pieces = [model.id_to_piece(i) for i in usual]
     if len(pieces) > MOST_PIECES:
         raise ValueError(f"{len(pieces)} pieces; at most {MOST_PIECES} can be shared with every task")
-    return [p for p in pieces if p.startswith(WORD_START)], [p for p in pieces if not p.startswith(WORD_START)]
+    has_bytes = any(map(model.is_byte, range(model.get_piece_size())))
+    return [p for p in pieces if p.startswith(WORD_START)], [p for p in pieces if not p.startswith(WORD_START)], has_bytes
 
 
-def count_pieces(docs: DataFrame, starts: list[str], continuations: list[str], word_start: str = "") -> DataFrame:
+def count_pieces(
+    docs: DataFrame, starts: list[str], continuations: list[str], byte_pieces: bool = False, word_start: str = ""
+) -> DataFrame:
     """(doc_id, n_words, n_pieces) for every row of ``docs`` (doc_id, text).
 
     Words are parted by white space; ``word_start`` is put before each.
     """
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = _Remembered(PieceCounter(starts, continuations), word_start)
+        pieces = _Remembered(PieceCounter(starts, continuations, byte_pieces), word_start)
         for frame in frames:
             counts = []
             for text in frame["text"]:

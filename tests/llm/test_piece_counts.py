@@ -42,3 +42,10 @@ def test_rows_without_text_and_long_texts(spark):
         [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 3, 4), (4, 3, 4), (5, 100_000, 100_000), (None, 1, 1)], key=str
     )
     assert count_pieces(docs.limit(0), ["ab"], []).count() == 0
+
+
+def test_characters_outside_the_vocabulary_count_as_their_bytes():
+    starts, continuations = {"▁", "▁ab"}, {"ab", "abb", "c"}
+    counter = PieceCounter(starts, continuations, byte_pieces=True)
+    assert [counter.count(w) for w in ("▁ab", "▁长城", "▁ab长ab", "▁abbc", "▁aab", "▁é" * 2)] == [1, 7, 5, 3, 3, 8]
+    assert counter.count("▁" + "长" * 50_000) == 150_001
