@@ -77,14 +77,18 @@ class Similarity:
 def _most_bits(sizes: np.ndarray, like: Similarity) -> np.ndarray:
     """Bits in which the sketches of two sets of this size may differ when the sets are just similar enough.
 
-    The sizes tell how many samples such sets hold apart from each other;
-    four standard deviations come on top.
+    The sizes tell how many samples such sets hold apart from each other, and
+    so how many bits differ on average; four standard deviations of the number
+    of bits come on top. It varies with the number of samples apart and with
+    how many of them meet in one bit.
     """
     share, sizes = like.percent / 100, np.maximum(sizes, 1)
     union = 2 * sizes / (1 + share)
     apart = 2 * _filled(sizes) - 2 * share * _filled(union)
-    variance = 4 * share * (1 - share) * _filled(union) * (1 - _filled(union) / union) + 2 * apart**2 / SKETCH_BITS + 1
-    most = SKETCH_BITS / 2 * -np.expm1(-2 / SKETCH_BITS * (apart + 4 * np.sqrt(variance)))
+    samples_vary = 4 * share * (1 - share) * _filled(union) * (1 - _filled(union) / union) + 1
+    slope = np.exp(-4 * apart / SKETCH_BITS)
+    variance = SKETCH_BITS / 4 * (1 - slope) + slope * (samples_vary - apart)
+    most = SKETCH_BITS / 2 * -np.expm1(-2 / SKETCH_BITS * apart) + 4 * np.sqrt(variance)
     return np.ceil(most).astype(np.int32)
 
 

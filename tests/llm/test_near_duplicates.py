@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from commerce_marts.llm import near_duplicates as nd
@@ -64,3 +65,16 @@ def test_empty_table_and_rows_without_id(spark):
     assert nd.near_duplicate_groups(empty).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.doc_id or 0) for r in nd.drop_near_duplicates(docs).collect()) == [0, 2, 2]
+
+
+def test_sketches_of_long_documents_at_the_limit_agree():
+    rng = np.random.default_rng(9)
+    like, size, missed = nd.Similarity(), 22_500, 0
+    shared = size * 8 // 9  # of ten ninths of the size, which is 80 percent
+    most = nd._most_bits(np.array([size]), like)[0]
+    for _ in range(1000):
+        hashes = rng.integers(0, 1 << 64, 2 * size - shared, np.uint64)
+        one, other = nd._odd_sketches([np.sort(hashes[:size]), np.sort(hashes[size - shared :])])
+        missed += int(np.bitwise_count((one ^ other).view(np.uint64)).sum()) > most
+    assert missed <= 1
+    assert most < 950  # sketches of unrelated documents differ in about 1024 bits
