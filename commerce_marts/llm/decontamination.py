@@ -1,6 +1,7 @@
 """Find benchmark items that leaked into documents, with a few words changed or not.
 
-Words are runs of letters and digits, case ignored. An item has leaked into a
+Words are runs of letters and digits, case ignored; in scripts that put no
+blanks between words, each character is one. An item has leaked into a
 document that holds a passage within ``edited`` percent of the item's words
 in word edits (insertions, deletions, replacements).
 
@@ -42,12 +43,15 @@ ITEMS_PER_BLOCK = 20_000
 WALKS = 8
 SAMPLES_PER_WALK = 6
 PLACES_PER_SAMPLE = 3
+#: Characters of scripts that put no blanks between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 #: Items whose word counts differ by less than this factor are embedded with windows of one size.
 SIZE_STEP = 1.25
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.utf8_lower(texts.cast(pa.string()).fill_null("")), LETTERS_AND_DIGITS)
+    lower = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
+    return word_hashes(pc.replace_substring_regex(lower, UNSPACED, r" \1 "), LETTERS_AND_DIGITS)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -81,7 +85,9 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: pa.Array, edited: int):
         words, bounds = _words(texts)
         self.edited = edited
-        self.items = {i: words[a:b] for i, a, b in zip(ids, bounds, bounds[1:]) if b - a >= LEAST_WORDS}
+        # By row, as different texts may share an id.
+        self.ids = ids
+        self.items = {i: words[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b - a >= LEAST_WORDS}
         pairs = np.concatenate([np.empty(0, np.uint64), *(_pairs(w)[:-1] for w in self.items.values())])
         self.shift = np.uint64(64 - max(16, (64 * len(pairs)).bit_length()))
         self.known = np.zeros(1 << (64 - int(self.shift)), bool)
@@ -128,7 +134,7 @@ class ItemIndex:
         return np.flatnonzero(known[ends] - known[:-1] >= least)
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], int]:
-        """(row, item) to word edits, for each item that leaked into a row's text."""
+        """(row, item id) to word edits, for each item that leaked into a row's text."""
         words, bounds = _words(texts)
         if len(words) == 0:
             return {}
@@ -142,12 +148,13 @@ class ItemIndex:
                 for i in np.flatnonzero(last > first):
                     for item in ids[first[i] : last[i]].tolist():
                         near[int(rows[i]), item].add(int(starts[i]))
-        found = {}
+        found: dict[tuple[int, int], int] = {}
         for (row, item), at in near.items():
             begin = int(bounds[row])
             edits = self._settle(words[begin : bounds[row + 1]], self.items[item], sorted(a - begin for a in at))
             if edits <= self._edits(len(self.items[item])):
-                found[row, item] = edits
+                key = row, self.ids[item]
+                found[key] = min(edits, found.get(key, edits))
         return found
 
     def _settle(self, text: np.ndarray, item: np.ndarray, starts: list[int]) -> int:

@@ -62,3 +62,10 @@ def test_only_documents_with_leaks_go(spark):
     assert {tuple(r) for r in d.leaked_items(docs, benchmark).collect()} == {(1, 7, 0), (2, 7, 1), (6, 7, 0)}
     assert sorted(r.doc_id or 0 for r in d.drop_contaminated(docs, benchmark).collect()) == [0, 3, 4, 5]
     assert d.leaked_items(docs, benchmark.limit(0)).count() == d.leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_that_share_an_id_and_texts_without_blanks():
+    items = ["which river flows north through the harbour", "name the tallest tower of the old town", "哪条河流向北穿过古老的港口城市"]
+    index = d.ItemIndex([1, 1, 2], pa.array(items), edited=20)
+    texts = [f"before {items[0]} after", f"before {items[1]} after", f"前文{items[2]}后文", "哪条河流向北穿过古老的海口城市", "古老的城市"]
+    assert index.find(pa.array(texts)) == {(0, 1): 0, (1, 1): 0, (2, 2): 0, (3, 2): 1}
