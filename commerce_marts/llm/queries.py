@@ -12,12 +12,15 @@ from commerce_marts.llm import (
     line_duplicates,
     mixing,
     near_duplicates,
+    packing,
     piece_counts,
     pseudonyms,
     sharding,
+    token_alignment,
     toxicity,
     url_filter,
     vector_neighbours,
+    whitening,
 )
 
 #: Hosts and paths whose pages are fetched or left out whatever the model says.
@@ -111,3 +114,43 @@ def document_piece_counts(spark: SparkSession, data_dir: str, model_file: str |
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = piece_counts.read_vocabulary(path)
     return piece_counts.count_pieces(_table(spark, data_dir, "documents"), *vocabulary, word_start=piece_counts.WORD_START)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the 16 strongest uncorrelated directions, one row per vector and direction."""
+    grid = whitening.on_grid(_table(spark, data_dir, "embeddings"))
+    model = whitening.learn(grid)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (
+        whitening.whitened(grid, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("place")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), tokenizer_file or _tokenizer_file("word_bpe_49k.json"))
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its token links are in the corpus."""
+    piece_file = piece_file or _tokenizer_file("piece_bpe_32k.model")
+    alignments = token_alignment.aligned(
+        _table(spark, data_dir, "documents"), byte_file or _tokenizer_file("byte_bpe_50k.json"), piece_file
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(alignments.withColumn("groups_sha256", digest).drop("groups"), piece_file)
