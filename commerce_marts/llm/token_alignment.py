@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from commerce_marts.session import cut_lineage
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text that are aligned together, unless a single document has more.
-BATCH_CHARACTERS = 8_000_000
+BATCH_CHARACTERS = 2_000_000
 #: A tokens after which a document goes on as another stretch.
 STRETCH = 256
 #: Groups with more links than this are linked by distinct ids.
@@ -149,8 +150,9 @@ def _align(texts: list[str | None], one: ByteTokens, other: PieceTokens) -> dict
         whole = b" " + text.encode()
         if not text or any(b"".join(map(t.tokens.__getitem__, ids[i])) != whole for t, ids in zip((one, other), encoded)):
             encoded[0][i] = encoded[1][i] = []
-    ids_a, ids_b = (np.concatenate([np.array(i, np.int64) for i in ids]) for ids in encoded)
     n_a, n_b = (np.array([len(i) for i in ids]) for ids in encoded)
+    ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in encoded)
+    del encoded
     ends_a, ends_b = (np.cumsum(np.array([len(t) for t in k.tokens])[ids]) for k, ids in ((one, ids_a), (other, ids_b)))
     last_a = np.cumsum(n_a)
     cuts_a, cuts_b = common_cuts(ends_a, ends_b, ends_a[last_a[n_a > 0] - 1])
