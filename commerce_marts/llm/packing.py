@@ -18,6 +18,7 @@ unfilled.
 from __future__ import annotations
 
 import math
+import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
@@ -52,6 +53,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task per core already; more threads only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = not self._encode([" \t\n\r"])[0]
         self._known: dict[str, Sequence[int]] = {}
