@@ -46,6 +46,8 @@ SKETCH_BITS = 2048
 GROUPS_PER_LEADER = 1024
 #: Members of a bucket's largest component that every member outside it is compared with in one round.
 PARTNERS = 2
+#: Members of one bucket that a task compares with all others of the bucket at once.
+ASKING_TOGETHER = 4096
 #: Shingles that are sampled together; their hashes stay in a core's cache.
 SAMPLED_TOGETHER = 1 << 15
 
@@ -172,6 +174,41 @@ def signatures(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(sign, schema)
 
 
+@dataclass(frozen=True)
+class _Sketched:
+    """Members of a bucket with their component and sketch, as arrays."""
+
+    ids: np.ndarray
+    components: np.ndarray
+    most_bits: np.ndarray
+    sketches: np.ndarray
+
+    @staticmethod
+    def none() -> _Sketched:
+        ids = np.empty(0, np.int64)
+        return _Sketched(ids, ids, ids, np.empty((0, SKETCH_BITS // 64), np.uint64))
+
+    @staticmethod
+    def of(batch: pa.RecordBatch) -> _Sketched:
+        sketches = batch.column("sketch").flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+        return _Sketched(*(batch.column(c).to_numpy() for c in ("id", "component", "most_bits")), sketches)
+
+    def rows(self, start: int, end: int) -> _Sketched:
+        return _Sketched(*(column[start:end] for column in vars(self).values()))
+
+    def joined(self, other: _Sketched) -> _Sketched:
+        return _Sketched(*(np.concatenate(columns) for columns in zip(vars(self).values(), vars(other).values())))
+
+    def agreeing(self, others: _Sketched) -> np.ndarray:
+        """Ids (two rows) of all pairs with ``others`` in different components whose sketches agree."""
+        found = [np.empty((2, 0), np.int64)]
+        for i in range(len(others.ids) if len(self.ids) else 0):
+            differ = np.bitwise_count(self.sketches ^ others.sketches[i]).sum(axis=1, dtype=np.int32)
+            near = (differ <= np.maximum(self.most_bits, others.most_bits[i])) & (self.components != others.components[i])
+            found.append(np.stack([self.ids[near], np.full(np.count_nonzero(near), others.ids[i])]))
+        return np.concatenate(found, axis=1)
+
+
 def _sketches_agree(one: str, other: str) -> Column:
     """Whether two sketched sets differ in no more bits than the larger one allows."""
     words = [F.bit_count(F.get(f"{one}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{other}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
@@ -235,15 +272,41 @@ def _partner_pairs(open_buckets: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(open_buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of one bucket in different components whose sketches agree, each from the first band they share."""
-    sketched = open_buckets.join(sketches, "id")
-    one, other = sketched.where(F.col("component") != F.col("largest")).alias("one"), sketched.alias("other")
-    pairs = one.join(other, "bucket").where(
-        (F.col("one.component") != F.col("other.component"))
-        & _sketches_agree("one", "other")
-        & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("bucket"))
+    """All pairs of one bucket in different components whose sketches agree.
+
+    Members outside the bucket's largest component ask; every member answers.
+    The asking members of a large bucket are dealt over parts, and a part
+    compares its bit matrix with the answering members as they stream by.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, asking = None, _Sketched.none()
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "part")])
+            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            members, asks = _Sketched.of(batch), batch.column("asks").to_numpy(zero_copy_only=False)
+            found = [np.empty((2, 0), np.int64)]
+            for start, end in pairwise([*starts, batch.num_rows]):
+                if group != (key := tuple(keys[:, start])):
+                    group, asking = key, _Sketched.none()
+                answers = start + int(np.count_nonzero(asks[start:end]))
+                asking = asking.joined(members.rows(start, answers))
+                found.append(asking.agreeing(members.rows(answers, end)))
+            one, other = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
+
+    outside = F.col("component") != F.col("largest")
+    parts = open_buckets.groupBy("bucket").agg(F.ceil(F.count_if(outside) / ASKING_TOGETHER).cast("int").alias("parts"))
+    members = open_buckets.join(cut_lineage(parts), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    roles = F.array(F.struct(F.lit(True).alias("asks"), F.array("own").alias("parts")))
+    answer = F.array(F.struct(F.lit(False).alias("asks"), F.sequence(F.lit(0), F.col("parts") - 1).alias("parts")))
+    dealt = (
+        members.select("bucket", "id", "component", F.explode(F.when(outside, F.concat(roles, answer)).otherwise(answer)).alias("role"))
+        .select("bucket", "id", "component", "role.asks", F.explode("role.parts").alias("part"))
+        .join(sketches.select("id", "sketch", "most_bits"), "id")
     )
-    return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+    groups = dealt.repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("asks").desc())
+    return groups.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _components(texts: DataFrame, members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:

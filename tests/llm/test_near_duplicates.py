@@ -50,8 +50,9 @@ def _corpus(seed):
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("like", [nd.Similarity(3, 85), nd.Similarity()])
-def test_groups_match_brute_force(spark, like):
+@pytest.mark.parametrize("like, together", [(nd.Similarity(3, 85), 2), (nd.Similarity(), nd.ASKING_TOGETHER)])
+def test_groups_match_brute_force(spark, monkeypatch, like, together):
+    monkeypatch.setattr(nd, "ASKING_TOGETHER", together)
     rows = _corpus(like.percent)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, component_id string")
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicate_groups(docs, like).collect()}
@@ -78,3 +79,17 @@ def test_sketches_of_long_documents_at_the_limit_agree():
         missed += int(np.bitwise_count((one ^ other).view(np.uint64)).sum()) > most
     assert missed <= 1
     assert most < 950  # sketches of unrelated documents differ in about 1024 bits
+
+
+def test_remaining_pairs_are_those_of_different_components(spark):
+    rng = np.random.default_rng(4)
+    like, base = nd.Similarity(), rng.integers(0, 1 << 64, 300, np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(300) > 0.06], rng.integers(0, 1 << 64, 15, np.uint64)])) for _ in range(40)]
+    sketches, bits = nd._odd_sketches(sets), nd._most_bits(np.array([len(s) for s in sets]), like)
+    component = [i // 2 for i in range(40)]
+    members = spark.createDataFrame([(b, i, component[i], 0) for b in (1, 2) for i in range(40)], "bucket long, id long, component long, largest long")
+    table = spark.createDataFrame([(i, sketches[i].tolist(), int(bits[i])) for i in range(40)], "id long, sketch array<long>, most_bits int")
+    got = {(r.a, r.b) for r in nd._remaining_pairs(members, table).collect()}
+    differ = np.bitwise_count(sketches.view(np.uint64)[:, None] ^ sketches.view(np.uint64)[None]).sum(axis=2)
+    expected = {(a, b) for a in range(40) for b in range(a + 1, 40) if a // 2 != b // 2 and differ[a, b] <= max(bits[a], bits[b])}
+    assert got == expected and got
