@@ -11,9 +11,9 @@ when their sets' intersection is at least a given share of their union.
 3. Classes that share a band meet in a bucket. Every member is first paired
    with the bucket's smallest id only. Members that the links so far leave
    outside their bucket's largest component are then paired with a few of its
-   members, until that adds no link. Only what is still apart after that is
-   paired in full. So no link that joins two components is lost, but a bucket
-   of near copies never yields all its pairs.
+   members. Only what is still apart after that is compared in full, in array
+   blocks. So no link that joins two components is lost, but a bucket of near
+   copies never yields all its pairs.
 4. The population count of two sketches' XOR estimates how many samples
    differ. Pairs well beyond the allowed difference are dropped.
 5. The other pairs are decided on the full sets of the whole texts. Texts
@@ -315,18 +315,15 @@ def _components(texts: DataFrame, members: DataFrame, sketches: DataFrame, like:
     tried = cut_lineage(_agreeing(firsts, sketches))
     links = cut_lineage(_confirmed(texts, tried, like))
     components = connected_components(links.toDF("src", "dst"))
-    grown = True
-    while grown:
-        open_buckets = _open_buckets(members, components)
-        pairs = cut_lineage(_agreeing(_partner_pairs(open_buckets), sketches).join(tried, ["a", "b"], "left_anti"))
+    # Only then is every member outside its bucket's largest component compared with all others.
+    for pairs_of in (lambda opened: _agreeing(_partner_pairs(opened), sketches), lambda opened: _remaining_pairs(opened, sketches)):
+        pairs = cut_lineage(pairs_of(_open_buckets(members, components)).join(tried, ["a", "b"], "left_anti"))
         found = cut_lineage(_confirmed(texts, pairs, like))
-        tried, grown = tried.unionAll(pairs), not found.isEmpty()
-        if grown:
+        if not found.isEmpty():
             links = links.unionAll(found)
             components = connected_components(links.toDF("src", "dst"))
-    rest = cut_lineage(_remaining_pairs(open_buckets, sketches).join(tried, ["a", "b"], "left_anti"))
-    found = cut_lineage(_confirmed(texts, rest, like))
-    return components if found.isEmpty() else connected_components(links.unionAll(found).toDF("src", "dst"))
+        tried = tried.unionAll(pairs)
+    return components
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:

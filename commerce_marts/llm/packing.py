@@ -37,7 +37,8 @@ from commerce_marts.session import cut_lineage
 SEQUENCE_LENGTH = 2048
 BLOCK_PIECES = 1_000_000
 
-_WORD = re.compile(r"[^ \t\n\r]+")
+#: Words between blanks; letters and digits before a punctuation mark are a word of their own.
+_WORD = re.compile(r"""[^\W_]++(?=[!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~])|[^ \t\n\r]+""")
 #: Words whose ids a task remembers, and the longest of them in characters: about 200 MB at most.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40

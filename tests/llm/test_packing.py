@@ -17,7 +17,8 @@ BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 ODD_TEXTS = [
     None, "", " \n\t", "a \n\n  b", "\x1c!\x1c a !\x1c\x1c", "Σας ΟΔΟΣ Σ", "é ́x <|startoftext|> <|endoftext|>",
-    "　a　b\xa0 c \xa0d", "don't 's x's 's", "ﬁ ① ﷺ", "\x00a \x00", "a\x85b \x85 c", "日本語 の テキスト 12", "same", "same", "x" * 30_000,
+    "　a　b\xa0 c \xa0d", "don't 's x's 's", "ﬁ ① ﷺ", "\x00a \x00", "a\x85b \x85 c", "日本語 の テキスト 12", "same", "same",
+    "ΟΔΟΣ, e\u0301. e.\u0301 x=\u0338y isn't. 12,5-'s a_b <|startoftext|>. ½! ²# 五% a\u200d?", "x" * 30_000,
 ]
 
 
