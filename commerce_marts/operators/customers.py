@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from commerce_marts.config import RunConfig
 from commerce_marts.functions.expressions import MONEY_SUM, days_between, dec, exact_mean, labels
-from commerce_marts.operators.ranking import SortKey, approx_ntiles, exact_ntiles
+from commerce_marts.operators.ranking import SortKey, ntiles
 from commerce_marts.session import cut_lineage
 
 
@@ -155,8 +155,7 @@ CLV_DECILE_ORDER = (("clv_decile", (SortKey("lifetime_value"), SortKey("customer
 def rfm_scores(summary: DataFrame, approximate: bool = False) -> DataFrame:
     """customer_id and the three global quintile scores."""
     base = summary.select("customer_id", "days_since_last_order", "total_orders", "lifetime_value")
-    scorer = approx_ntiles if approximate else exact_ntiles
-    scored = scorer(base, RFM_ORDERS, 5)
+    scored = ntiles(base, RFM_ORDERS, 5, tolerance=0.005 if approximate else 0)
     return scored.select("customer_id", "recency_score", "frequency_score", "monetary_score")
 
 
@@ -189,7 +188,7 @@ def dim_customers(summary: DataFrame) -> DataFrame:
 
 def clv_deciles(summary: DataFrame) -> DataFrame:
     base = summary.select("customer_id", "lifetime_value")
-    return exact_ntiles(base, CLV_DECILE_ORDER, 10)
+    return ntiles(base, CLV_DECILE_ORDER, 10)
 
 
 def predicted_clv_columns() -> list[F.Column]:

@@ -1,15 +1,14 @@
-"""Global ranking without a single-partition window.
-
-``ntile`` over an unpartitioned window moves every row into one task. The
-exact version here range-partitions the rows by the full sort key (which
-must be a total order, so ties are broken by an id), numbers rows inside
-each range, materialises that once in the checkpoint folder so the ranges
-cannot be re-sampled, and adds the row counts of earlier ranges. Only the
-per-range counts (one row per partition) are broadcast.
-
-The approximate version draws a bounded sample of sort keys, takes the
-group boundaries from it and assigns groups with a map-only comparison:
-no shuffle of the ranked rows at all.
+"""Global quantile groups without a sort and without a single-partition window.
+
+``ntile`` over an unpartitioned window moves every row into one task. Here only
+the rows at which the groups start are looked for, all at once: one pass
+counts the rows in each of some thousand ranges of the sort key, the next pass
+divides the ranges in which a group starts, and so on until each start is
+known. Equal keys are told apart by the second key in the same way. A last
+pass without a shuffle compares each row with the starts.
+
+A pass hands on ``RANGES`` counts at most for each group start, however many
+rows there are, and the number of passes depends on the width of the keys only.
 """
 
 from __future__ import annotations
@@ -17,119 +16,118 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from commerce_marts.functions.expressions import ntile_of_rank
 from commerce_marts.session import cut_lineage
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+#: Ranges that a pass divides a range of keys into.
+RANGES = 1024
+#: Stands for NULL, below every key.
+LOWEST = -(1 << 61)
 
 
 @dataclass(frozen=True)
 class SortKey:
-    """One component of a ranking order."""
+    """One component of a ranking order: a column of whole numbers or decimals that fit a long without their point."""
 
     column: str
     ascending: bool = True
 
-    def order(self) -> Column:
-        return F.col(self.column).asc_nulls_first() if self.ascending else F.col(self.column).desc_nulls_last()
+    def place(self, df: DataFrame) -> Column:
+        """The value as a long that rises along the order; NULL comes first ascending and last descending."""
+        kind = df.schema[self.column].dataType
+        scale = kind.scale if isinstance(kind, T.DecimalType) else 0
+        value = F.coalesce((F.col(self.column) * 10**scale).cast("long"), F.lit(LOWEST))
+        return value if self.ascending else -value
 
 
-def global_positions(df: DataFrame, keys: Sequence[SortKey], out: str, num_partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in the global order ``keys``,
-    and ``_n``: the number of rows. ``keys`` must order rows totally."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [k.order() for k in keys]
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    ranged = cut_lineage(ranged)
-    located = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
-    )
-    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy()).alias("_n"),
-    )
-    return (
-        located.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, F.col("_before") + F.col("_local"))
-        .drop("_pid", "_mid", "_local", "_before")
-    )
-
-
-def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[SortKey]]], k: int, num_partitions: int | None = None) -> DataFrame:
-    """Add one ``ntile(k)`` column per (name, order) in ``specs``, computed globally.
+@dataclass(frozen=True)
+class _Range:
+    """Rows of one order whose key lies from ``low`` to ``high``; ``before`` rows precede them.
 
-    The input is materialised once first, so the rankings (each a range
-    sort) read a stored table instead of recomputing the input's lineage.
+    The key is the first one, or the second one among the rows whose first key is ``tied``.
     """
-    result = cut_lineage(df)
-    for name, keys in specs:
-        result = global_positions(result, keys, "_rank", num_partitions)
-        result = result.withColumn(name, ntile_of_rank(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
-    return result
-
-
-# ------------------------------------------------------------ approximate
-
-SAMPLE_TARGET = 200_000
-
-
-def _boundaries(df: DataFrame, keys: Sequence[SortKey], k: int, n: int, seed: int) -> list[tuple]:
-    """Sort keys at which groups 2..k start, read from a bounded random sample."""
-    cols = [k_.column for k_ in keys]
-    fraction = min(1.0, SAMPLE_TARGET / max(n, 1))
-    sample = df.select(*cols)
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
-    rows = sample.orderBy(*[k_.order() for k_ in keys]).limit(4 * SAMPLE_TARGET).collect()
-    s = len(rows)
-    if s == 0:
-        return []
-    q, m = divmod(n, k)
-    bounds = []
-    for g in range(1, k):
-        start = g * q + min(g, m)  # rows before group g + 1
-        idx = min(s - 1, int(round(start / n * s)))
-        bounds.append(tuple(rows[idx]))
-    return bounds
-
-
-def _at_or_after(keys: Sequence[SortKey], bound: tuple) -> Column:
-    """Row's key >= ``bound`` in the order ``keys`` (lexicographic)."""
-    result = F.lit(True)
-    for key, value in reversed(list(zip(keys, bound))):
-        c = F.col(key.column)
-        lit = F.lit(value)
-        after = (c > lit) if key.ascending else (c < lit)
-        result = after | ((c == lit) & result)
-    return F.coalesce(result, F.lit(False))
-
-
-def approx_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[SortKey]]], k: int, seed: int = 17) -> DataFrame:
-    """Add one approximate ``ntile(k)`` column per spec from sampled boundaries.
-
-    Each row's group is that of a position within about 1/sqrt(SAMPLE_TARGET)
-    of n from its exact position; when the table holds fewer rows than the
-    sample target, the sample is the whole table and groups are exact.
+
+    order: int
+    low: int
+    high: int
+    before: int = 0
+    tied: int | None = None
+
+    def part(self) -> Column:
+        """The number of the part a row falls into, NULL outside the range."""
+        first, key = f"first_{self.order}", f"first_{self.order}" if self.tied is None else f"second_{self.order}"
+        inside = F.col(key).between(self.low, self.high)
+        if self.tied is not None:
+            inside &= F.col(first) == self.tied
+        width = (self.high - self.low) // RANGES + 1
+        return F.when(inside, F.expr(f"({key} - ({self.low})) div {width}"))
+
+
+def _counted(rows: DataFrame, ranges: list[_Range]) -> dict[_Range, list]:
+    """For each range its non-empty parts in order: rows, and the lowest and highest keys."""
+    parts = [
+        F.when(r.part().isNotNull(), F.struct(F.lit(i).alias("range"), r.part().alias("part"),
+                                              F.col(f"first_{r.order}").alias("first"), F.col(f"second_{r.order}").alias("second")))
+        for i, r in enumerate(ranges)
+    ]
+    counts = (
+        rows.select(F.explode(F.array_compact(F.array(*parts))).alias("p"))
+        .groupBy("p.range", "p.part")
+        .agg(F.count(F.lit(1)).alias("rows"), *(f(f"p.{c}").alias(f"{f.__name__}_{c}") for c in ("first", "second") for f in (F.min, F.max)))
+    )
+    found: dict[_Range, list] = {r: [] for r in ranges}
+    for row in sorted(counts.collect(), key=lambda c: (c["range"], c["part"])):
+        found[ranges[row["range"]]].append(row)
+    return found
+
+
+def _start(span: _Range, parts: list, position: int, tolerated: int) -> tuple[int, int] | _Range:
+    """The keys at which the row at ``position`` is found, or the smaller range that holds it."""
+    before = span.before
+    for part in parts:
+        if position < before + part.rows:
+            break
+        before += part.rows
+    known = position == before or part.rows <= tolerated
+    if span.tied is not None:
+        if known or part.min_second == part.max_second:
+            return span.tied, part.min_second
+        return _Range(span.order, part.min_second, part.max_second, before, span.tied)
+    if known:
+        return part.min_first, -(1 << 62)
+    if part.min_first == part.max_first:
+        return _Range(span.order, part.min_second, part.max_second, before, part.min_first)
+    return _Range(span.order, part.min_first, part.max_first, before)
+
+
+def ntiles(df: DataFrame, specs: Sequence[tuple[str, tuple[SortKey, SortKey]]], k: int, tolerance: float = 0.0) -> DataFrame:
+    """Add one ``ntile(k)`` column per (name, order) in ``specs``, computed over all rows.
+
+    The two keys of an order must tell all rows apart. With a ``tolerance``, a
+    group may start up to that share of all rows early, which saves passes.
+    The input is stored once first, as every pass reads it.
     """
-    df = cut_lineage(df)
-    n = df.count()
-    result = df
-    for name, keys in specs:
-        bounds = _boundaries(df, keys, k, n, seed)
-        tile = F.lit(1)
-        for b in bounds:
-            tile = tile + _at_or_after(keys, b).cast("int")
-        result = result.withColumn(name, tile.cast("int"))
-    return result
+    stored = cut_lineage(df)
+    keys = [
+        key.place(df).alias(f"{name}_{i}") for i, (_, order) in enumerate(specs) for name, key in zip(("first", "second"), order)
+    ]
+    rows = stored.select(*keys)
+    ends = [f(f"first_{i}") for i in range(len(specs)) for f in (F.min, F.max)]
+    n, *ends = rows.agg(F.count(F.lit(1)), *ends).first()
+    positions = [g * (n // k) + min(g, n % k) for g in range(1, min(n, k))]
+    starts: dict[tuple[int, int], tuple[int, int] | _Range] = {
+        (i, p): _Range(i, ends[2 * i], ends[2 * i + 1]) for i in range(len(specs)) for p in positions
+    }
+    while unknown := {at: span for at, span in starts.items() if isinstance(span, _Range)}:
+        parts = _counted(rows, list(dict.fromkeys(unknown.values())))
+        starts |= {at: _start(span, parts[span], at[1], int(tolerance * n)) for at, span in unknown.items()}
+
+    def group(i: int, order: tuple[SortKey, SortKey]) -> Column:
+        first, second = (key.place(df) for key in order)
+        reached = [(first > a) | ((first == a) & (second >= b)) for a, b in (starts[i, p] for p in positions)]
+        return sum((r.cast("int") for r in reached), F.lit(1))
+
+    return stored.select("*", *(group(i, order).alias(name) for i, (name, order) in enumerate(specs)))

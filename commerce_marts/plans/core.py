@@ -79,7 +79,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quintile scores from sampled global boundaries: a map-only pass, no shuffle of customers."""
+    """Quintile scores whose groups start within half a percent of all customers of their exact place."""
     return shaped(customer_ops.rfm_scores(Models(spark, data_dir).customer_summary, approximate=True), RFM_SCORES)
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from commerce_marts.operators import sequencing as S
 from commerce_marts.operators.identity import connected_components
-from commerce_marts.operators.ranking import SortKey, exact_ntiles
+from commerce_marts.operators.ranking import SortKey, ntiles
 
 
 def test_empty_ranking(spark):
     df = spark.createDataFrame([], "customer_id long, v long")
-    out = exact_ntiles(df, [("tile", (SortKey("v"), SortKey("customer_id")))], 5)
+    out = ntiles(df, [("tile", (SortKey("v"), SortKey("customer_id")))], 5)
     assert out.count() == 0 and "tile" in out.columns
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from commerce_marts.operators.ranking import SortKey, approx_ntiles, exact_ntiles
+from commerce_marts.operators.ranking import SortKey, ntiles
 
 
 def _customers(spark, n, seed=5):
@@ -26,7 +27,7 @@ def test_exact_ntiles_match_builtin(spark, n, k, parts):
         ("f", (SortKey("orders"), SortKey("customer_id"))),
         ("r", (SortKey("recency", ascending=False), SortKey("customer_id"))),
     ]
-    mine = {r.customer_id: (r.f, r.r) for r in exact_ntiles(df, specs, k, num_partitions=parts).collect()}
+    mine = {r.customer_id: (r.f, r.r) for r in ntiles(df.repartition(parts), specs, k).collect()}
     ref = df.select(
         "customer_id",
         F.ntile(k).over(Window.orderBy("orders", "customer_id")).alias("f"),
@@ -35,25 +36,35 @@ def test_exact_ntiles_match_builtin(spark, n, k, parts):
     assert mine == {r.customer_id: (r.f, r.r) for r in ref.collect()}
 
 
-def test_approx_ntiles_exact_when_sample_covers_table(spark):
-    df = _customers(spark, 500)
-    specs = [("f", (SortKey("orders"), SortKey("customer_id")))]
-    approx = {r.customer_id: r.f for r in approx_ntiles(df, specs, 5).collect()}
-    exact = {r.customer_id: r.f for r in exact_ntiles(df, specs, 5).collect()}
-    assert approx == exact
+def test_ties_nulls_negative_amounts_and_wide_ranges_match_builtin(spark):
+    rng = random.Random(8)
+    amounts = [None, None, Decimal("-3.50"), Decimal("0.00"), Decimal("12.25"), Decimal("90000000000000.01")]
+    rows = [(i * 10**12 - 7, rng.choice(amounts), rng.choice([None, 1, 2])) for i in range(700)]
+    df = spark.createDataFrame(rows, "customer_id long, value decimal(38,2), recency int")
+    specs = [("v", (SortKey("value"), SortKey("customer_id"))), ("r", (SortKey("recency", ascending=False), SortKey("customer_id")))]
+    expected = df.select(
+        "customer_id",
+        F.ntile(7).over(Window.orderBy("value", "customer_id")).alias("v"),
+        F.ntile(7).over(Window.orderBy(F.col("recency").desc(), "customer_id")).alias("r"),
+    )
+    assert sorted(ntiles(df, specs, 7).select("customer_id", "v", "r").collect()) == sorted(expected.collect())
+    assert ntiles(df.limit(0), specs, 7).count() == 0
+
 
+def test_no_shuffle_or_sort_of_the_ranked_rows(spark):
+    df = _customers(spark, 200)
+    plan = ntiles(df, [("f", (SortKey("orders"), SortKey("customer_id")))], 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
 
-def test_approx_ntiles_stay_within_tolerance_when_sampled(spark, monkeypatch):
-    from commerce_marts.operators import ranking
 
-    monkeypatch.setattr(ranking, "SAMPLE_TARGET", 20_000)
+def test_groups_start_within_the_tolerance(spark):
     n, k = 200_000, 5
     df = spark.range(1, n + 1).select(
         F.col("id").alias("customer_id"), (F.col("id") % 7).alias("orders")  # heavy ties, broken by id
     )
     specs = [("f", (SortKey("orders"), SortKey("customer_id")))]
-    approx = approx_ntiles(df, specs, k).withColumnRenamed("f", "a")
-    exact = exact_ntiles(df, specs, k).select("customer_id", F.col("f").alias("e"))
+    approx = ntiles(df, specs, k, tolerance=0.01).withColumnRenamed("f", "a")
+    exact = ntiles(df, specs, k).select("customer_id", F.col("f").alias("e"))
     pos = df.select(
         "customer_id", F.row_number().over(Window.orderBy("orders", "customer_id")).alias("p")
     )
