@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_batches, s
 from commerce_marts.operators.identity import identity_clusters
 from commerce_marts.plans.context import dataset_store
 from commerce_marts.plans.shape import shaped
+from commerce_marts.session import cut_lineage
 from commerce_marts.sources.raw import RAW_SCHEMAS, RawTables
 from commerce_marts.sources.sinks import TableStore
 
@@ -48,7 +49,7 @@ SNAPSHOT_PAYLOAD = ("id", "first_name", "last_name", "email", "created_at", "upd
 CUSTOMERS_AS_OF = dt.datetime(2023, 6, 30, 23, 59, 59)
 
 
-def _marker_key(t: dt.datetime) -> str:
+def _part_key(t: dt.datetime) -> str:
     return t.strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -58,79 +59,107 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 # ------------------------------------------------------------ customer history
 
-def _part_key(t: dt.datetime) -> str:
-    return _marker_key(t)
+# A stored history is a row of parts, one per applied batch. A part holds the versions that its batch closed, and
+# the open versions of those key partitions that the batch touched; a partition is current in its newest part.
+#: Key partitions of the open versions; a stored history keeps the number it began with.
+KEY_PARTITIONS = 8
+
+
+def _key_partition() -> Column:
+    return F.pmod(F.hash("id"), F.lit(KEY_PARTITIONS))
 
 
-def _stored_history(store: TableStore, name: str, upto: str | None = None) -> DataFrame | None:
-    """History as of the newest committed batch part (at or before ``upto``): every part's closed
-    versions plus the newest part's open versions."""
-    parts = [p for p in store.part_keys(name) if upto is None or p <= upto]
-    if not parts:
-        return None
-    closed = store.read_parts(name, keys=parts).where(~F.col("_open"))
-    latest = store.read_parts(name, keys=parts[-1:]).where(F.col("_open"))
-    return closed.unionByName(latest).drop("_open")
+def _open_folders(store: TableStore, name: str, parts: list[str]) -> dict[int, str]:
+    """For each key partition the folder with its current open versions."""
+    current = {}
+    for part in parts:
+        for partition, folder in store.partition_folders(f"{name}/part={part}", "_open=1").items():
+            current[int(partition)] = folder
+    return current
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    return spark.read.schema(SNAPSHOT).parquet(*folders) if folders else None
+
+
+def _stored_history(store: TableStore, name: str) -> DataFrame:
+    """All versions: those that any part closed, and the current open ones."""
+    parts = store.part_keys(name)
+    closed = [folder for part in parts for folder in store.partition_folders(f"{name}/part={part}", "_open=0").values()]
+    stored = _read_folders(store.spark, [*closed, *_open_folders(store, name, parts).values()])
+    return _empty(store.spark, SNAPSHOT) if stored is None else stored
+
+
+def _touched(rows: DataFrame, batch: str) -> list[tuple]:
+    """The key partitions whose keys each batch brings, as (batch, partition)."""
+    return [tuple(r) for r in rows.where(F.col("updated_at").isNotNull()).select(batch, _key_partition()).distinct().collect()]
+
+
+def _apply(rows: DataFrame, batch: str, touched: set[int], store: TableStore, name: str, part: str, current: dict[int, str]) -> None:
+    """Store as ``part`` what ``rows`` do to the history; only the partitions ``touched`` are read and written."""
+    open_versions = _read_folders(store.spark, [current[p] for p in sorted(touched) if p in current])
+    applied = shaped(history_ops.apply_batches(open_versions, rows, batch=batch, payload=SNAPSHOT_PAYLOAD), SNAPSHOT)
+    is_open = F.col("valid_to").isNull()
+    tagged = applied.withColumn("_open", is_open.cast("int")).withColumn("_partition", F.when(is_open, _key_partition()).otherwise(0))
+    store.append_part(name, part, tagged, partition_by=["_open", "_partition"])
+    current |= _open_folders(store, name, [part])
 
 
 def run_snapshot(extracts: DataFrame, store: TableStore, name: str = "customers_snapshot",
                  batches_per_commit: int = 1) -> DataFrame:
     """Apply every not-yet-applied extract batch, in batch order, to the stored history.
 
-    Each commit writes one part keyed by its last batch: the versions that
-    batch closed and the full set of open versions. A batch therefore costs
-    work in proportion to the open versions and the batch, not to the whole
-    history. The committed parts record progress: a restart resumes after
-    the newest one, and re-running a batch rebuilds its part from the parts
-    before it, so it changes nothing.
+    A batch costs work in proportion to the key partitions it touches. Its
+    part is committed as a whole and no earlier file changes, so a stopped run
+    resumes after the newest committed part, and re-applying a batch changes
+    nothing.
     """
     batch_times = [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     done = store.part_keys(name)
-    last = done[-1] if done else None
-    pending = [b for b in batch_times if last is None or _part_key(b) > last]
+    pending = [b for b in batch_times if not done or _part_key(b) > done[-1]]
+    current = _open_folders(store, name, done)
+    touched = _touched(extracts.where(F.col("extracted_at") >= pending[0]), "extracted_at") if pending else []
     for i in range(0, len(pending), batches_per_commit):
         group = pending[i : i + batches_per_commit]
-        open_versions = None
-        if last is not None:
-            open_versions = store.read_parts(name, keys=[last]).where(F.col("_open")).drop("_open")
         rows = extracts.where(F.col("extracted_at").isin(*group))
-        applied = shaped(history_ops.apply_batches(open_versions, rows, payload=SNAPSHOT_PAYLOAD), SNAPSHOT)
-        last = _part_key(group[-1])
-        store.append_part(name, last, applied.withColumn("_open", F.col("valid_to").isNull()))
-    history = _stored_history(store, name)
-    if history is None:
-        return _empty(extracts.sparkSession, SNAPSHOT)
-    return history
+        _apply(rows, "extracted_at", {p for b, p in touched if b in group}, store, name, _part_key(group[-1]), current)
+    return _stored_history(store, name)
 
 
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of customer records from the monthly change batches, applied in order."""
     extracts = RawTables(spark, data_dir).customer_extracts
-    return shaped(run_snapshot(extracts, dataset_store(spark, data_dir)), SNAPSHOT)
+    return shaped(run_snapshot(extracts, dataset_store(spark, data_dir), "customers_by_key"), SNAPSHOT)
 
 
 def apply_source(source: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Bring a stored history up to date from the source table, which has no batch time; returns the history.
 
-    The commit's key extends that of the part it builds on, so it sorts after
-    it and before every later batch. An unchanged source changes nothing.
+    Only rows newer than the open version of their key are applied, so an
+    unchanged source stores nothing. The commit's key extends that of the part
+    it builds on, so it sorts after it and before every later batch.
     """
     parts = store.part_keys(name)
-    open_versions = store.read_parts(name, keys=parts[-1:]).where(F.col("_open")).drop("_open") if parts else None
-    rows = source.select(*SNAPSHOT_PAYLOAD, F.col("updated_at").alias("_changed_at"))
-    applied = shaped(
-        history_ops.apply_batches(open_versions, rows, batch="_changed_at", payload=SNAPSHOT_PAYLOAD), SNAPSHOT
-    )
-    batch, _, runs = (parts[-1] if parts else "0").partition("-")
-    store.append_part(name, f"{batch}-{int(runs or 0) + 1:09d}", applied.withColumn("_open", F.col("valid_to").isNull()))
+    current = _open_folders(store, name, parts)
+    rows = source.select(*SNAPSHOT_PAYLOAD, F.col("updated_at").alias("_changed_at")).where(F.col("updated_at").isNotNull())
+    known = _read_folders(store.spark, list(current.values()))
+    if known is not None:
+        stored_at = known.select("id", F.col("updated_at").alias("_stored_at"))
+        newer = F.col("_stored_at").isNull() | (F.col("updated_at") > F.col("_stored_at"))
+        rows = rows.join(stored_at, "id", "left").where(newer).drop("_stored_at")
+    rows = cut_lineage(rows.withColumn("_all", F.lit(0)))
+    touched = {p for _, p in _touched(rows, "_all")}
+    if touched:
+        batch, _, runs = (parts[-1] if parts else "0").partition("-")
+        _apply(rows, "_changed_at", touched, store, name, f"{batch}-{int(runs or 0) + 1:09d}", current)
     return _stored_history(store, name)
 
 
 def snapshot_source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of customer records from all change batches and then the customer table itself."""
     raw, store = RawTables(spark, data_dir), dataset_store(spark, data_dir)
-    run_snapshot(raw.customer_extracts, store, "customer_history", batches_per_commit=100)
-    return shaped(apply_source(raw.customers, store, "customer_history"), SNAPSHOT)
+    run_snapshot(raw.customer_extracts, store, "customer_history_by_key", batches_per_commit=100)
+    return shaped(apply_source(raw.customers, store, "customer_history_by_key"), SNAPSHOT)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

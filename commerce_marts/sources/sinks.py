@@ -105,9 +105,14 @@ class TableStore:
         return self.spark.read.parquet(self.current_path(name))
 
     # append-only tables: one committed part per input batch
-    def append_part(self, name: str, part: str, df: DataFrame) -> str:
+    def append_part(self, name: str, part: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as part ``part`` of the append-only table ``name``; rewriting a part adds a version."""
-        return self.write(f"{name}/part={part}", df)
+        return self.write(f"{name}/part={part}", df, partition_by)
+
+    def partition_folders(self, name: str, within: str) -> dict[str, str]:
+        """The partition values below folder ``within`` of the current version of ``name``, with their folders."""
+        base = f"{self.current_path(name)}/{within}"
+        return {child.partition("=")[2]: f"{base}/{child}" for child in self._fs.children(base) if "=" in child}
 
     def part_keys(self, name: str) -> list[str]:
         """Keys of the committed parts of ``name``, in ascending order."""

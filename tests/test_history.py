@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
 
 from commerce_marts.operators import history as H
-from commerce_marts.plans.history import SNAPSHOT, SNAPSHOT_PAYLOAD, run_snapshot
+from commerce_marts.plans.history import KEY_PARTITIONS, SNAPSHOT, SNAPSHOT_PAYLOAD, apply_source, run_snapshot
 from commerce_marts.plans.shape import shaped
 from commerce_marts.sources.sinks import TableStore
 
@@ -73,6 +74,54 @@ def test_job_resumes_after_last_recorded_batch(spark):
     assert _rows(again) == _rows(resumed)
 
 
+def _open_files(root):
+    """Files with open versions and when they were written, by key partition, newest part first."""
+    files = {}
+    for path in sorted(pathlib.Path(root).rglob("_open=1/_partition=*/*.parquet"), reverse=True):
+        files.setdefault(path.parent.name, []).append((str(path), path.stat().st_mtime_ns))
+    return files
+
+
+def test_small_batch_leaves_other_key_partitions_as_they_are(spark):
+    first = [(i, "a", "x", None, None, U(2024, 1, 1), B1) for i in range(500)]
+    df = spark.createDataFrame([*first, (7, "a", "y", None, None, U(2024, 1, 20), B2), (8, "a", "y", None, None, None, B2)], DDL)
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    store = TableStore(spark, root)
+    run_snapshot(df.where(F.col("extracted_at") == B1), store)
+    before = _open_files(root)
+    history = run_snapshot(df, store)
+    after = _open_files(root)
+    assert len(before) == KEY_PARTITIONS
+    assert len([p for p in before if after[p] != before[p]]) == 1
+    assert _rows(history) == _rows(shaped(H.apply_batches(None, df, payload=SNAPSHOT_PAYLOAD), SNAPSHOT))
+
+
+def test_part_without_commit_marker_is_written_again(spark):
+    df = spark.createDataFrame(ROWS, DDL)
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    store = TableStore(spark, root)
+    expected = _rows(run_snapshot(df, store))
+    newest = max(pathlib.Path(root).rglob("_SUCCESS"), key=lambda p: p.parent.parent.name)
+    newest.unlink()  # as if the last batch had been stopped while it was written
+    assert len(store.part_keys("customers_snapshot")) == 2
+    assert _rows(run_snapshot(df, store)) == expected
+
+
+def test_source_is_applied_once(spark):
+    df = spark.createDataFrame(ROWS, DDL)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="snapshot-"))
+    source = df.where((F.col("extracted_at") == B3) & (F.col("id") == 3)).dropDuplicates().drop("extracted_at").unionAll(
+        spark.createDataFrame([(1, "a", "new", None, None, U(2024, 5, 1)), (2, "b", "old", None, None, None)], DDL.rsplit(",", 1)[0])
+    )
+    run_snapshot(df, store)
+    once = _rows(apply_source(source, store, "customers_snapshot"))
+    assert (1, "y", "a", U(2024, 1, 15), U(2024, 5, 1)) in once and (1, "new", "a", U(2024, 5, 1), None) in once
+    parts = store.part_keys("customers_snapshot")
+    assert _rows(apply_source(source, store, "customers_snapshot")) == once and store.part_keys("customers_snapshot") == parts
+    alone = apply_source(source, TableStore(spark, tempfile.mkdtemp(prefix="snapshot-")), "customers_snapshot")
+    assert [r[0] for r in _rows(alone)] == [1, 3]
+
+
 def test_version_as_of(spark):
     df = spark.createDataFrame(ROWS, DDL)
     hist = H.apply_batches(None, df, payload=SNAPSHOT_PAYLOAD)
