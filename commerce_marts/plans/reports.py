@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.operators import activity as activity_ops
 from commerce_marts.operators import revenue as revenue_ops
 from commerce_marts.operators.sampling import bernoulli_sample
-from commerce_marts.plans.context import Models
+from commerce_marts.plans.context import Models, dataset_store
 from commerce_marts.plans.shape import shaped
 from commerce_marts.sources.seeds import read_calendar
 
@@ -26,6 +27,7 @@ DAILY_REVENUE_CALENDAR = (
 )
 APPROX_MONTHLY_ACTIVE = "order_month date, approx_customers double"
 APPROX_QUANTILES = "order_month date, orders bigint, p50 double, p90 double, p99 double"
+ACTIVE_BY_SPAN = "first_month date, last_month date, active_customers bigint"
 SAMPLE_ORDERS = "order_id bigint, order_status string"
 
 # Share of each status stratum kept for manual audit, and the seed that fixes the draw.
@@ -122,3 +124,11 @@ def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: delivered orders, mean and longest days from placement to delivery, share within a week."""
     m = Models(spark, data_dir)
     return shaped(revenue_ops.fulfilment_times(m.orders, m.raw.orders), FULFILMENT_TIMES)
+
+
+def active_customers_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct buying customers of every span of months, from the stored monthly activity."""
+    m, store = Models(spark, data_dir), dataset_store(spark, data_dir)
+    store.write("monthly_activity", activity_ops.monthly_activity(m.orders, m.customers))
+    spans = activity_ops.active_by_span(store.read("monthly_activity"), m.cfg.start_date, m.cfg.as_of)
+    return shaped(spans, ACTIVE_BY_SPAN)
