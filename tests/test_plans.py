@@ -24,12 +24,10 @@ def test_no_python_evaluation(models, name):
 
 
 def test_customer_scores_avoid_single_partition_windows(models):
-    """The only single-partition exchange allowed gathers the per-range row counts (one row per range)."""
-    lines = plan_text(customer_ops.dim_customers(models.customer_summary)).splitlines()
-    gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-    assert gathered
-    for i in gathered:
-        assert "keys=[_pid" in lines[i + 1], lines[i : i + 2]
+    """The scores need neither a single partition nor a range sort."""
+    plan = plan_text(customer_ops.dim_customers(models.customer_summary))
+    assert "Exchange SinglePartition" not in plan
+    assert "rangepartitioning" not in plan
 
 
 def test_filters_reach_the_order_scan(models):
