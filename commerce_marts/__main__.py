@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     if args.command == "build":
         models = Models(spark, args.data, cfg=DATASET_CONFIG.with_as_of(args.as_of))
-        for name, materialization, rows in build.build_all(models, warehouse(spark)):
+        for name, materialization, rows in build.build_all(models, warehouse(spark, args.data)):
             print(f"{name:28s} {materialization:6s} {rows}")
         return 0
     if args.command == "test":

@@ -1,8 +1,10 @@
 """Data assertions: violation listings and per-rule failure reports.
 
 A rule set over one table is evaluated with as few passes as the rules
-allow: all ``not_null`` and ``between`` rules of a table share one
-aggregation of ``count_if`` terms; each ``unique`` and ``accepted_values``
+allow: all rules that a row breaks by itself share one aggregation of
+``count_if`` terms. When the table is written in the same job, these counts
+are taken while its rows pass by (``watched``), and the stored table isn't
+read again for them. Each ``unique`` and ``accepted_values``
 rule is one ``groupBy`` on its column (partial aggregation keeps a heavily
 repeated value from reaching one task whole); each ``relationships`` rule
 is one left-anti join against the de-duplicated parent keys. Violations
@@ -12,27 +14,31 @@ stay on the executors; only the counts come back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One declared assertion on a column of a table."""
+    """One declared assertion on a column of a table.
+
+    With ``positive_where``, the value must be above zero in all rows where that column is true.
+    """
 
     table: str
     column: str
-    test: str  # not_null | unique | accepted_values | relationships | between
+    test: str  # not_null | unique | accepted_values | relationships | between, or the name of a positive_where rule
     values: tuple = ()
     low: float | int | None = None
     high: float | int | None = None
     parent: str | None = None
     parent_column: str | None = None
+    positive_where: str | None = None
 
 
 REPORT_SCHEMA = T.StructType([
@@ -108,6 +114,20 @@ def metric_range_violations(df: DataFrame, key_columns: Sequence[str], ranges: d
     )
 
 
+def breaks_by_itself(r: Rule) -> Column | None:
+    """Whether a row breaks the rule (null: no), or None if that depends on other rows."""
+    c = F.col(r.column)
+    if r.test == "not_null":
+        return c.isNull()
+    if r.test == "between":
+        return (c < F.lit(r.low)) | (c > F.lit(r.high))
+    if r.test == "accepted_values":
+        return ~c.isin(*r.values)
+    if r.positive_where is not None:
+        return F.col(r.positive_where) & (c.isNull() | (c <= 0))
+    return None
+
+
 def failing_rows(tables: dict[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
     """Rows of ``table`` with all their columns, once per rule they break: column_name, test_name, failing_value."""
     df = tables[table]
@@ -121,13 +141,9 @@ def failing_rows(tables: dict[str, DataFrame], table: str, rules: Sequence[Rule]
     on_own_row = []
     parts = []
     for r in rules:
-        c = F.col(r.column)
-        if r.test == "not_null":
-            on_own_row.append(F.when(c.isNull(), broken(r)))
-        elif r.test == "between":
-            on_own_row.append(F.when((c < F.lit(r.low)) | (c > F.lit(r.high)), broken(r)))
-        elif r.test == "accepted_values":
-            on_own_row.append(F.when(~c.isin(*r.values), broken(r)))
+        breaks = breaks_by_itself(r)
+        if breaks is not None:
+            on_own_row.append(F.when(breaks, broken(r)))
         elif r.test == "unique":
             repeated = duplicate_values(df.select(r.column), r.column).select(r.column)
             parts.append(df.join(repeated, r.column, "left_semi").select(*df.columns, broken(r).alias("_broken")))
@@ -139,27 +155,48 @@ def failing_rows(tables: dict[str, DataFrame], table: str, rules: Sequence[Rule]
 
 # ------------------------------------------------------------ failure counts
 
-def _scan_counts(df: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, F.Column]]:
-    terms = []
-    for r in rules:
-        c = F.col(r.column)
-        if r.test == "not_null":
-            terms.append((r, F.count_if(c.isNull())))
-        elif r.test == "between":
-            terms.append((r, F.count_if(c.isNotNull() & ((c < F.lit(r.low)) | (c > F.lit(r.high))))))
-    return terms
+def _row_counts(rules: Sequence[Rule]) -> list[tuple[Rule, Column]]:
+    """The number of failing rows for each rule that a row breaks by itself."""
+    return [(r, F.count_if(breaks)) for r in rules if (breaks := breaks_by_itself(r)) is not None]
+
+
+def watched(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Observation]:
+    """``df`` whose rows and failing rows are counted while it is written, and the counts to come.
+
+    Write the returned frame as it is: Spark adds up the counts of tasks that
+    committed, so a task that is run again counts once.
+    """
+    seen = Observation()
+    counts = [count.alias(f"c{i}") for i, (_, count) in enumerate(_row_counts(rules))]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), seen
+
+
+def known_failures(seen: Observation, rules: Sequence[Rule]) -> dict[Rule, int]:
+    """Failures of the watched rules, after the write.
+
+    An ``accepted_values`` rule counts values, not rows, so it is known only where no row failed.
+    """
+    found = {r: seen.get[f"c{i}"] for i, (r, _) in enumerate(_row_counts(rules))}
+    return {r: n for r, n in found.items() if r.test != "accepted_values" or n == 0}
+
 
+def evaluate(tables: dict[str, DataFrame], rules: Sequence[Rule], known: Mapping[Rule, int] | None = None) -> DataFrame:
+    """One report row per rule: table, column, test, failures and pass/fail status.
 
-def evaluate(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One report row per rule: table, column, test, failures and pass/fail status."""
+    Rules in ``known`` are reported with the failures given there; their tables aren't read for them.
+    """
+    known = known or {}
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        by_table.setdefault(r.table, []).append(r)
+        if r not in known:
+            by_table.setdefault(r.table, []).append(r)
     spark = next(iter(tables.values())).sparkSession
+    if counted := [(r.table, r.column, r.test, known[r]) for r in rules if r in known]:
+        parts.append(spark.createDataFrame(counted, T.StructType(REPORT_SCHEMA.fields[:4])))
     for table, trs in by_table.items():
         df = tables[table]
-        scan = _scan_counts(df, trs)
+        scan = [(r, count) for r, count in _row_counts(trs) if r.test != "accepted_values"]
         if scan:
             counts = df.agg(*[term.alias(f"c{i}") for i, (_, term) in enumerate(scan)])
             stacked = counts.select(

@@ -101,6 +101,7 @@ CORE_MART_RULES: list[Rule] = [
     _nn("fct_orders", "is_successful_order"),
     _nn("fct_orders", "recognized_revenue"),
     _between("fct_orders", "recognized_revenue", 0, 10_000),
+    Rule("fct_orders", "final_order_amount", "assert_positive_order_amounts", positive_where="is_completed_order"),
 ]
 
 MARKETING_MART_RULES: list[Rule] = [

@@ -26,7 +26,7 @@ RUN_SUMMARY_SCHEMA = T.StructType([
 def seed_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the calendar lookup, publish it as the ``dim_date`` table and return it."""
     cal = validate_calendar(read_calendar(spark, data_dir))
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("dim_date", cal)
     return store.read("dim_date")
 
@@ -34,7 +34,7 @@ def seed_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the category lookup, publish it as the ``product_categories`` table and return it."""
     cat = validate_categories(read_categories(spark, data_dir))
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("product_categories", cat)
     return store.read("product_categories")
 
@@ -78,5 +78,5 @@ def build_all(models: Models, store: TableStore) -> list[tuple[str, str, int]]:
 
 def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model from the five raw tables; one row per model with its row count."""
-    summary = build_all(Models(spark, data_dir), warehouse(spark))
+    summary = build_all(Models(spark, data_dir), warehouse(spark, data_dir))
     return spark.createDataFrame(summary, RUN_SUMMARY_SCHEMA)

@@ -144,9 +144,9 @@ class Models:
         return campaign_ops.campaign_performance(self.ad_spend, self.campaigns, self.hot_campaigns)
 
 
-def warehouse(spark: SparkSession, root: str | None = None) -> TableStore:
-    """The table store jobs publish to: ``root``, or a folder under the shared checkpoint folder."""
-    return TableStore(spark, root or f"{checkpoint_dir(spark)}/commerce_marts/warehouse")
+def warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """The table store to which jobs over ``data_dir`` publish; each data folder has its own."""
+    return dataset_store(spark, data_dir, f"{checkpoint_dir(spark)}/commerce_marts/warehouse")
 
 
 def dataset_store(spark: SparkSession, data_dir: str, root: str | None = None) -> TableStore:

@@ -146,13 +146,13 @@ def assert_positive_order_amounts(spark: SparkSession, data_dir: str) -> DataFra
 
 def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer mart as a table (replacing the previous version) and return it."""
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("dim_customers", Models(spark, data_dir).dim_customers)
     return store.read("dim_customers")
 
 
 def build_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order fact as a table (replacing the previous version) and return it."""
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("fct_orders", Models(spark, data_dir).fact_orders)
     return store.read("fct_orders")

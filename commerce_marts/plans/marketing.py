@@ -69,13 +69,13 @@ def campaign_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the campaign mart as a table (replacing the previous version) and return it."""
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("dim_campaigns", Models(spark, data_dir).dim_campaigns)
     return store.read("dim_campaigns")
 
 
 def build_fct_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the campaign-day fact as a table (replacing the previous version) and return it."""
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     store.write("fct_campaign_performance", Models(spark, data_dir).campaign_performance)
     return store.read("fct_campaign_performance")

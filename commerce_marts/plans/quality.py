@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from commerce_marts.config import DATASET_CONFIG, DATASET_FRESHNESS_NOW
 from commerce_marts.operators import quality as q
@@ -174,9 +173,9 @@ def test_source_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_report(spark, data_dir, "raw_ad_spend")
 
 
-def _stored(spark: SparkSession, marts: dict[str, DataFrame], suffix: str = "") -> dict[str, DataFrame]:
+def _stored(spark: SparkSession, data_dir: str, marts: dict[str, DataFrame], suffix: str = "") -> dict[str, DataFrame]:
     """Write the marts as tables named with ``suffix`` and return the stored tables by mart."""
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     for name, mart in marts.items():
         store.write(name + suffix, mart)
     return {name: store.read(name + suffix) for name in marts}
@@ -194,48 +193,51 @@ def _marketing_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return {"dim_campaigns": m.dim_campaigns, "fct_campaign_performance": m.campaign_performance}
 
 
-def _business_assertion(fct_orders: DataFrame) -> DataFrame:
-    bad = fct_orders.where(
-        F.col("is_completed_order") & (F.col("final_order_amount").isNull() | (F.col("final_order_amount") <= 0))
-    )
-    return bad.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("fct_orders").alias("table_name"),
-        F.lit("final_order_amount").alias("column_name"),
-        F.lit("assert_positive_order_amounts").alias("test_name"),
-        F.col("failures").cast(T.LongType()).alias("failures"),
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-    )
+def _candidates(
+    spark: SparkSession, data_dir: str, marts: dict[str, DataFrame], rules: list[q.Rule]
+) -> tuple[dict[str, DataFrame], dict[q.Rule, int], dict[str, int]]:
+    """Write the marts beside the published ones; return the stored marts, the failures counted on the way and the rows."""
+    store = warehouse(spark, data_dir)
+    stored, known, rows = {}, {}, {}
+    for name, mart in marts.items():
+        own = [r for r in rules if r.table == name]
+        mart, seen = q.watched(mart, own)
+        stored[name] = spark.read.parquet(store.write(f"{name}_candidate", mart))
+        known |= q.known_failures(seen, own)
+        rows[name] = seen.get["rows"]
+    return stored, known, rows
 
 
 def test_core_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared assertions on the customer mart and order fact, plus the positive-amount assertion."""
-    marts = _stored(spark, _core_marts(spark, data_dir))
-    report = q.evaluate(marts, CORE_MART_RULES)
-    return shaped(report.unionByName(_business_assertion(marts["fct_orders"])), REPORT)
+    """Declared assertions on a newly built customer mart and order fact; the published marts stay as they are."""
+    marts, known, _ = _candidates(spark, data_dir, _core_marts(spark, data_dir), CORE_MART_RULES)
+    return shaped(q.evaluate(marts, CORE_MART_RULES, known), REPORT)
 
 
 def test_marketing_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared assertions on the campaign mart and the campaign-day fact."""
-    return shaped(q.evaluate(_stored(spark, _marketing_marts(spark, data_dir)), MARKETING_MART_RULES), REPORT)
+    """Declared assertions on a newly built campaign mart and campaign-day fact; the published marts stay as they are."""
+    marts, known, _ = _candidates(spark, data_dir, _marketing_marts(spark, data_dir), MARKETING_MART_RULES)
+    return shaped(q.evaluate(marts, MARKETING_MART_RULES, known), REPORT)
 
 
 def test_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared assertion on the five sources and four marts, one row each."""
-    tables = raw_tables(spark, data_dir)
-    tables.update(_stored(spark, _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir)))
-    rules = [r for name in SOURCE_NAMES for r in SOURCE_RULES[name]] + CORE_MART_RULES + MARKETING_MART_RULES
-    report = q.evaluate(tables, rules).unionByName(_business_assertion(tables["fct_orders"]))
-    return shaped(report, REPORT)
+    """Every declared assertion on the five sources and four newly built marts, one row each."""
+    mart_rules = CORE_MART_RULES + MARKETING_MART_RULES
+    marts = _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir)
+    stored, known, _ = _candidates(spark, data_dir, marts, mart_rules)
+    rules = [r for name in SOURCE_NAMES for r in SOURCE_RULES[name]] + mart_rules
+    return shaped(q.evaluate(raw_tables(spark, data_dir) | stored, rules, known), REPORT)
 
 
 def publish_tested_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all four marts, test the stored rows and publish the marts that pass; the others keep their old table."""
-    built = _stored(spark, _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir), suffix="_candidate")
-    report = q.evaluate(built, CORE_MART_RULES + MARKETING_MART_RULES).unionByName(_business_assertion(built["fct_orders"]))
+    rules = CORE_MART_RULES + MARKETING_MART_RULES
+    marts = _core_marts(spark, data_dir) | _marketing_marts(spark, data_dir)
+    built, known, rows = _candidates(spark, data_dir, marts, rules)
+    report = q.evaluate(built, rules, known)
     failed = {r.table_name: r.n for r in report.groupBy("table_name").agg(F.count_if(F.col("failures") > 0).alias("n")).collect()}
-    _stored(spark, {name: mart for name, mart in built.items() if not failed[name]})
-    rows = [(name, mart.count(), failed[name], not failed[name]) for name, mart in built.items()]
-    return spark.createDataFrame(rows, PUBLISHED)
+    _stored(spark, data_dir, {name: mart for name, mart in built.items() if not failed[name]})
+    return spark.createDataFrame([(name, rows[name], failed[name], not failed[name]) for name in built], PUBLISHED)
 
 
 def store_source_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,13 +250,13 @@ def store_source_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     found = {name: q.failing_rows(tables, name, SOURCE_RULES[name]) for name in SOURCE_NAMES}
     listed = [
         rows.select(F.lit(name).alias("table_name"), "column_name", "test_name", F.col(rows.columns[0]).alias("row_key"), "failing_value")
-        for name, rows in _stored(spark, found, suffix="_test_failures").items()
+        for name, rows in _stored(spark, data_dir, found, suffix="_test_failures").items()
     ]
     failures = shaped(reduce(DataFrame.unionByName, [rows.withColumn("row_key", F.col("row_key").cast("string")) for rows in listed]), SOURCE_FAILURES)
     declared = spark.createDataFrame([(r.table, r.column, r.test) for name in SOURCE_NAMES for r in SOURCE_RULES[name]], "table_name string, column_name string, test_name string")
     key = declared.columns
     counts = declared.join(failures.groupBy(*key).agg(F.count(F.lit(1)).alias("failing_rows")), key, "left").fillna(0, ["failing_rows"])
-    warehouse(spark).write("source_test_failure_counts", counts)
+    warehouse(spark, data_dir).write("source_test_failure_counts", counts)
     return failures
 
 
@@ -288,7 +290,7 @@ def assertion_failures(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def store_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every failing payment row with the rule it breaks (replacing the last run) and return them."""
     raw = RawTables(spark, data_dir)
-    store = warehouse(spark)
+    store = warehouse(spark, data_dir)
     failures = shaped(assertion_failures(raw.payments, raw.orders), STORED_FAILURES)
     stored = store_failures(store, "payment_test_failures", failures)
     store.write("payment_test_failure_counts", stored.groupBy("rule_name").agg(F.count(F.lit(1)).alias("failures")))
@@ -313,4 +315,4 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     input_n = raw.orders.count()
     if kept_n + quarantined_n != input_n:
         raise RuntimeError(f"quarantine split lost rows: {kept_n} kept + {quarantined_n} quarantined != {input_n}")
-    return _stored(spark, {"orders_clean": kept, "orders_quarantine": quarantined})["orders_quarantine"]
+    return _stored(spark, data_dir, {"orders_clean": kept, "orders_quarantine": quarantined})["orders_quarantine"]

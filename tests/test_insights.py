@@ -18,6 +18,9 @@ T = dt.datetime
 JUNE = T(2024, 6, 30, 12)
 
 
+MARTS = ("dim_customers", "fct_orders", "dim_campaigns", "fct_campaign_performance")
+
+
 def test_last_touch_wins_within_thirty_days(spark):
     orders = [(1, 7, JUNE), (2, 7, JUNE - dt.timedelta(days=40)), (3, 8, JUNE), (4, 9, JUNE), (5, 9, None), (6, 7, T(2024, 6, 30, 11, 59))]
     touches = [
@@ -48,7 +51,7 @@ def test_stored_failures_name_each_row_and_rule(spark):
         ("raw_payments", "id", "unique", "p2", "p2"),
         ("raw_payments", "id", "unique", "p2", "p2"),
     ])
-    store = warehouse(spark)
+    store = warehouse(spark, folder)
     assert store.read("raw_orders_test_failures").columns[:6] == [c.split()[0] for c in TABLES["raw_orders"][1].split(", ")]
     counts = store.read("source_test_failure_counts")
     assert counts.count() == 40 and counts.where("failing_rows = 0").count() == 36
@@ -66,17 +69,23 @@ def test_failures_agree_with_the_reports(spark, odd_dir):
 def test_only_marts_that_pass_are_published(spark):
     payments, ddl = TABLES["raw_payments"]
     payments = [*payments, ("p8", 13, "cash", 5000, T(2024, 3, 1))]  # every delivered order is paid
-    good = write_tables(spark, TABLES | {"raw_payments": (payments, ddl)})
-    assert all(r.published for r in quality.publish_tested_marts(spark, good).collect())
-    before = warehouse(spark).current_path("fct_orders")
-    customers_before = warehouse(spark).current_path("dim_customers")
-    # made up for the test: one payment of 11,000 dollars puts an order beyond its limit
-    bad = write_tables(spark, TABLES | {"raw_payments": ([*payments, ("p9", 13, "cash", 1_000_000, T(2024, 3, 1)), ("p10", 13, "cash", 100_000, T(2024, 3, 1))], ddl)})
-    report = {r.model_name: r for r in quality.publish_tested_marts(spark, bad).collect()}
+    folder = write_tables(spark, TABLES | {"raw_payments": (payments, ddl)})
+    assert all(r.published for r in quality.publish_tested_marts(spark, folder).collect())
+    store = warehouse(spark, folder)
+    before = {name: store.current_path(name) for name in MARTS}
+    # made up for the test: payments of 11,000 dollars put an order beyond its limit
+    payments += [("p9", 13, "cash", 1_000_000, T(2024, 3, 1)), ("p10", 13, "cash", 100_000, T(2024, 3, 1))]
+    spark.createDataFrame(payments, ddl).write.mode("overwrite").parquet(f"{folder}/raw_payments.parquet")
+
+    failures = {tuple(r)[:3]: r.failures for r in quality.test_all(spark, folder).collect()}
+    assert failures["fct_orders", "final_order_amount", "between"] == 1
+    assert {name: store.current_path(name) for name in MARTS} == before
+
+    report = {r.model_name: r for r in quality.publish_tested_marts(spark, folder).collect()}
     assert not report["fct_orders"].published and report["fct_orders"].failed_assertions == 2
     assert report["dim_customers"].published and report["dim_customers"].row_count == 2
-    assert warehouse(spark).current_path("fct_orders") == before
-    assert warehouse(spark).current_path("dim_customers") != customers_before
+    assert store.current_path("fct_orders") == before["fct_orders"]
+    assert store.current_path("dim_customers") != before["dim_customers"]
 
 
 def test_source_history_opens_closes_and_repeats(spark):

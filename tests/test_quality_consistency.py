@@ -47,11 +47,11 @@ def test_full_build_publishes_views_and_tables(spark, sf001):
     summary = {r.model_name: r for r in build.run_all_models(spark, sf001).collect()}
     assert len(summary) == 11
     assert spark.table("stg_orders").count() == summary["stg_orders"].row_count
-    stored = warehouse(spark).read("dim_campaigns")
+    stored = warehouse(spark, sf001).read("dim_campaigns")
     assert stored.count() == summary["dim_campaigns"].row_count == Models(spark, sf001).campaigns.count()
-    versions_before = len(warehouse(spark).versions("dim_campaigns"))
+    versions_before = len(warehouse(spark, sf001).versions("dim_campaigns"))
     build.run_all_models(spark, sf001)
-    assert len(warehouse(spark).versions("dim_campaigns")) == versions_before + 1
-    again = warehouse(spark).read("dim_campaigns")
+    assert len(warehouse(spark, sf001).versions("dim_campaigns")) == versions_before + 1
+    again = warehouse(spark, sf001).read("dim_campaigns")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in stored.collect())
     assert stored.where(F.col("campaign_id").isNull()).count() == 0
