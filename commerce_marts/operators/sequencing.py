@@ -8,8 +8,9 @@ Keys with more than ``hot_threshold`` rows are therefore split into buckets
 that are contiguous in the sort order: (date, chunk of ``chunk_width``
 consecutive tie-break values). Each bucket holds at most ``chunk_width``
 rows and is windowed on its own. A per-bucket summary (count, sum, last
-date, last two values) is small; a window over the summaries of one key
-gives each bucket the totals of everything before it, which are joined back.
+date, last two values) is small. What lies before each bucket is added up in
+two levels, over the buckets of one month and over the months of one key, and
+joined back, so no task sorts all summaries of a key either.
 The result is exact for any choice of hot keys, so hot keys may be estimated
 from the raw table before cleaning.
 """
@@ -66,6 +67,48 @@ def _plain(df: DataFrame, key: str, date: str, tiebreak: str, value: str) -> Dat
     )
 
 
+def _preceding(within: list[str], order: list[str]) -> dict[str, Column]:
+    """Count, total, last date and last two values of all summaries before each one."""
+    w = Window.partitionBy(*within).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    second = F.when(F.lag("_cnt").over(w) >= 2, F.lag("_second_v").over(w)).otherwise(F.lag("_last_v", 2).over(w))
+    return {
+        "_pcnt": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
+        "_ptot": F.coalesce(F.sum("_tot").over(before), F.lit(0)),
+        "_pdate": F.lag("_last_date").over(w),
+        "_p1": F.lag("_last_v").over(w),
+        "_p2": second,
+    }
+
+
+def _before_buckets(summary: DataFrame, key: str, day: str, chunk: str) -> DataFrame:
+    """What precedes each bucket: first within its month, then with the months before."""
+    month, place = "_b_month", F.struct(day, chunk)
+    buckets = summary.withColumn(month, F.trunc(day, "month")).withColumns(_preceding([key, month], [day, chunk]))
+    months = (
+        buckets.groupBy(key, month)
+        .agg(
+            F.sum("_cnt").alias("_cnt"),
+            F.sum("_tot").alias("_tot"),
+            F.max("_last_date").alias("_last_date"),
+            F.max_by("_last_v", place).alias("_last_v"),
+            F.max_by(F.when(F.col("_cnt") >= 2, F.col("_second_v")).otherwise(F.col("_p1")), place).alias("_second_v"),
+        )
+        .select(key, month, *(c.alias(f"_m{name}") for name, c in _preceding([key], [month]).items()))
+    )
+    in_month = F.col("_pcnt")
+    return buckets.join(months, [key, month]).select(
+        key,
+        day,
+        chunk,
+        (in_month + F.col("_m_pcnt")).alias("_pcnt"),
+        (F.col("_ptot") + F.col("_m_ptot")).alias("_ptot"),
+        F.coalesce("_pdate", "_m_pdate").alias("_pdate"),
+        F.coalesce("_p1", "_m_p1").alias("_p1"),
+        F.when(in_month >= 2, F.col("_p2")).when(in_month == 1, F.col("_m_p1")).otherwise(F.col("_m_p2")).alias("_p2"),
+    )
+
+
 def _bucketed(df: DataFrame, key: str, date: str, tiebreak: str, value: str, chunk_width: int) -> DataFrame:
     b_day, b_chunk = "_b_day", "_b_chunk"
     bucket = [key, b_day, b_chunk]
@@ -90,19 +133,7 @@ def _bucketed(df: DataFrame, key: str, date: str, tiebreak: str, value: str, chu
         F.max_by(v, F.col("_lseq")).alias("_last_v"),
         F.max(F.when(F.col("_lseq") == F.col("_lcnt") - 1, v)).alias("_second_v"),
     )
-    wk = Window.partitionBy(key).orderBy(b_day, b_chunk)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        *bucket,
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_pcnt"),
-        F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_ptot"),
-        F.lag("_last_date").over(wk).alias("_pdate"),
-        F.lag("_last_v").over(wk).alias("_p1"),
-        F.when(F.lag("_cnt").over(wk) >= 2, F.lag("_second_v").over(wk))
-        .otherwise(F.lag("_last_v", 2).over(wk))
-        .alias("_p2"),
-    )
-    joined = local.join(offsets, bucket, "inner")
+    joined = local.join(_before_buckets(summary, key, b_day, b_chunk), bucket, "inner")
     lseq = F.col("_lseq")
     v1 = F.when(lseq >= 2, F.col("_l1")).otherwise(F.col("_p1"))
     v2 = F.when(lseq >= 3, F.col("_l2")).when(lseq == 2, F.col("_p1")).otherwise(F.col("_p2"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -33,6 +34,16 @@ def _collect(df):
     }
 
 
+def test_sparse_months_equal_plain(spark):
+    rng = random.Random(5)
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=rng.choice([0, 20, 31, 45, 60, 200, 201, 400])) for _ in range(60)]
+    rows = [(i % 9, i, day, Decimal(rng.randint(0, 900)) / 100) for i, day in enumerate(days)]
+    df = spark.createDataFrame(rows, "k long, oid long, d date, v decimal(38,2)")
+    every_key = df.select("k").distinct()
+    split = _collect(S.running_positions(df, "k", "d", "oid", "v", hot_keys=every_key, chunk_width=1))
+    assert split == _collect(S._plain(df, "k", "d", "oid", "v"))
+
+
 @pytest.mark.parametrize("chunk", [1, 4, 64])
 def test_bucketed_equals_plain(spark, chunk):
     df = _orders(spark)
@@ -56,6 +67,9 @@ def test_hot_customer_is_split_across_window_partitions(spark):
                               chunk_width=16)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_b_day" in plan and "_b_chunk" in plan
+    # Only months, not buckets, are put in order over a whole customer.
+    whole = [line for line in plan.splitlines() if re.search(r"Window .*\], \[k#\d+L\], ", line)]
+    assert all(re.search(r"\[_b_month#\d+ ASC", line) for line in whole if "_cnt" in line or "_last_v" in line) and whole
     assert out.where(F.col("k") == 1).count() == 400
 
 
