@@ -8,13 +8,14 @@ values different ones, and whoever has the key can undo the permutation.
 
 * card numbers: 13 to 19 digits with a valid check digit (Luhn), also next to
   other numbers such as an expiry date or a security code;
-* telephone numbers with a country code, which stays;
+* telephone numbers with a country code, which stays, or as (NNN) NNN-NNNN or NNN-NNN-NNNN without one;
 * IPv4 addresses;
 * dates in figures (1800 to 2199), year first or last, alone or in an ISO
   timestamp; the day comes before the month unless only the reverse is a date;
-* e-mail addresses and long hexadecimal secrets are no numbers of bounded
-  length; letters and digits of a keyed hash take the place of the mailbox
-  name and of the secret.
+* mailbox names of e-mail addresses, whose letters (case ignored) and digits
+  are shifted in place;
+* long hexadecimal secrets are no numbers of bounded length; the digits of a
+  keyed hash take their place.
 
 Numbers that fail their check stay as they are. Only built-in column functions
 are used. Null texts stay null.
@@ -39,12 +40,13 @@ _NATIONAL = (
     r"\d{4}[ .-]\d{4}",
 )
 PHONE = rf"\+\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?(?:{'|'.join(_NATIONAL)})(?!\w)"
+LOCAL_PHONE = r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w]|[.-]\d)"
 #: Neighbouring numbers, any of which may make up a card number; other values end them.
 CARD = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{EMAIL}|{ADDRESS}|{DATE})\d++(?!\w))*+"
 #: Card numbers as the large issuers give them out. They go before other digits that happen to be valid.
 _ISSUED = r"^(?:4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35|6\d)\d{14}|3[47]\d{13}|3[0689]\d{12})$"
 SECRET = r"(?<!\w)(?=[0-9a-fA-F]*\d)(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{16,}(?!\w)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
+ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, LOCAL_PHONE, CARD, SECRET))
 
 #: Days of 400 years as a product, so that any two halves name a date.
 _DAY_HALVES = (189, 773)
@@ -76,6 +78,26 @@ def permuted_digits(digits: Column, key: str) -> Column:
     return F.transform(F.array(halves), lambda h: F.concat(F.lpad(h.left.cast("string"), first, "0"), F.lpad(h.right.cast("string"), second, "0")))[0]
 
 
+def permuted_name(name: Column, key: str) -> Column:
+    """Another lower-case name with letters, digits and other characters in the same places."""
+
+    def shifted(half: Column, by: Column) -> Column:
+        def char(c: Column, i: Column) -> Column:
+            shift = F.conv(F.substr(by, i % 30 * 2 + 1, F.lit(4)), 16, 10).cast("int")
+            other = lambda chars: F.substr(F.lit(chars), (F.instr(F.lit(chars), c) - 1 + shift) % len(chars) + 1, F.lit(1))
+            return F.when(c.rlike("[a-z]"), other("abcdefghijklmnopqrstuvwxyz")).when(c.rlike("[0-9]"), other("0123456789")).otherwise(c)
+
+        return F.array_join(F.transform(F.split(half, ""), char), "")
+
+    def turn(halves: Column, number: Column) -> Column:
+        moved = shifted(halves.left, _keyed(key, number, halves.right))
+        return F.struct(moved.alias("left"), shifted(halves.right, _keyed(key, number, moved)).alias("right"))
+
+    first = F.floor(F.length(name) / 2).cast("int")
+    start = F.struct(F.substr(F.lower(name), F.lit(1), first).alias("left"), F.substr(F.lower(name), first + 1).alias("right"))
+    return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, turn, lambda halves: F.concat(halves.left, halves.right))
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
@@ -188,11 +210,10 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` matches, or the value itself if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name = F.substring_index(value, "@", 1)
-    letters = F.translate(F.repeat(_keyed(key, F.lower(name)), 8), "0123456789", "ghijklmnop")
     secret = F.repeat(_keyed(key, value), F.ceil(F.length(value) / 64).cast("int"))
     return (
-        F.when(value.contains("@"), F.concat(F.substr(letters, F.lit(1), F.length(name)), F.substr(value, F.length(name) + 1)))
-        .when(value.startswith("+"), _phone(value, key))
+        F.when(value.contains("@"), F.concat(permuted_name(name, key), F.substr(value, F.length(name) + 1)))
+        .when(value.startswith("+") | whole(LOCAL_PHONE), _phone(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(CARD), _cards(value, key))

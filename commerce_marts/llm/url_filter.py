@@ -65,8 +65,13 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
 def _with_grams(urls: DataFrame) -> DataFrame:
     """Adds ``grams`` to rows with host and path; all digits count as one, and the ends are marked."""
     text = F.concat(F.lit("^"), F.regexp_replace(F.concat("host", F.lit(" "), "path"), r"\d+", "0"), F.lit("$"))
-    grams = lambda t, n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - (n - 1), F.lit(1))), lambda i: F.substr(t, i, F.lit(n)))
-    return urls.withColumn("_text", text).withColumn("grams", F.concat(*(grams(F.col("_text"), n) for n in GRAMS))).drop("_text")
+
+    def grams(n: int) -> Column:
+        # Reading characters from an array keeps the work in proportion to the URL's length.
+        starts = F.sequence(F.lit(0), F.greatest(F.size("_chars") - n, F.lit(0)))
+        return F.transform(starts, lambda i: F.concat_ws("", *(F.get("_chars", i + j) for j in range(n))))
+
+    return urls.withColumn("_chars", F.split(text, "")).withColumn("grams", F.concat(*map(grams, GRAMS))).drop("_chars")
 
 
 def read_examples(spark: SparkSession, file: str = os.path.join(os.path.dirname(__file__), "url_examples.csv")) -> DataFrame:

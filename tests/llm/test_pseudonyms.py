@@ -45,6 +45,24 @@ def test_digits_are_permuted(spark):
     assert sorted(permuted) == [f"{i:03}" for i in range(1000)]
 
 
+def test_names_are_permuted(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a + b for a in letters for b in letters] + ["x.7", "x.8", "a", "b"]
+    rows = spark.createDataFrame([(n,) for n in names], "n string")
+    new = [r[0] for r in rows.select(p.permuted_name(F.col("n"), "secret")).collect()]
+    assert sorted(new[:676]) == names[:676] and new[:676] != names[:676]
+    assert all(re.fullmatch(r"[a-z]\.\d", n) for n in new[676:678]) and len(set(new)) == len(new)
+
+
+def test_telephone_numbers_without_country_code(spark):
+    texts = ["+1 (487) 555-7209", "(487) 555-7209", "call 487-555-7209.", "1487-555-7209", "487-555-7209-1", "v487.555.7209"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in p.with_pseudonyms(docs, "secret").collect()}
+    digits = lambda t: re.sub(r"\D", "", t)
+    assert new[0] == "+1 " + new[1] and new[1] != texts[1] and digits(new[2]) == digits(new[1])
+    assert [new[i] for i in (3, 4, 5)] == texts[3:]
+
+
 def test_values_next_to_other_numbers_and_in_other_formats(spark):
     card = "4539148803436467"
     texts = [

@@ -27,6 +27,14 @@ def test_parts_and_rules(spark):
     assert u.judge_urls(pages.limit(0), [], model).count() == 0
 
 
+def test_grams_of_short_and_very_long_urls(spark):
+    paths = ["", "/é😀x", "/" + "a-b/" * 50_000]
+    rows = spark.createDataFrame([("h", path) for path in paths], "host string, path string")
+    cut = lambda text: [text[i : i + n] for n in u.GRAMS for i in range(max(1, len(text) - n + 1))]
+    found = {r.path: r.grams for r in u._with_grams(rows).collect()}
+    assert found == {path: cut(f"^h {path}$") for path in paths}
+
+
 def test_held_out_accuracy(spark):
     examples = u.read_examples(spark).withColumn("held", F.pmod(F.xxhash64("url"), F.lit(4)) == 0)
     held = examples.where("held").select("url", F.col("label").alias("page_id"))
