@@ -74,6 +74,30 @@ def version_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 
 
+def with_valid_version(rows: DataFrame, key: str, at: str, history: DataFrame, carried: Sequence[str],
+                       history_key: str = "id") -> DataFrame:
+    """``rows`` with the ``carried`` columns of the version of ``key`` that was valid at the time in column ``at``.
+
+    These columns are NULL where no version was valid then or the time is NULL.
+    Versions of a key do not overlap, so every row stays one row. Both sides
+    meet on the key and the period is checked in the join; a key with very
+    many rows is split by adaptive execution, as it has few versions.
+    """
+    versions = history.select(
+        F.col(history_key).alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+        F.struct(*carried).alias("_version"),
+    )
+    valid = (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col("_to") > F.col(at)))
+    joined = rows.join(versions, (F.col(key) == F.col("_key")) & valid, "left")
+    return joined.select(*rows.columns, *(F.col("_version")[c].alias(c) for c in carried))
+
+
+def compared_with_source(history: DataFrame, source: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
+    """One row per key of the open versions or the source: ``recorded`` and ``current`` values, NULL where a side lacks it."""
+    recorded = history.where(F.col("valid_to").isNull()).select(key, F.struct(*columns).alias("recorded"))
+    return recorded.join(source.select(key, F.struct(*columns).alias("current")), key, "full")
+
+
 def latest_by_key(rows: DataFrame, key: str = "id", updated_at: str = "updated_at") -> DataFrame:
     """One row per key: the row with the latest ``updated_at`` (NULL oldest).
 

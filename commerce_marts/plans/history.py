@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,6 +169,60 @@ def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return shaped(history_ops.version_as_of(history, CUSTOMERS_AS_OF), AS_OF)
 
 
+ORDER_CUSTOMER_VERSIONS = (
+    "order_id bigint, customer_id bigint, order_date date, order_created_at timestamp_ntz, valid_from timestamp_ntz, "
+    "first_name string, last_name string, email string"
+)
+
+
+def order_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the customer record that was valid when the order was placed."""
+    raw = RawTables(spark, data_dir)
+    orders = staging.clean_orders(raw.orders, DATASET_CONFIG).select("order_id", "customer_id", "order_date", "order_created_at")
+    history = history_ops.apply_batches(None, raw.customer_extracts, payload=SNAPSHOT_PAYLOAD)
+    carried = ("valid_from", "first_name", "last_name", "email")
+    return shaped(history_ops.with_valid_version(orders, "customer_id", "order_created_at", history, carried), ORDER_CUSTOMER_VERSIONS)
+
+
+HISTORY_AUDIT = "column_name string, equal_rows bigint, different_rows bigint, missing_in_history bigint, missing_in_source bigint"
+AUDITED_COLUMNS = ("first_name", "last_name", "email", "created_at", "updated_at")
+
+
+def audit_history(history: DataFrame, source: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Compare the open versions with their source and store every difference as table ``name``.
+
+    Returns one row per column with the number of equal and different values
+    and of ids that one side lacks. They are counted while the differences are
+    written, so both tables are read and joined once.
+    """
+    pairs = history_ops.compared_with_source(history, source, AUDITED_COLUMNS)
+    recorded, current = F.col("recorded"), F.col("current")
+    both = recorded.isNotNull() & current.isNotNull()
+    differs = {c: both & ~recorded[c].eqNullSafe(current[c]) for c in AUDITED_COLUMNS}
+    seen = Observation()
+    watched = pairs.observe(
+        seen,
+        F.count_if(both).alias("both"),
+        F.count_if(recorded.isNull()).alias("missing_in_history"),
+        F.count_if(current.isNull()).alias("missing_in_source"),
+        *(F.count_if(differs[c]).alias(c) for c in AUDITED_COLUMNS),
+    )
+    found = [
+        F.when(differs[c], F.struct(F.lit(c).alias("column_name"), recorded[c].cast("string").alias("recorded_value"), current[c].cast("string").alias("source_value")))
+        for c in AUDITED_COLUMNS
+    ]
+    store.write(name, watched.select("id", F.explode(F.array_compact(F.array(*found))).alias("found")).select("id", "found.*"))
+    n = seen.get
+    rows = [(c, n["both"] - n[c], n[c], n["missing_in_history"], n["missing_in_source"]) for c in AUDITED_COLUMNS]
+    return history.sparkSession.createDataFrame(rows, HISTORY_AUDIT)
+
+
+def audit_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of customer records that the type-2 history missed, counted per column and stored one by one."""
+    store = dataset_store(spark, data_dir)
+    return audit_history(snapshot_source_customers(spark, data_dir), RawTables(spark, data_dir).customers, store, "customer_history_differences")
+
+
 # ------------------------------------------------------------ current order state
 
 def run_latest_upsert(batches: DataFrame, store: TableStore, name: str) -> DataFrame:
