@@ -19,8 +19,8 @@ from commerce_marts.operators import history as history_ops
 from commerce_marts.operators import orders as order_ops
 from commerce_marts.operators import staging
 from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_batches, stored_batches
-from commerce_marts.operators.identity import identity_clusters
-from commerce_marts.plans.context import dataset_store
+from commerce_marts.operators.identity import identity_clusters, merged_customers, person_of_record
+from commerce_marts.plans.context import Models, dataset_store, warehouse
 from commerce_marts.plans.shape import shaped
 from commerce_marts.session import cut_lineage
 from commerce_marts.sources.raw import RAW_SCHEMAS, RawTables
@@ -333,6 +333,24 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shaped(identity_clusters(RawTables(spark, data_dir).customers), IDENTITY_CLUSTERS)
 
 
+MERGED_CUSTOMERS = (
+    "person_id bigint, record_count bigint, first_name string, last_name string, email string, created_at timestamp_ntz, "
+    "total_orders bigint, completed_orders bigint, lifetime_value decimal(38,2), last_order_date date, customer_value_tier string"
+)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person with the value of all its accounts.
+
+    Publishes the records as table ``merged_customers`` and the person of
+    every customer id as table ``customer_persons``.
+    """
+    m, store = Models(spark, data_dir), warehouse(spark, data_dir)
+    persons = store_and_read(store, "customer_persons", person_of_record(m.raw.customers))
+    merged = merged_customers(m.raw.customers, persons, m.customer_summary, m.cfg)
+    return store_and_read(store, "merged_customers", shaped(merged, MERGED_CUSTOMERS))
+
+
 EMAIL_CHANGES = "id bigint, versions bigint, email_changes bigint, first_email string, current_email string"
 
 

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.operators import attribution, billing, budgets, scorecard
+from commerce_marts.operators import attribution, billing, budgets, journeys, lifecycle, scorecard
 from commerce_marts.operators import customers as customer_ops
 from commerce_marts.plans.context import Models
 from commerce_marts.plans.shape import shaped
+from commerce_marts.session import cut_lineage
 from commerce_marts.sources.seeds import read_categories
 
 CATEGORY_REVENUE = (
@@ -37,6 +38,7 @@ SCORECARD = (
     "cost_per_new_customer double"
 )
 NAMED_SEGMENTS = "customer_id bigint, recency_score int, frequency_score int, monetary_score int, rfm_segment string"
+MIGRATIONS = "month date, from_stage string, to_stage string, customers bigint, share_of_from_stage double"
 
 
 def category_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +101,20 @@ def customer_rfm_segments_named(spark: SparkSession, data_dir: str) -> DataFrame
     """Customers with their quintile scores and the segment that these stand for."""
     scores = customer_ops.rfm_scores(Models(spark, data_dir).customer_summary)
     return shaped(scores.withColumn("rfm_segment", customer_ops.rfm_segment()), NAMED_SEGMENTS)
+
+
+def channel_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders credited to each channel by what would be lost without it over whole customer journeys."""
+    m = Models(spark, data_dir)
+    touches = m.raw.campaign_touches.where("customer_id is not null and touched_at is not null")
+    touches = touches.join(m.campaigns.select("campaign_id", "channel_category"), "campaign_id")
+    orders = m.orders.join(m.customers.select("customer_id"), "customer_id", "left_semi")
+    orders = orders.select("customer_id", F.col("order_created_at").alias("created_at"))
+    touches = touches.select("customer_id", "touch_id", "touched_at", "channel_category")
+    return journeys.channel_credits(cut_lineage(journeys.journey_touches(touches, orders)))
+
+
+def lifecycle_stage_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers went from each lifecycle stage to each other in every month."""
+    m = Models(spark, data_dir)
+    return shaped(lifecycle.stage_migrations(m.orders, m.customers, m.cfg), MIGRATIONS)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from decimal import Decimal
 
+from commerce_marts.config import RunConfig
 from commerce_marts.operators.components import connected_components
-from commerce_marts.operators.identity import identity_clusters
+from commerce_marts.operators.identity import identity_clusters, merged_customers, person_of_record
 
 
 def _union_find(edges):
@@ -51,8 +54,6 @@ def test_no_edges_no_components(spark):
 
 
 def test_identity_clusters_link_email_and_name_day(spark):
-    import datetime as dt
-
     t = dt.datetime(2021, 5, 1, 9)
     # made-up customer records for the test
     rows = [
@@ -67,3 +68,22 @@ def test_identity_clusters_link_email_and_name_day(spark):
     df = spark.createDataFrame(rows, "id long, first_name string, last_name string, email string, created_at timestamp_ntz")
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in identity_clusters(df).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
+
+
+def test_merged_customers_take_the_latest_values_and_all_orders(spark):
+    T = dt.datetime
+    # made-up customer records for the test
+    rows = [
+        (5, "Ann", "Old", "ann@x.test", T(2021, 1, 2), None),
+        (6, "  ", "New", "ANN@x.test", T(2021, 1, 1), T(2022, 1, 1)),
+        (7, "Anna", None, "ann@x.test ", None, T(2022, 1, 1)),  # as late as 6, which wins where it has a value
+        (8, "", None, " ", None, None),
+    ]
+    records = spark.createDataFrame(rows, "id long, first_name string, last_name string, email string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    orders = [(5, 2, 1, Decimal("600.50"), dt.date(2023, 1, 1)), (6, 1, 1, Decimal("399.50"), dt.date(2022, 1, 1))]
+    summary = spark.createDataFrame(orders, "customer_id long, total_orders long, completed_orders long, lifetime_value decimal(38,2), last_order_date date")
+    found = merged_customers(records, person_of_record(records), summary, RunConfig()).orderBy("person_id").collect()
+    assert [tuple(r) for r in found] == [
+        (5, 3, "Anna", "New", "ANN@x.test", T(2021, 1, 1), 3, 2, Decimal("1000.00"), dt.date(2023, 1, 1), "High Value"),
+        (8, 1, None, None, None, None, 0, 0, Decimal("0.00"), None, "Minimal Value"),
+    ]
