@@ -18,7 +18,7 @@ from commerce_marts.config import DATASET_CONFIG, RunConfig
 from commerce_marts.operators import history as history_ops
 from commerce_marts.operators import orders as order_ops
 from commerce_marts.operators import staging
-from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_batches, stored_batches
+from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_steps, step_text, stored_batches
 from commerce_marts.operators.identity import identity_clusters, merged_customers, person_of_record
 from commerce_marts.plans.context import Models, dataset_store, warehouse
 from commerce_marts.plans.shape import shaped
@@ -225,21 +225,24 @@ def audit_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ current order state
 
-def run_latest_upsert(batches: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Merge every batch (column ``_batch``) not applied yet into the stored current state, newest version per id."""
+def run_latest_upsert(batches: DataFrame, store: TableStore, name: str, rows_per_step: int = ROWS_PER_BATCH) -> DataFrame:
+    """Merge every batch (column ``_batch``) not applied yet into the stored current state, newest version per id.
+
+    The state is rewritten once per step, however many files the step takes in.
+    """
     state = store.read(name) if store.exists(name) else None
-    for key in pending_batches(batches, store.markers(name)):
-        rows = batches.where(F.col("_batch") == key).drop("_batch")
+    for step, keys in pending_steps(batches, store.markers(name), rows_per_step).items():
+        rows = batches.where(F.col("_batch").isin(keys)).drop("_batch")
         store.write(name, history_ops.merge_latest(state, rows))
         state = store.read(name)
-        store.write_marker(name, key, "applied")
+        store.write_marker(name, step, step_text(keys))
     return _empty(batches.sparkSession, ORDER_STATE) if state is None else state
 
 
 def latest_order_versions(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Current state of every order, upserted batch by batch from the append-only order extract."""
     batches = stored_batches(RawTables(spark, data_dir).orders, rows_per_batch)
-    return shaped(run_latest_upsert(batches, dataset_store(spark, data_dir), "order_state"), ORDER_STATE)
+    return shaped(run_latest_upsert(batches, dataset_store(spark, data_dir), "order_state", rows_per_batch), ORDER_STATE)
 
 
 # ------------------------------------------------------------ incremental order revenue
@@ -256,11 +259,11 @@ def order_revenue_rows(customers: DataFrame, current_orders: DataFrame, payments
 
 def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, batch_orders: DataFrame,
                               batch_payments: DataFrame, keys: dict[str, str | None], cfg: RunConfig) -> None:
-    """Merge one batch of new or changed raw rows into the stored order revenue table.
+    """Merge new or changed raw rows into the stored order revenue table.
 
-    Raw batches are appended to per-source logs (one committed part per
-    batch key in ``keys``, so a rerun of a batch replaces only its own part;
-    a source without a key has no rows in this batch). Only customers
+    Raw rows are appended to per-source logs (one committed part per key in
+    ``keys``, so a rerun under the same key replaces only its own part; a
+    source without a key has no new rows). Only customers
     whose inputs changed are recomputed: customers in the batch, the old and
     new customers of orders in the batch, and the customers of orders that
     received payments. Their rows are replaced; every other stored row is
@@ -301,8 +304,6 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
     recomputed = order_revenue_rows(customers_a, orders_a, payments_a, cfg)
     kept = stored.join(affected, "customer_id", "left_anti").join(touched_orders, "order_id", "left_anti")
     store.write("order_revenue", kept.unionByName(recomputed))
-    for key in filter(None, keys.values()):
-        store.write_marker("order_revenue", key, "applied")
 
 
 def store_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:
@@ -316,11 +317,15 @@ def order_revenue_upsert(spark: SparkSession, data_dir: str, rows_per_batch: int
     store = dataset_store(spark, data_dir)
     tables = {"log_customers": raw.customers, "log_orders": raw.orders, "log_payments": raw.payments}
     batches = {name: stored_batches(table, rows_per_batch) for name, table in tables.items()}
-    done = store.markers("order_revenue")
-    for group in zip_longest(*(pending_batches(table, done) for table in batches.values())):
-        keys = dict(zip(batches, group))
-        parts = [table.where(F.col("_batch").eqNullSafe(F.lit(keys[name]))).drop("_batch") for name, table in batches.items()]
+    pending = {name: pending_steps(table, store.markers(f"order_revenue/{name}"), rows_per_batch) for name, table in batches.items()}
+    for steps in zip_longest(*pending.values()):
+        keys = dict(zip(batches, steps))
+        taken = {name: pending[name].get(step, []) for name, step in keys.items()}
+        parts = [table.where(F.col("_batch").isin(taken[name])).drop("_batch") for name, table in batches.items()]
         incremental_order_revenue(store, *parts, keys, DATASET_CONFIG)
+        for name, step in keys.items():
+            if step is not None:
+                store.write_marker(f"order_revenue/{name}", step, step_text(taken[name]))
     if not store.exists("order_revenue"):
         return _empty(spark, ORDER_REVENUE)
     return shaped(store.read("order_revenue"), ORDER_REVENUE)

@@ -62,3 +62,23 @@ def test_new_rows_reach_the_order_revenue(spark, shop):
     second = {r.order_id: r for r in history.order_revenue_upsert(spark, shop).collect()}
     assert set(second) == {*range(40), 90} and not second[5].is_successful_order
     assert all(second[i] == first[i] for i in range(40) if i % 7 != 5)
+
+
+def test_many_small_files_need_few_table_writes(spark, shop, monkeypatch):
+    for day in range(1, 4):
+        rows = [_order(i, day) for i in range(100)]
+        spark.createDataFrame(rows, ORDERS).repartition(70).write.mode("append").parquet(f"{shop}/raw_orders.parquet")
+    written, write = [], TableStore.write
+
+    def count(self, name, *rest, **named):
+        written.append(name)
+        return write(self, name, *rest, **named)
+
+    monkeypatch.setattr(TableStore, "write", count)
+    for _ in range(2):  # the second run has nothing to do
+        state = history.latest_order_versions(spark, shop, rows_per_batch=150).collect()
+        assert len(state) == 100 and {r.updated_at for r in state} == {DAY + dt.timedelta(hours=3)}
+    assert 3 <= len(written) <= 4
+    written.clear()
+    assert len(history.order_revenue_upsert(spark, shop).collect()) == 100
+    assert written.count("order_revenue") == 1
