@@ -18,9 +18,10 @@ in word edits (insertions, deletions, replacements).
    best passage of the document around the window.
 
 Items go to the tasks in blocks of bounded size, each block against all
-documents. Items under ``LEAST_WORDS`` words are too common to tell a leak
-and are left out. Null and empty texts match nothing; repeated rows are
-reported as one.
+documents. Items under ``LEAST_WORDS`` words have leaked only where a document
+holds just these words in a row; as such words are common, they are reported
+but no reason to drop a document. Null and empty texts match nothing; repeated
+rows are reported as one.
 """
 
 from __future__ import annotations
@@ -59,6 +60,14 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words * np.uint64(3) + np.roll(words, -1))
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each word on, as far as there are so many."""
+    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for i in range(length):
+        hashes = mix(hashes * np.uint64(3) + words[i : i + len(hashes)])
+    return hashes
+
+
 def least_edits(item: list[int], passage: list[int]) -> int:
     """Word edits between the item and the part of the passage that is most like it (bit-parallel)."""
     places: dict[int, int] = defaultdict(int)
@@ -82,12 +91,16 @@ def least_edits(item: list[int], passage: list[int]) -> int:
 class ItemIndex:
     """A block of items, ready to be looked for in columns of texts."""
 
-    def __init__(self, ids: list[int], texts: pa.Array, edited: int):
+    def __init__(self, ids: list[int], texts: pa.Array, edited: int, short: bool = True):
         words, bounds = _words(texts)
         self.edited = edited
         # By row, as different texts may share an id.
         self.ids = ids
-        self.items = {i: words[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b - a >= LEAST_WORDS}
+        items = {i: words[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a}
+        self.items = {i: w for i, w in items.items() if len(w) >= LEAST_WORDS}
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(dict)
+        for i in items.keys() - self.items.keys() if short else ():
+            self.short[len(items[i])].setdefault(int(_runs(items[i], len(items[i]))[0]), []).append(i)
         pairs = np.concatenate([np.empty(0, np.uint64), *(_pairs(w)[:-1] for w in self.items.values())])
         self.shift = np.uint64(64 - max(16, (64 * len(pairs)).bit_length()))
         self.known = np.zeros(1 << (64 - int(self.shift)), bool)
@@ -148,7 +161,7 @@ class ItemIndex:
                 for i in np.flatnonzero(last > first):
                     for item in ids[first[i] : last[i]].tolist():
                         near[int(rows[i]), item].add(int(starts[i]))
-        found: dict[tuple[int, int], int] = {}
+        found = self._find_short(words, bounds)
         for (row, item), at in near.items():
             begin = int(bounds[row])
             edits = self._settle(words[begin : bounds[row + 1]], self.items[item], sorted(a - begin for a in at))
@@ -157,6 +170,18 @@ class ItemIndex:
                 found[key] = min(edits, found.get(key, edits))
         return found
 
+    def _find_short(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
+        """As ``find``, for the items too short to be looked for with edits."""
+        found = {}
+        for length, items in self.short.items():
+            runs = _runs(words, length)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            rows = np.searchsorted(bounds, at, side="right") - 1
+            within = at + length <= bounds[rows + 1]
+            for row, run in set(zip(rows[within].tolist(), runs[at[within]].tolist())):
+                found |= {(row, self.ids[i]): 0 for i in items[run]}
+        return found
+
     def _settle(self, text: np.ndarray, item: np.ndarray, starts: list[int]) -> int:
         """Least edits over the stretches around the starts; stretches that overlap are read once."""
         edits, reach, best, end = self._edits(len(item)), len(item) + self._edits(len(item)), len(item), -1
@@ -173,8 +198,11 @@ class ItemIndex:
         return best
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, edited: int = 20) -> DataFrame:
-    """(doc_id, item_id, edits): each item of ``benchmark`` (item_id, text) in each document it leaked into."""
+def leaked_items(docs: DataFrame, benchmark: DataFrame, edited: int = 20, short: bool = True) -> DataFrame:
+    """(doc_id, item_id, edits): each item of ``benchmark`` (item_id, text) in each document it leaked into.
+
+    Without ``short``, items under ``LEAST_WORDS`` words are not looked for.
+    """
 
     def search(index: ItemIndex):
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +220,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edited: int = 20) -> Dat
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().toArrow()
-        index = ItemIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), edited)
+        index = ItemIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), edited, short)
         found.append(texts.mapInArrow(search(index), "doc_id long, item_id long, edits int"))
     return reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edited: int = 20) -> DataFrame:
-    """``docs`` without the documents that hold a leaked item; rows without id stay."""
-    leaks = leaked_items(docs, benchmark, edited).select("doc_id").distinct()
+    """``docs`` without the documents that hold a leaked item of ``LEAST_WORDS`` words or more; rows without id stay."""
+    leaks = leaked_items(docs, benchmark, edited, short=False).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

@@ -4,8 +4,10 @@ A clause is read word by word. Small transducers follow it side by side: one
 notes negation, one reported speech, one whom the clause addresses, one an
 announced intention. Their product is one automaton. When it reads an insult
 or a threatening verb, it puts out the word's weight times the factors of the
-state it is in: an insult aimed at someone counts for more, a negated or a
-reported one for less, and a verb of harm counts only after an intention.
+state it is in: a negated insult counts for less, and a verb of harm only after
+an intention. Where the clause ends, the state decides what all of this is
+worth: much if the clause speaks to or of someone, little if it names no one,
+less if it reports what others said.
 
 The insults come from labelled documents: words and word beginnings that occur
 in toxic documents far more often than in others, weighted by the logarithm
@@ -44,13 +46,16 @@ THREAT_WEIGHT = 4.0
 #: Words that a worker remembers the symbols of at most.
 REMEMBERED_WORDS = 500_000
 
-#: English words that steer how a clause is read, by the symbol they stand for.
+#: English, German, French and Spanish words that steer how a clause is read, by the symbol they stand for.
 SYMBOL_WORDS = {
-    "negation": "not never no isn't aren't wasn't don't doesn't didn't won't cannot can't without",
-    "report": "said says say called calls wrote writes quoted quote claimed claims reportedly allegedly",
-    "target": "you your you're yours he she they him her them his their those these",
-    "intention": "will shall gonna going i'll we'll should must let's",
-    "threat": "kill hurt beat stab shoot burn destroy strangle murder attack",
+    "negation": "not never no isn't aren't wasn't don't doesn't didn't won't cannot can't without "
+    "nicht kein keine nie ohne pas jamais sans nunca jamás sin",
+    "report": "said says say called calls wrote writes quoted quote claimed claims reportedly allegedly "
+    "sagte schrieb angeblich dit écrit dijo escribió",
+    "target": "you your you're yours he she they him her them his their those these "
+    "du dich dir dein ihr euch tu toi vous ton votre tú ti usted ustedes eres",
+    "intention": "will shall gonna going i'll we'll should must let's werde werden vais allons voy vamos",
+    "threat": "kill hurt beat stab shoot burn destroy strangle murder attack töten schlagen tuer frapper matar golpear",
 }
 _TOKENS = re.compile(r"[.!?;:\n]|[^\W_]+(?:['’][^\W_]+)?")
 _CLAUSE_ENDS = frozenset(".!?;:\n")
@@ -58,12 +63,17 @@ _CLAUSE_ENDS = frozenset(".!?;:\n")
 
 @dataclass(frozen=True)
 class Transducer:
-    """States from 0 with a factor each. Symbols without an arc lead along ``other``, or else to the same state."""
+    """States from 0. Symbols without an arc lead along ``other``, or else to the same state.
+
+    Each state has a factor for the words of the kinds ``weighs`` that are read
+    there, and ``clause`` one for the whole clause that ends there.
+    """
 
     factors: tuple[float, ...]
     arcs: dict[tuple[int, str], int]
     other: dict[int, int] = field(default_factory=dict)
     weighs: frozenset[str] = frozenset({"insult", "threat"})
+    clause: tuple[float, ...] = (1, 1, 1, 1)
 
     def next(self, state: int, symbol: str) -> int:
         return self.arcs.get((state, symbol), self.other.get(state, state))
@@ -71,13 +81,17 @@ class Transducer:
 
 #: A negation reaches three words ahead.
 NEGATION = Transducer((1, 0.5, 0.5, 0.5), {(i, "negation"): 1 for i in range(4)}, {1: 2, 2: 3, 3: 0})
-REPORTED_SPEECH = Transducer((1, 0.6), {(0, "report"): 1})
-TARGET = Transducer((1, 1.25), {(0, "target"): 1})
+REPORTED_SPEECH = Transducer((1, 1), {(0, "report"): 1}, clause=(1, 0.5))
+TARGET = Transducer((1, 1), {(0, "target"): 1}, clause=(0.3, 1.25))
 INTENTION = Transducer((0, 1), {(0, "intention"): 1}, weighs=frozenset({"threat"}))
 
 
-def compose(*parts: Transducer) -> dict[tuple[int, str], tuple[int, float]]:
-    """The product of the transducers: (state, symbol) to (next state, factor for the symbol read there)."""
+def compose(*parts: Transducer) -> tuple[dict[tuple[int, str], tuple[int, float]], list[float]]:
+    """The product of the transducers.
+
+    Returns (state, symbol) to (next state, factor for the symbol read there),
+    and for each state the factor of a clause that ends there.
+    """
     symbols = [*SYMBOL_WORDS, "insult", "word"]
     numbers, table, todo = {(0,) * len(parts): 0}, {}, [(0,) * len(parts)]
     while todo:
@@ -89,10 +103,10 @@ def compose(*parts: Transducer) -> dict[tuple[int, str], tuple[int, float]]:
                 todo.append(to)
             factor = math.prod(p.factors[s] for p, s in zip(parts, states) if symbol in p.weighs)
             table[numbers[states], symbol] = (numbers[to], factor)
-    return table
+    return table, [math.prod(p.clause[s] for p, s in zip(parts, states)) for states in numbers]
 
 
-GRAMMAR = compose(NEGATION, REPORTED_SPEECH, TARGET, INTENTION)
+GRAMMAR, CLAUSE_FACTORS = compose(NEGATION, REPORTED_SPEECH, TARGET, INTENTION)
 
 
 class _Symbols(dict):
@@ -119,15 +133,16 @@ def clause_weights(text: str | None, symbols: _Symbols) -> float:
     read = list(map(symbols.__getitem__, tokens))
     if not any(found and found[1] for found in read):
         return 0.0
-    total, state = 0.0, 0
+    total, clause, state = 0.0, 0.0, 0
     for token, found in zip(tokens, read):
         if token in _CLAUSE_ENDS:
-            state = 0
+            total += clause * CLAUSE_FACTORS[state]
+            clause, state = 0.0, 0
             continue
         symbol, weight = found or ("word", 0.0)
         state, factor = GRAMMAR[state, symbol]
-        total += weight * factor
-    return total
+        clause += weight * factor
+    return total + clause * CLAUSE_FACTORS[state]
 
 
 @dataclass(frozen=True)

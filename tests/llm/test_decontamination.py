@@ -69,3 +69,12 @@ def test_items_that_share_an_id_and_texts_without_blanks():
     index = d.ItemIndex([1, 1, 2], pa.array(items), edited=20)
     texts = [f"before {items[0]} after", f"before {items[1]} after", f"前文{items[2]}后文", "哪条河流向北穿过古老的海口城市", "古老的城市"]
     assert index.find(pa.array(texts)) == {(0, 1): 0, (1, 1): 0, (2, 2): 0, (3, 2): 1}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = [(1, "The answer: Forty-two, OF course."), (2, "forty, course two"), (3, "forty"), (4, "two of"), (5, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "forty two"), (8, "Two of course!"), (9, "forty"), (10, "?")], "item_id long, text string")
+    found = {tuple(r) for r in d.leaked_items(docs, benchmark).collect()}
+    assert found == {(1, 7, 0), (1, 8, 0), (1, 9, 0), (2, 9, 0), (3, 9, 0)}
+    assert d.drop_contaminated(docs, benchmark).count() == 5

@@ -4,19 +4,32 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from pytest import approx
+
 from commerce_marts.llm import toxicity as t
 
 
 def test_clauses_weigh_what_surrounds_an_insult():
     symbols = t._Symbols({"blorp": 4.0})
     weigh = lambda text: t.clause_weights(text, symbols)
-    assert weigh("what a Blorp, really") == weigh("not here. blorp") == 4
-    assert weigh("you person") == 0 and weigh("you blorp") == weigh("you blorpish thing") == 5
-    assert weigh("never a blorp") == 2 and abs(weigh("they said blorp") - 3) < 1e-9
-    assert weigh("I will hurt them") == t.THREAT_WEIGHT and weigh("it may hurt") == 0
+    assert weigh("what a Blorp, really") == weigh("not here. blorp") == approx(1.2)
+    assert weigh("you person") == 0 and weigh("you blorp") == weigh("a blorp, you!") == weigh("you blorpish thing") == 5
+    assert weigh("you are never a blorp") == 2.5 and weigh("a blorp, they said") == 2.5
+    assert weigh("I will hurt them") == 1.25 * t.THREAT_WEIGHT and weigh("it may hurt you") == 0
+    assert weigh("you blorp. a blorp") == approx(6.2)
     assert weigh(None) == weigh("") == 0
 
 
+def test_the_clause_decides_and_not_the_word():
+    model, symbols = t.ToxicityModel({"blorp": 4.0}), t._Symbols({"blorp": 4.0})
+    toxic = lambda text: bool(model.score(np.array([t.clause_weights(text, symbols)]))[0] >= 0.5)
+    # made-up clauses with a made-up insult
+    assert all(map(toxic, ["You are a blorp.", "blorp, all of them", "We will beat you", "Du blorp!", "Ich werde dich schlagen"]))
+    clean = ["The word blorp is old.", "You are not a blorp", "They will beat the eggs, she said", "Soon the cook will beat eggs", "Did it hurt you?"]
+    assert not any(map(toxic, clean))
+
+
 def test_learned_insults_on_held_out_documents(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefg") for _ in range(rng.randint(2, 7)))
