@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_marts.session import without_summary
+
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -86,7 +88,7 @@ def learn(examples: DataFrame) -> LogisticRegressionModel:
     features = _hashing().transform(_with_grams(urls)).select("label", "features").cache()
     model = LogisticRegression(regParam=0.02, maxIter=60, standardization=False).fit(features)
     features.unpersist()
-    return model
+    return without_summary(examples.sparkSession, model)
 
 
 def _hashing() -> HashingTF:
