@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_marts.operators import sequencing as S
+from commerce_marts.plans.context import Models
 
 
 def _orders(spark, seed=3):
@@ -102,3 +103,12 @@ def test_trailing_bucketed_equals_plain(spark, k):
     split = rows(S.trailing_metrics(df, "c", order, ["day"], ["spend", "conv"], ["spend", "ctr"], k,
                                     hot_keys=every_key_hot))
     assert split == plain
+
+
+def test_hot_and_ordinary_customers_share_one_shuffle_of_the_orders(spark, sf0001):
+    outcomes = Models(spark, sf0001, hot_threshold=20).outcomes
+    assert outcomes.count() > 0
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    below = [re.sub(r"#\d+L?", "", part) for part in re.findall(r"Exchange hashpartitioning\(id#.*?FileScan[^\n]*", plan, re.S)]
+    scans = {re.sub(r"[\s:|]+|plan_id=\d+|\*\(\d+\)", " ", part) for part in below}
+    assert len(below) > 1 and len(scans) == 1
