@@ -20,6 +20,7 @@ from commerce_marts.operators import orders as order_ops
 from commerce_marts.operators import staging
 from commerce_marts.operators.batching import ROWS_PER_BATCH, pending_steps, step_text, stored_batches
 from commerce_marts.operators.identity import identity_clusters, merged_customers, person_of_record
+from commerce_marts.operators.sequencing import DEFAULT_HOT_THRESHOLD, hot_keys_of
 from commerce_marts.plans.context import Models, dataset_store, warehouse
 from commerce_marts.plans.shape import shaped
 from commerce_marts.session import cut_lineage
@@ -247,12 +248,12 @@ def latest_order_versions(spark: SparkSession, data_dir: str, rows_per_batch: in
 
 # ------------------------------------------------------------ incremental order revenue
 
-def order_revenue_rows(customers: DataFrame, current_orders: DataFrame, payments: DataFrame,
-                       cfg: RunConfig) -> DataFrame:
+def order_revenue_rows(customers: DataFrame, raw_orders: DataFrame, payments: DataFrame,
+                       hot_customers: DataFrame, cfg: RunConfig) -> DataFrame:
     """Final amount, tiers, maturity, success and recognised revenue per order, from raw inputs."""
-    orders = staging.clean_orders(current_orders, cfg)
+    orders = staging.clean_orders(raw_orders, cfg)
     history = order_ops.order_history(
-        staging.clean_customers(customers), orders, staging.clean_payments(payments)
+        staging.clean_customers(customers), orders, staging.clean_payments(payments), hot_customers
     )
     return shaped(order_ops.order_outcomes(history), ORDER_REVENUE)
 
@@ -267,9 +268,9 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
     whose inputs changed are recomputed: customers in the batch, the old and
     new customers of orders in the batch, and the customers of orders that
     received payments. Their rows are replaced; every other stored row is
-    kept as is.
+    kept as is. While no revenue is stored, every customer is to be computed,
+    so the logs are taken whole.
     """
-    spark = batch_orders.sparkSession
     for name, batch in (("log_customers", batch_customers), ("log_orders", batch_orders),
                         ("log_payments", batch_payments)):
         if keys[name] is not None or not store.part_keys(name):
@@ -279,12 +280,15 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
         for name, raw in (("log_customers", "raw_customers"), ("log_orders", "raw_orders"),
                           ("log_payments", "raw_payments"))
     }
-    current_orders = history_ops.latest_by_key(logs["log_orders"])
+    # The short list is read several times; counting all versions of an order only makes it longer.
+    hot_customers = cut_lineage(hot_keys_of(logs["log_orders"], "customer_id", DEFAULT_HOT_THRESHOLD))
     # A file that was written anew brings its rows again.
     current_customers = history_ops.latest_by_key(logs["log_customers"])
-    stored = store.read("order_revenue") if store.exists("order_revenue") else spark.createDataFrame(
-        [], T.StructType.fromDDL(ORDER_REVENUE)
-    )
+    if not store.exists("order_revenue"):
+        store.write("order_revenue", order_revenue_rows(current_customers, logs["log_orders"], logs["log_payments"], hot_customers, cfg))
+        return
+    current_orders = history_ops.latest_by_key(logs["log_orders"])
+    stored = store.read("order_revenue")
 
     touched_orders = batch_orders.select(F.col("id").alias("order_id")).unionByName(
         batch_payments.select("order_id")
@@ -301,7 +305,7 @@ def incremental_order_revenue(store: TableStore, batch_customers: DataFrame, bat
     orders_a = current_orders.join(affected, "customer_id", "left_semi")
     payments_a = logs["log_payments"].join(orders_a.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     customers_a = current_customers.join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi")
-    recomputed = order_revenue_rows(customers_a, orders_a, payments_a, cfg)
+    recomputed = order_revenue_rows(customers_a, orders_a, payments_a, hot_customers, cfg)
     kept = stored.join(affected, "customer_id", "left_anti").join(touched_orders, "order_id", "left_anti")
     store.write("order_revenue", kept.unionByName(recomputed))
 

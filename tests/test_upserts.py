@@ -82,3 +82,18 @@ def test_many_small_files_need_few_table_writes(spark, shop, monkeypatch):
     written.clear()
     assert len(history.order_revenue_upsert(spark, shop).collect()) == 100
     assert written.count("order_revenue") == 1
+
+
+def test_a_first_revenue_run_looks_for_no_affected_customers(spark, shop, monkeypatch):
+    written, write = [], TableStore.write
+
+    def note(self, name, *rest, **named):
+        written.append(name.split("/")[0])
+        return write(self, name, *rest, **named)
+
+    monkeypatch.setattr(TableStore, "write", note)
+    assert history.order_revenue_upsert(spark, shop).count() == 40
+    assert "affected_customers" not in written
+    _add_orders(spark, shop, [_order(90)])
+    assert history.order_revenue_upsert(spark, shop).count() == 41
+    assert "affected_customers" in written
