@@ -95,3 +95,17 @@ def test_hot_campaign_path_gives_the_same_running_metrics(spark, sf001):
     assert forced.hot_campaigns.count() >= 2
     split = rows(campaign_ops.running_metrics(forced.daily_ratios, forced.campaigns, forced.hot_campaigns))
     assert split == plain
+
+
+def test_order_fact_reads_the_payments_once(models):
+    plan = models.fact_orders._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "payment_method" in line for line in plan.splitlines()) == 1
+
+
+def test_order_fact_holds_the_payment_profile(models):
+    shared = [c for c in models.profile.columns if c in models.fact_orders.columns and "card" not in c and c not in ("customer_id", "order_status")]
+    shared += ["used_card_payment", "used_gift_card"]
+    expected = models.profile.join(models.fact_orders.select("order_id"), "order_id", "left_semi").select(shared)
+    found = models.fact_orders.where(F.col("payment_count_from_history").isNotNull()).select(shared)
+    assert expected.count() == found.count() > 0
+    assert expected.exceptAll(found).isEmpty()
