@@ -84,3 +84,12 @@ def test_store_parts_and_markers(spark):
     assert store.write_marker("job", "0001", "done")
     assert not store.write_marker("job", "0001", "again")
     assert store.markers("job") == {"0001": "done"}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    from commerce_marts.session import cut_lineage
+    from commerce_marts.sources.sinks import TableStore
+
+    rows = spark.range(10)
+    stored = spark.read.parquet(TableStore(spark, str(tmp_path)).write("numbers", rows))
+    assert all(".zstd." in name for table in (stored, cut_lineage(rows)) for name in table.inputFiles())
