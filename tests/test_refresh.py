@@ -97,3 +97,12 @@ def test_an_order_that_changes_hands_and_a_stopped_run(spark):
     assert report["dim_customers"] == (2, 1, 1, 1)
     # Order 10 has another customer, order 11 is now customer 1's first, order 12 stays an early one, order 13 is gone.
     assert report["fct_orders"] == (3, 0, 2, 1)
+
+
+def test_history_is_stored_without_columns_that_no_stored_mart_needs(spark, sf0001, monkeypatch):
+    from commerce_marts.plans import refresh
+
+    stored = []
+    monkeypatch.setattr(refresh, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    refresh._marts(spark, sf0001, refresh.Inputs.of(refresh.RawTables(spark, sf0001)), refresh.DATASET_CONFIG)
+    assert stored and not {"payment_methods_used", "customer_name", "card_payment_amount"} & set(stored[0])
