@@ -23,7 +23,7 @@ from commerce_marts.operators.identity import identity_clusters, merged_customer
 from commerce_marts.operators.sequencing import DEFAULT_HOT_THRESHOLD, hot_keys_of
 from commerce_marts.plans.context import Models, dataset_store, warehouse
 from commerce_marts.plans.shape import shaped
-from commerce_marts.session import cut_lineage
+from commerce_marts.session import cut_lineage, release
 from commerce_marts.sources.raw import RAW_SCHEMAS, RawTables
 from commerce_marts.sources.sinks import TableStore
 
@@ -60,107 +60,101 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 # ------------------------------------------------------------ customer history
 
-# A stored history is a row of parts, one per applied batch. A part holds the versions that its batch closed, and
-# the open versions of those key partitions that the batch touched; a partition is current in its newest part.
-#: Key partitions of the open versions; a stored history keeps the number it began with.
+# A stored history is a row of parts, one per commit. A part holds the versions that its batches opened and those that
+# they closed, so no version is written again for a batch that leaves it as it is. An opened version is current until
+# a part holds it closed.
+#: Key partitions within a part; a run reads those that its batches touch.
 KEY_PARTITIONS = 8
+STORED_CHANGES = f"{SNAPSHOT}, _open int, _partition int"
 
 
 def _key_partition() -> Column:
     return F.pmod(F.hash("id"), F.lit(KEY_PARTITIONS))
 
 
-def _open_folders(store: TableStore, name: str, parts: list[str]) -> dict[int, str]:
-    """For each key partition the folder with its current open versions."""
-    current = {}
-    for part in parts:
-        for partition, folder in store.partition_folders(f"{name}/part={part}", "_open=1").items():
-            current[int(partition)] = folder
-    return current
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
-    return spark.read.schema(SNAPSHOT).parquet(*folders) if folders else None
-
-
-def _stored_history(store: TableStore, name: str) -> DataFrame:
-    """All versions: those that any part closed, and the current open ones."""
-    parts = store.part_keys(name)
-    closed = [folder for part in parts for folder in store.partition_folders(f"{name}/part={part}", "_open=0").values()]
-    stored = _read_folders(store.spark, [*closed, *_open_folders(store, name, parts).values()])
-    return _empty(store.spark, SNAPSHOT) if stored is None else stored
-
-
-def _touched(rows: DataFrame, batch: str) -> list[tuple]:
-    """The key partitions whose keys each batch brings, as (batch, partition)."""
-    return [tuple(r) for r in rows.where(F.col("updated_at").isNotNull()).select(batch, _key_partition()).distinct().collect()]
+def _stored_history(store: TableStore, name: str, touched_by: DataFrame | None = None) -> DataFrame:
+    """All stored versions, or only those in the key partitions that the rows ``touched_by`` touch."""
+    stored = store.read_parts(name, STORED_CHANGES, partitioned=True)
+    if stored is None:
+        return _empty(store.spark, SNAPSHOT)
+    if touched_by is not None:
+        touched = touched_by.where(F.col("updated_at").isNotNull()).select(_key_partition()).distinct().collect()
+        stored = stored.where(F.col("_partition").isin([r[0] for r in touched]))
+    closed = stored.where(F.col("_open") == 0)
+    still_open = stored.where(F.col("_open") == 1).join(closed.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
+    return shaped(closed.unionByName(still_open), SNAPSHOT)
+
+
+def _changes(history: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
+    """What ``rows`` do to the history: every version they open and every version they close, with its ``_batch``."""
+    versions = history_ops.changes_by_batch(history, rows, batch=batch, payload=SNAPSHOT_PAYLOAD)
+    opened = F.struct(F.col("opened_in").alias("_batch"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(1).alias("_open"))
+    closed = F.struct(F.col("closed_in").alias("_batch"), "valid_to", F.lit(0).alias("_open"))
+    changes = versions.withColumn("_change", F.explode(F.array(opened, closed))).drop("valid_to").select("*", "_change.*")
+    return shaped(
+        changes.where(F.col("_batch").isNotNull()).withColumn("_partition", _key_partition()), f"{STORED_CHANGES}, _batch timestamp_ntz"
+    )
 
 
-def _apply(rows: DataFrame, batch: str, touched: set[int], store: TableStore, name: str, part: str, current: dict[int, str]) -> None:
-    """Store as ``part`` what ``rows`` do to the history; only the partitions ``touched`` are read and written."""
-    open_versions = _read_folders(store.spark, [current[p] for p in sorted(touched) if p in current])
-    applied = shaped(history_ops.apply_batches(open_versions, rows, batch=batch, payload=SNAPSHOT_PAYLOAD), SNAPSHOT)
-    is_open = F.col("valid_to").isNull()
-    tagged = applied.withColumn("_open", is_open.cast("int")).withColumn("_partition", F.when(is_open, _key_partition()).otherwise(0))
-    store.append_part(name, part, tagged, partition_by=["_open", "_partition"])
-    current |= _open_folders(store, name, [part])
+def _commit(changes: DataFrame, store: TableStore, name: str, part: str) -> None:
+    store.append_part(name, part, changes.drop("_batch"), partition_by=["_open", "_partition"])
 
 
 def run_snapshot(extracts: DataFrame, store: TableStore, name: str = "customers_snapshot",
                  batches_per_commit: int = 1) -> DataFrame:
     """Apply every not-yet-applied extract batch, in batch order, to the stored history.
 
-    A batch costs work in proportion to the key partitions it touches. Its
-    part is committed as a whole and no earlier file changes, so a stopped run
-    resumes after the newest committed part, and re-applying a batch changes
-    nothing.
+    What each pending batch changes is found in one pass over all of them.
+    Then the batches are committed one after the other, each with its own
+    changes only. A part is committed as a whole and no earlier file changes,
+    so a stopped run resumes after the newest committed part, and re-applying
+    a batch changes nothing.
     """
     batch_times = [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     done = store.part_keys(name)
     pending = [b for b in batch_times if not done or _part_key(b) > done[-1]]
-    current = _open_folders(store, name, done)
-    touched = _touched(extracts.where(F.col("extracted_at") >= pending[0]), "extracted_at") if pending else []
-    for i in range(0, len(pending), batches_per_commit):
-        group = pending[i : i + batches_per_commit]
-        rows = extracts.where(F.col("extracted_at").isin(*group))
-        _apply(rows, "extracted_at", {p for b, p in touched if b in group}, store, name, _part_key(group[-1]), current)
+    if pending:
+        rows = extracts.where(F.col("extracted_at") >= pending[0])
+        groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
+        parts = [(b, _part_key(group[-1])) for group in groups for b in group]
+        commits = F.broadcast(store.spark.createDataFrame(parts, "_batch timestamp_ntz, _part string"))
+        changes = _changes(_stored_history(store, name, touched_by=rows), rows, "extracted_at").join(commits, "_batch")
+        changes = cut_lineage(changes.hint("rebalance", "_part"), partition_by="_part")
+        for group in groups:
+            part = _part_key(group[-1])
+            _commit(changes.where(F.col("_part") == part).drop("_part"), store, name, part)
+        release(changes)
     return _stored_history(store, name)
 
 
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of customer records from the monthly change batches, applied in order."""
     extracts = RawTables(spark, data_dir).customer_extracts
-    return shaped(run_snapshot(extracts, dataset_store(spark, data_dir), "customers_by_key"), SNAPSHOT)
+    return run_snapshot(extracts, dataset_store(spark, data_dir), "customer_changes")
 
 
 def apply_source(source: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Bring a stored history up to date from the source table, which has no batch time; returns the history.
 
-    Only rows newer than the open version of their key are applied, so an
+    Only rows newer than the open version of their key change it, so an
     unchanged source stores nothing. The commit's key extends that of the part
     it builds on, so it sorts after it and before every later batch.
     """
     parts = store.part_keys(name)
-    current = _open_folders(store, name, parts)
-    rows = source.select(*SNAPSHOT_PAYLOAD, F.col("updated_at").alias("_changed_at")).where(F.col("updated_at").isNotNull())
-    known = _read_folders(store.spark, list(current.values()))
-    if known is not None:
-        stored_at = known.select("id", F.col("updated_at").alias("_stored_at"))
-        newer = F.col("_stored_at").isNull() | (F.col("updated_at") > F.col("_stored_at"))
-        rows = rows.join(stored_at, "id", "left").where(newer).drop("_stored_at")
-    rows = cut_lineage(rows.withColumn("_all", F.lit(0)))
-    touched = {p for _, p in _touched(rows, "_all")}
-    if touched:
+    rows = source.select(*SNAPSHOT_PAYLOAD, F.col("updated_at").alias("_changed_at"))
+    changes = cut_lineage(_changes(_stored_history(store, name), rows, "_changed_at"))
+    if not changes.isEmpty():
         batch, _, runs = (parts[-1] if parts else "0").partition("-")
-        _apply(rows, "_changed_at", touched, store, name, f"{batch}-{int(runs or 0) + 1:09d}", current)
+        _commit(changes, store, name, f"{batch}-{int(runs or 0) + 1:09d}")
+    release(changes)
     return _stored_history(store, name)
 
 
 def snapshot_source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of customer records from all change batches and then the customer table itself."""
     raw, store = RawTables(spark, data_dir), dataset_store(spark, data_dir)
-    run_snapshot(raw.customer_extracts, store, "customer_history_by_key", batches_per_commit=100)
-    return shaped(apply_source(raw.customers, store, "customer_history_by_key"), SNAPSHOT)
+    run_snapshot(raw.customer_extracts, store, "customer_source_changes", batches_per_commit=100)
+    return apply_source(raw.customers, store, "customer_source_changes")
 
 
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

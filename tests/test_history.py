@@ -96,6 +96,15 @@ def test_small_batch_leaves_other_key_partitions_as_they_are(spark):
     assert _rows(history) == _rows(shaped(H.apply_batches(None, df, payload=SNAPSHOT_PAYLOAD), SNAPSHOT))
 
 
+def test_batch_stores_only_the_versions_it_changes(spark):
+    df = spark.createDataFrame([*((i, "a", "x", None, None, U(2024, 1, 1), B1) for i in range(500)), (7, "a", "y", None, None, U(2024, 1, 20), B2)], DDL)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="snapshot-"))
+    run_snapshot(df, store)
+    stored = [store.read(f"customers_snapshot/part={part}").select("id", "last_name", "valid_to") for part in store.part_keys("customers_snapshot")]
+    assert stored[0].count() == 500
+    assert sorted(map(tuple, stored[1].collect())) == [(7, "x", U(2024, 1, 20)), (7, "y", None)]
+
+
 def test_part_without_commit_marker_is_written_again(spark):
     df = spark.createDataFrame(ROWS, DDL)
     root = tempfile.mkdtemp(prefix="snapshot-")
