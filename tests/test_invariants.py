@@ -109,3 +109,8 @@ def test_order_fact_holds_the_payment_profile(models):
     found = models.fact_orders.where(F.col("payment_count_from_history").isNotNull()).select(shared)
     assert expected.count() == found.count() > 0
     assert expected.exceptAll(found).isEmpty()
+
+
+def test_sums_per_order_shuffle_the_payments_once(models, capsys):
+    models.payment_totals.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
