@@ -9,11 +9,10 @@ when their sets' intersection is at least a given share of their union.
 2. Documents with equal sets form one class and go on as its smallest id, so
    copies cost nothing further.
 3. Classes that share a band meet in a bucket. Every member is first paired
-   with the bucket's smallest id only. Members that the links so far leave
-   outside their bucket's largest component are then paired with a few of its
-   members. Only what is still apart after that is compared in full, in array
-   blocks. So no link that joins two components is lost, but a bucket of near
-   copies never yields all its pairs.
+   with three members of the bucket only. Members that these links leave
+   outside their bucket's largest component are then compared with all others
+   in array blocks. So no link that joins two components is lost, but a bucket
+   of near copies never yields all its pairs.
 4. The population count of two sketches' XOR estimates how many samples
    differ. Pairs well beyond the allowed difference are dropped.
 5. The other pairs are decided on the full sets of the whole texts. Texts
@@ -44,8 +43,8 @@ SKETCH_BINS = 4096
 SKETCH_BITS = 2048
 #: A first document's partners are dealt over so many groups at most, each with its own copy of the first text.
 GROUPS_PER_LEADER = 1024
-#: Members of a bucket's largest component that every member outside it is compared with in one round.
-PARTNERS = 2
+#: Flipping these bits of the ids puts them in another order, whose first member is one more partner for a bucket.
+FLIPPED_BITS = 0x5555555555555555
 #: Members of one bucket that a task compares with all others of the bucket at once.
 ASKING_TOGETHER = 4096
 #: Shingles that are sampled together; their hashes stay in a core's cache.
@@ -256,18 +255,15 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = cut_lineage(
         sizes.groupBy("bucket")
         .agg(F.max(F.struct("n", "component")).component.alias("largest"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"))
-        .where((F.col("parts") > 1) & (F.col("n") > 2))
+        .where((F.col("parts") > 1) & (F.col("n") > 3))
         .select("bucket", "largest")
     )
     return cut_lineage(named.join(largest, "bucket"))
 
 
-def _partner_pairs(open_buckets: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component with a few members of that component."""
-    inside = F.col("component") == F.col("largest")
-    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id")).id for i in range(PARTNERS)]
-    partners = open_buckets.where(inside).groupBy("bucket").agg(F.array(*chosen).alias("partners"))
-    met = open_buckets.where(~inside).join(cut_lineage(partners), "bucket").select("id", F.explode("partners").alias("partner"))
+def _partner_pairs(members: DataFrame) -> DataFrame:
+    """Each member (bucket, id, partners) with each of its bucket's partners."""
+    met = members.select("id", F.explode("partners").alias("partner")).where(F.col("id") != F.col("partner"))
     return met.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
 
 
@@ -310,20 +306,16 @@ def _remaining_pairs(open_buckets: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _components(texts: DataFrame, members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
-    """(v, component) over the confirmed links among the members (bucket, first, id) of shared buckets."""
-    firsts = members.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    tried = cut_lineage(_agreeing(firsts, sketches))
-    links = cut_lineage(_confirmed(texts, tried, like))
-    components = connected_components(links.toDF("src", "dst"))
+    """(v, component) over the confirmed links among the members (bucket, id, partners) of shared buckets."""
+    tried = cut_lineage(_agreeing(_partner_pairs(members), sketches))
+    components = connected_components(_confirmed(texts, tried, like).toDF("src", "dst"))
     # Only then is every member outside its bucket's largest component compared with all others.
-    for pairs_of in (lambda opened: _agreeing(_partner_pairs(opened), sketches), lambda opened: _remaining_pairs(opened, sketches)):
-        pairs = cut_lineage(pairs_of(_open_buckets(members, components)).join(tried, ["a", "b"], "left_anti"))
-        found = cut_lineage(_confirmed(texts, pairs, like))
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            components = connected_components(links.toDF("src", "dst"))
-        tried = tried.unionAll(pairs)
-    return components
+    pairs = cut_lineage(_remaining_pairs(_open_buckets(members, components), sketches).join(tried, ["a", "b"], "left_anti"))
+    found = cut_lineage(_confirmed(texts, pairs, like))
+    if found.isEmpty():
+        return components
+    # Each vertex's link to its component stands for all its links so far.
+    return connected_components(components.unionAll(found).toDF("src", "dst"))
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -342,11 +334,12 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     )
     sketches = classes.select("id", "bands", "sketch", "most_bits")
     in_buckets = classes.select("id", F.explode("bands").alias("bucket"))
+    flipped = F.lit(FLIPPED_BITS)
     shared = cut_lineage(
         in_buckets.groupBy("bucket")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.col("id").bitwiseXOR(flipped)).alias("other"))
         .where(F.col("first") < F.col("last"))
-        .select("bucket", "first")
+        .select("bucket", F.array("first", "last", F.col("other").bitwiseXOR(flipped)).alias("partners"))
     )
     members = cut_lineage(in_buckets.join(shared, "bucket"))
     # Texts are shuffled once, and only those that may have a partner are kept for the comparisons.
@@ -354,7 +347,6 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     texts = cut_lineage(texts.join(candidates, "id", "left_semi"))
     components = _components(texts, members, sketches, like)
-    components = cut_lineage(components)
     release(shared, members, texts)
     whole = cut_lineage(
         classes.join(components, classes.id == components.v, "left")

@@ -9,8 +9,10 @@ steps until every component is a star around its smallest vertex:
   smallest of them.
 
 The number of rounds grows with the logarithm of the longest chain, so there
-is no cap on it. Each step is one map-side combined minimum and one join of
-two stored tables, whose hot vertices adaptive execution can split.
+is no cap on it. Each step is one map-side combined aggregation and one join of
+two stored tables, whose hot vertices adaptive execution can split. Repeated
+links do no harm: neither step makes more links than it gets, and the small
+step keeps one of each vertex's links to its smallest neighbour.
 """
 
 from __future__ import annotations
@@ -21,29 +23,26 @@ from pyspark.sql import functions as F
 from commerce_marts.session import cut_lineage, release
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """True when every vertex is either a centre or the end of exactly one link."""
-    ends = links.select(F.col("vertex").alias("v"), F.lit(1).alias("end")).unionAll(
-        links.select("smaller", F.lit(0).alias("end"))
-    )
-    per_vertex = ends.groupBy("v").agg(F.sum("end").alias("ends"), F.count(F.lit(1)).alias("n"))
-    return per_vertex.where((F.col("ends") > 0) & (F.col("n") > 1)).isEmpty()
+def _neighbours(links: DataFrame) -> DataFrame:
+    """Every vertex ``v`` with its smallest and its largest neighbour."""
+    both = links.unionAll(links.select("smaller", "vertex")).toDF("v", "neighbour")
+    return cut_lineage(both.groupBy("v").agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")))
 
 
-def _large_step(links: DataFrame) -> DataFrame:
-    both = links.unionAll(links.select("smaller", "vertex")).toDF("v", "neighbour")
-    lowest = cut_lineage(both.groupBy("v").agg(F.least(F.min("neighbour"), F.col("v")).alias("lowest")))
-    rewired = cut_lineage(
-        links.join(lowest, links.smaller == lowest.v).select("vertex", F.col("lowest").alias("smaller")).distinct()
-    )
-    release(lowest)
-    return rewired
+def _is_stars(neighbours: DataFrame) -> bool:
+    """True when every vertex is either a centre, smaller than all its neighbours, or has one neighbour only."""
+    return neighbours.where((F.col("lowest") < F.col("v")) & (F.col("lowest") < F.col("highest"))).isEmpty()
+
+
+def _large_step(links: DataFrame, neighbours: DataFrame) -> DataFrame:
+    met = links.join(neighbours, links.smaller == neighbours.v)
+    return cut_lineage(met.select("vertex", F.least("lowest", "v").alias("smaller")))
 
 
 def _small_step(links: DataFrame) -> DataFrame:
     lowest = cut_lineage(links.groupBy("vertex").agg(F.min("smaller").alias("lowest")))
     handed = links.join(lowest, "vertex").where(F.col("smaller") != F.col("lowest")).select("smaller", "lowest")
-    rewired = cut_lineage(handed.unionAll(lowest).toDF("vertex", "smaller").distinct())
+    rewired = cut_lineage(handed.unionAll(lowest).toDF("vertex", "smaller"))
     release(lowest)
     return rewired
 
@@ -52,17 +51,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(v, component) for every vertex of ``edges`` (src, dst); a component is named by its smallest vertex.
 
     Links from a vertex to itself and links with a null end are ignored; an
-    empty table gives an empty result.
+    empty table gives an empty result. The result is read from a stored table.
     """
     links = cut_lineage(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("smaller"))
-        .distinct()
     )
-    while not _is_stars(links):
-        large = _large_step(links)
+    while not _is_stars(neighbours := _neighbours(links)):
+        large = _large_step(links, neighbours)
         small = _small_step(large)
-        release(links, large)
+        release(links, neighbours, large)
         links = small
-    centres = links.select(F.col("smaller").alias("v"), F.col("smaller").alias("component")).distinct()
-    return links.toDF("v", "component").unionAll(centres)
+    release(links)
+    return neighbours.select("v", F.least("lowest", "v").alias("component"))

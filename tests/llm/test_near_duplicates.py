@@ -93,3 +93,18 @@ def test_remaining_pairs_are_those_of_different_components(spark):
     differ = np.bitwise_count(sketches.view(np.uint64)[:, None] ^ sketches.view(np.uint64)[None]).sum(axis=2)
     expected = {(a, b) for a in range(40) for b in range(a + 1, 40) if a // 2 != b // 2 and differ[a, b] <= max(bits[a], bits[b])}
     assert got == expected and got
+
+
+def test_near_copies_are_grouped_in_few_jobs(spark):
+    like = nd.Similarity(3, 85)
+    rows = _corpus(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "groups of near copies")
+    try:
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicate_groups(docs, like).collect()}
+        jobs = len(context.statusTracker().getJobIdsForGroup("near copies"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == _expected(rows, like)
+    assert jobs <= 70
